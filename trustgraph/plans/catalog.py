@@ -82,3 +82,48 @@ def approx_top_tags(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Ten most used tags with counts from mergeable per-partition summaries, in one pass."""
     tokens = table(spark, base, "tags").select(F.explode(split_tokens("tag")).alias("token"))
     return approx.heavy_hitters(tokens, k=k, key="tag")
+
+
+# --- reference SQL (DuckDB dialect) for the exact catalogue jobs ---------------------------
+
+_GENRE_TOKENS = ("SELECT movie_id, unnest(list_filter(string_split(genres, '|'), lambda x: x <> ''))"
+                 " AS genre FROM movies WHERE genres IS NOT NULL")
+_TAG_TOKENS = ("SELECT unnest(list_filter(string_split(tag, '|'), lambda x: x <> '')) AS tag"
+               " FROM tags WHERE tag IS NOT NULL")
+
+GENRE_TOKENS_SQL = _GENRE_TOKENS
+
+GENRE_RANKING_SQL = f"""
+WITH t AS ({_GENRE_TOKENS}), c AS (SELECT genre, count(*) AS n FROM t GROUP BY genre)
+SELECT genre, n, CAST(row_number() OVER (ORDER BY n, genre) AS INTEGER) AS rank FROM c
+"""
+
+TAG_RANKING_SQL = f"""
+WITH t AS ({_TAG_TOKENS}), c AS (SELECT tag, count(*) AS n FROM t GROUP BY tag)
+SELECT tag, n, CAST(row_number() OVER (ORDER BY n, tag) AS INTEGER) AS rank FROM c
+"""
+
+TAG_COUNTS_SQL = f"WITH t AS ({_TAG_TOKENS}) SELECT tag AS key, count(*) AS n FROM t GROUP BY tag"
+
+MOST_FREQUENT_TAG_SQL = f"""
+WITH t AS ({_TAG_TOKENS})
+SELECT tag, count(*) AS n FROM t GROUP BY tag ORDER BY n DESC, tag LIMIT 1
+"""
+
+FILM_NOIR_COUNT_SQL = f"""
+WITH t AS ({_GENRE_TOKENS})
+SELECT genre, count(*) AS n FROM t WHERE genre = 'Film-Noir' GROUP BY genre
+"""
+
+FILM_NOIR_MOVIES_SQL = """
+SELECT movie_id, title, genres FROM movies
+WHERE list_contains(string_split(genres, '|'), 'Film-Noir')
+"""
+
+TITLE_COUNTS_SQL = "SELECT title, count(*) AS n FROM movies WHERE title IS NOT NULL GROUP BY title"
+
+DISTINCT_TITLES_SQL = "SELECT DISTINCT title FROM movies WHERE title IS NOT NULL"
+
+COUNT_DISTINCT_TITLES_SQL = "SELECT count(DISTINCT title) AS n FROM movies"
+
+DISTINCT_TAG_COUNT_SQL = f"WITH t AS ({_TAG_TOKENS}) SELECT count(DISTINCT tag) AS n FROM t"

@@ -100,3 +100,93 @@ def build_rating_graph_all_sources(spark: SparkSession, base: str,
         from_feed.select("user_id", "product_id", "score"))
     graph.edges_from_ratings(ratings).write.mode("errorifexists").parquet(f"{folder}/edges")
     return spark.read.parquet(f"{folder}/edges")
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+_VALID_RATINGS = ("SELECT reviewer_id AS user_id, asin AS product_id, overall AS stars,"
+                  " (overall - 1) / 2 - 1 AS score FROM reviews WHERE overall BETWEEN 1 AND 5")
+
+RATING_GRAPH_SQL = f"""
+SELECT user_id, product_id, sum(score) AS score FROM ({_VALID_RATINGS})
+GROUP BY user_id, product_id HAVING count(*) = 1
+"""
+
+NORMALIZED_RATINGS_SQL = """
+SELECT reviewer_id AS user_id, asin AS product_id, overall AS stars,
+       2 * (overall - 1) / 4 - 1 AS score
+FROM reviews WHERE overall IS NOT NULL
+"""
+
+PAIR_STATS_SQL = f"""
+SELECT user_id, product_id, sum(score) AS score_sum, count(*) AS n FROM ({_VALID_RATINGS})
+GROUP BY user_id, product_id
+"""
+
+REPEATED_PAIRS_SQL = """
+SELECT reviewer_id AS user_id, asin AS product_id, count(*) AS n,
+       min((overall - 1) / 2 - 1) AS min_score, max((overall - 1) / 2 - 1) AS max_score,
+       count(DISTINCT struct_pack(reviewer_id, asin, reviewer_name, helpful, review_text,
+                                  overall, summary, unix_review_time, review_time,
+                                  loaded_at)) = 1 AS identical
+FROM reviews WHERE overall BETWEEN 1 AND 5
+GROUP BY reviewer_id, asin HAVING count(*) >= 2
+"""
+
+GRAPH_USERS_SQL = f"SELECT user_id, count(*) AS n_edges FROM ({RATING_GRAPH_SQL}) GROUP BY user_id"
+
+GRAPH_PRODUCTS_SQL = (
+    f"SELECT product_id, count(*) AS n_edges FROM ({RATING_GRAPH_SQL}) GROUP BY product_id")
+
+GRAPH_SUMMARY_SQL = f"""
+WITH p AS (SELECT user_id, product_id, count(*) AS n FROM ({_VALID_RATINGS}) GROUP BY 1, 2)
+SELECT (SELECT count(*) FROM reviews) AS rows,
+       (SELECT count(*) FROM reviews WHERE overall BETWEEN 1 AND 5) AS valid,
+       (SELECT count(*) FROM p) AS pairs,
+       (SELECT count(*) FROM p WHERE n = 1) AS edges,
+       (SELECT count(DISTINCT user_id) FROM p WHERE n = 1) AS users,
+       (SELECT count(DISTINCT product_id) FROM p WHERE n = 1) AS products
+"""
+
+_FEED_OBJECTS = """
+WITH l AS (SELECT file_name, line_no, value,
+             CASE WHEN json_valid('[' || value || ']') THEN ('[' || value || ']')::JSON END AS arr
+           FROM review_feed WHERE NOT regexp_matches(value, '^\\s*$')),
+o AS (SELECT *, CASE WHEN json_array_length(arr) = 1 AND json_type(arr, '$[0]') = 'OBJECT'
+                     THEN json_extract(arr, '$[0]') END AS obj FROM l),
+c AS (SELECT *,
+        CASE WHEN obj IS NULL THEN 'malformed'
+             WHEN coalesce(json_type(obj, '$.reviewerID'), '') <> 'VARCHAR'
+               OR coalesce(json_type(obj, '$.asin'), '') <> 'VARCHAR' THEN 'missing_id'
+             WHEN coalesce(json_type(obj, '$.overall'), 'NULL') = 'NULL' THEN 'missing_rating'
+             WHEN json_type(obj, '$.overall') NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+               OR NOT (CAST(json_extract(obj, '$.overall') AS DOUBLE) BETWEEN 1 AND 5)
+             THEN 'bad_rating' END AS reason
+      FROM o)
+"""
+
+PARSE_REVIEW_FEED_SQL = _FEED_OBJECTS + """
+SELECT file_name, line_no, json_extract_string(obj, '$.reviewerID') AS user_id,
+       json_extract_string(obj, '$.asin') AS product_id,
+       CAST(json_extract(obj, '$.overall') AS DOUBLE) AS stars,
+       CASE WHEN json_type(obj, '$.unixReviewTime') IN ('UBIGINT', 'BIGINT')
+            THEN CAST(json_extract(obj, '$.unixReviewTime') AS BIGINT) END AS review_time
+FROM c WHERE reason IS NULL
+"""
+
+INVALID_REVIEW_LINES_SQL = _FEED_OBJECTS + """
+SELECT file_name, line_no, reason, value FROM c WHERE reason IS NOT NULL
+"""
+
+FEED_RATING_GRAPH_SQL = f"""
+SELECT user_id, product_id, sum((stars - 1) / 2 - 1) AS score FROM ({PARSE_REVIEW_FEED_SQL})
+GROUP BY user_id, product_id HAVING count(*) = 1
+"""
+
+ALL_SOURCES_RATING_GRAPH_SQL = f"""
+WITH r AS (SELECT user_id, product_id, score FROM ({_VALID_RATINGS})
+           UNION ALL
+           SELECT user_id, product_id, (stars - 1) / 2 - 1 FROM ({PARSE_REVIEW_FEED_SQL}))
+SELECT user_id, product_id, sum(score) AS score FROM r
+GROUP BY user_id, product_id HAVING count(*) = 1
+"""

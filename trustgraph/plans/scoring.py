@@ -188,3 +188,117 @@ def reviews_least_fair_users(spark: SparkSession, base: str, out: str | None = N
         .parquet(f"{folder}/fairness")
     fairness = spark.read.parquet(f"{folder}/fairness")
     return lowest_k(fairness.select("user_id", "fairness"), "fairness", ["user_id"], k)
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+EDGE_FILE_SQL = """
+SELECT regexp_replace(trim(p[1], ' \t'), '^"(.*)"$', '\\1') AS user_id,
+       regexp_replace(trim(p[2], ' \t'), '^"(.*)"$', '\\1') AS product_id,
+       CAST(trim(p[3], ' \t') AS DOUBLE) AS score
+FROM (SELECT string_split(value, ',') AS p FROM edge_lines)
+"""
+
+
+def _cycles_sql(edges_sql: str, n: int) -> str:
+    """REV2 unrolled into ``n`` rounds of CTEs: s<t> holds the scored edges after cycle t."""
+    ctes = [f"e AS ({edges_sql})",
+            "s0 AS (SELECT user_id, product_id, score, 0.75::DOUBLE AS fairness,"
+            " 0.75::DOUBLE AS goodness, 0.75::DOUBLE AS reliability FROM e)"]
+    for t in range(1, n + 1):
+        p = f"s{t - 1}"
+        ctes.append(f"""g{t} AS (SELECT product_id, avg(score * reliability) AS goodness,
+            count(*) AS n_edges, max(goodness) AS goodness_prev FROM {p} GROUP BY product_id)""")
+        ctes.append(f"""r{t} AS (SELECT {p}.user_id, {p}.product_id, {p}.score, g{t}.goodness,
+            ({p}.fairness + 1 - abs({p}.score - g{t}.goodness) / 2) / 2 AS reliability,
+            {p}.reliability AS reliability_prev, {p}.fairness AS fairness_prev
+            FROM {p} JOIN g{t} USING (product_id))""")
+        ctes.append(f"""f{t} AS (SELECT user_id, avg(reliability) AS fairness, count(*) AS n_edges,
+            max(fairness_prev) AS fairness_prev FROM r{t} GROUP BY user_id)""")
+        ctes.append(f"""s{t} AS (SELECT r{t}.user_id, r{t}.product_id, r{t}.score, f{t}.fairness,
+            r{t}.goodness, r{t}.reliability FROM r{t} JOIN f{t} USING (user_id))""")
+        ctes.append(f"""d{t} AS (SELECT {t} AS cycle,
+            coalesce((SELECT sum(abs(fairness - fairness_prev)) FROM f{t}), 0.0) AS fairness_delta,
+            coalesce((SELECT sum(abs(goodness - goodness_prev)) FROM g{t}), 0.0) AS goodness_delta,
+            coalesce((SELECT sum(abs(reliability - reliability_prev)) FROM r{t}), 0.0)
+              AS reliability_delta,
+            coalesce((SELECT sum(abs(reliability - score)) FROM r{t}), 0.0)
+              AS reliability_delta_against_score)""")
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+_ONE = _cycles_sql(EDGE_FILE_SQL, 1)
+
+REV2_CYCLE_SQL = _ONE + "SELECT * FROM s1"
+
+PRODUCT_GOODNESS_SQL = _ONE + "SELECT product_id, goodness, n_edges FROM g1"
+
+USER_FAIRNESS_SQL = _ONE + "SELECT user_id, fairness, n_edges FROM f1"
+
+CYCLE_DELTAS_SQL = _ONE + """
+SELECT fairness_delta, goodness_delta, reliability_delta,
+       greatest(fairness_delta, goodness_delta, reliability_delta) AS max_delta,
+       reliability_delta_against_score FROM d1
+"""
+
+LEAST_FAIR_USERS_SQL = _ONE + """
+SELECT CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS rank, user_id, fairness
+FROM f1 ORDER BY fairness, user_id LIMIT 10
+"""
+
+WORST_PRODUCTS_SQL = _ONE + """
+SELECT CAST(row_number() OVER (ORDER BY goodness, product_id) AS INTEGER) AS rank, product_id,
+       goodness
+FROM g1 ORDER BY goodness, product_id LIMIT 10
+"""
+
+LEAST_RELIABLE_REVIEWS_SQL = _ONE + """
+SELECT CAST(row_number() OVER (ORDER BY reliability, user_id, product_id) AS INTEGER) AS rank,
+       user_id, product_id, reliability
+FROM r1 ORDER BY reliability, user_id, product_id LIMIT 10
+"""
+
+FRAUD_REPORT_SQL = _ONE + """
+SELECT * FROM (
+  SELECT 'users' AS list, CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS rank,
+         user_id, NULL::VARCHAR AS product_id, fairness AS value FROM f1)
+WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'products' AS list,
+         CAST(row_number() OVER (ORDER BY goodness, product_id) AS INTEGER) AS rank,
+         NULL::VARCHAR AS user_id, product_id, goodness AS value FROM g1)
+WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'reviews' AS list,
+         CAST(row_number() OVER (ORDER BY reliability, user_id, product_id) AS INTEGER) AS rank,
+         user_id, product_id, reliability AS value FROM r1)
+WHERE rank <= 10
+"""
+
+LEAST_FAIR_USER_REVIEWS_SQL = _ONE + """
+, top AS (SELECT user_id, CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS r
+          FROM f1 ORDER BY fairness, user_id LIMIT 10)
+SELECT top.r AS user_rank, s1.user_id, product_id, score, fairness, goodness, reliability
+FROM s1 JOIN top USING (user_id)
+"""
+
+REV2_FIVE_CYCLES_SQL = _cycles_sql(EDGE_FILE_SQL, 5) + "SELECT * FROM s5"
+
+CONVERGENCE_TRACE_SQL = _cycles_sql(EDGE_FILE_SQL, 10) + "\nUNION ALL\n".join(
+    f"SELECT cycle, fairness_delta, goodness_delta, reliability_delta, "
+    f"greatest(fairness_delta, goodness_delta, reliability_delta) AS max_delta FROM d{t}"
+    for t in range(1, 11))
+
+_REVIEW_EDGES_SQL = """
+SELECT reviewer_id AS user_id, asin AS product_id, sum((overall - 1) / 2 - 1) AS score
+FROM reviews WHERE overall BETWEEN 1 AND 5 GROUP BY 1, 2 HAVING count(*) = 1
+"""
+
+REVIEW_GRAPH_SCORES_SQL = _cycles_sql(_REVIEW_EDGES_SQL, 1) + "SELECT * FROM s1"
+
+REVIEWS_LEAST_FAIR_USERS_SQL = _cycles_sql(_REVIEW_EDGES_SQL, 1) + """
+SELECT CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS rank, user_id, fairness
+FROM f1 ORDER BY fairness, user_id LIMIT 10
+"""
