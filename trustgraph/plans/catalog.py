@@ -103,6 +103,9 @@ WITH t AS ({_TAG_TOKENS}), c AS (SELECT tag, count(*) AS n FROM t GROUP BY tag)
 SELECT tag, n, CAST(row_number() OVER (ORDER BY n, tag) AS INTEGER) AS rank FROM c
 """
 
+GENRE_COUNTS_SQL = (f"WITH t AS ({_GENRE_TOKENS}) SELECT genre, count(*) AS n FROM t"
+                    " GROUP BY genre")
+
 TAG_COUNTS_SQL = f"WITH t AS ({_TAG_TOKENS}) SELECT tag AS key, count(*) AS n FROM t GROUP BY tag"
 
 MOST_FREQUENT_TAG_SQL = f"""
