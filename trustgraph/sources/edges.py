@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_EDGE = F.col("_parts")
 
 
 def _strip_blank(c: Column) -> Column:
