@@ -36,7 +36,7 @@ def bucket_of(buckets: int, *cols: str) -> Column:
 class RatingGraphStore:
     """Per-pair state and the edge table of a rating graph, updated batch by batch."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.buckets = buckets
@@ -61,7 +61,7 @@ class RatingGraphStore:
         rows are replaced too; readers skip rows whose key is null.
         """
         staging = f"{self.path}/_staging/{table.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
+        rows.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
         staged = self.spark.read.schema(rows.schema).parquet(staging)
         filler = touched.join(staged.select(BUCKET).distinct(), BUCKET, "left_anti").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
@@ -78,7 +78,7 @@ class RatingGraphStore:
         rejects.write.mode("overwrite").parquet(f"{self.path}/rejects/batch_id={batch_id}")
         delta = pair_stats(ratings).withColumn(BUCKET, bucket_of(self.buckets, "user_id",
                                                                  "product_id"))
-        (delta.write.mode("overwrite").partitionBy(BUCKET)
+        (delta.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
          .parquet(f"{self.path}/ledger/batch_id={batch_id}"))
         delta = self.spark.read.parquet(f"{self.path}/ledger/batch_id={batch_id}")
         touched = sorted(r[BUCKET] for r in delta.select(BUCKET).distinct().collect())

@@ -2,7 +2,8 @@
 
 Iterative jobs write each intermediate table as Parquet and continue from the files, so
 the plan stays flat and a lost executor only recomputes the current step.  A folder is
-marked finished by an empty ``_COMMITTED`` file written after everything in it.
+marked finished by a ``COMMITTED`` file written after everything in it; the file may
+carry a short note (such as the figures of the finished step).
 """
 
 from __future__ import annotations
@@ -29,9 +30,20 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def committed(spark: SparkSession, folder: str) -> bool:
     """True once :func:`mark_committed` has run for ``folder``."""
-    return exists(spark, f"{folder}/_COMMITTED")
+    return exists(spark, f"{folder}/COMMITTED")
 
 
-def mark_committed(spark: SparkSession, folder: str) -> None:
-    fs, p = _fs_path(spark, f"{folder}/_COMMITTED")
-    fs.create(p, True).close()
+def mark_committed(spark: SparkSession, folder: str, note: str = "") -> None:
+    """Write ``folder/COMMITTED`` holding ``note``; call it after everything else."""
+    fs, p = _fs_path(spark, f"{folder}/COMMITTED")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(note.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, folder: str) -> str:
+    """The note stored in ``folder/COMMITTED``."""
+    rows = spark.read.text(f"{folder}/COMMITTED", wholetext=True).collect()
+    return rows[0]["value"] if rows else ""

@@ -23,14 +23,14 @@ splits skewed partitions, or broadcasts the vertex side when it turns out small.
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustgraph.operators.lineage import committed, mark_committed, materialize
+from trustgraph.operators.lineage import committed, mark_committed, materialize, read_marker
 
 SEED = 0.75
 SCORED_COLUMNS = ["user_id", "product_id", "score", "fairness", "goodness", "reliability"]
@@ -150,31 +150,53 @@ def first_cycle(edges: DataFrame, init: float = SEED) -> Cycle:
 class RunResult:
     scored: DataFrame          # scored edges after the last cycle run
     cycles: int                # cycles completed in total
-    trace: list[dict]          # per-cycle deltas, cycle 1 first
+    trace: list[dict]          # per-cycle deltas, cycle 1 first (see DELTA_COLUMNS)
 
 
-def _run_one(spark: SparkSession, state: DataFrame, cycle_dir: str) -> tuple[DataFrame, dict]:
-    """Run one cycle and write its goodness, fairness and scored-edge tables.
+def next_state(state: DataFrame) -> DataFrame:
+    """The scored edges after one more cycle, plus each edge's share of the movements.
 
-    goodness is written first; the edge-goodness join is kept (memory, then disk) while the
-    fairness table and the new edge table are written from it, then released.  The deltas
-    are written last: their presence marks the cycle as finished.
+    ``_dr = |R_t - R_(t-1)|``, ``_ds = |R_t - score|``, ``_df = |F_t - F_(t-1)| / deg(u)``
+    and ``_dg = |G_t - G_(t-1)| / deg(p)``: summing each over all edges gives the cycle's
+    deltas (the vertex terms are spread evenly over a vertex's edges), so the deltas need
+    no further shuffle.
     """
-    goodness = materialize(goodness_step(state), f"{cycle_dir}/goodness")
-    reliability = reliability_step(state, goodness).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fairness = materialize(fairness_step(reliability), f"{cycle_dir}/fairness")
-        scored = materialize(
-            reliability.join(fairness.select("user_id", "fairness"), "user_id")
-            .select(*SCORED_COLUMNS), f"{cycle_dir}/scored")
-        deltas = Cycle(goodness, reliability, fairness).deltas().select(*DELTA_COLUMNS)
-        row = deltas.collect()[0].asDict()
-    finally:
-        reliability.unpersist()
-    spark.createDataFrame([row], deltas.schema).coalesce(1).write.mode("overwrite").parquet(
-        f"{cycle_dir}/deltas")
-    mark_committed(spark, cycle_dir)
-    return scored, row
+    goodness = goodness_step(state).withColumnRenamed("n_edges", "_np")
+    r = (F.col("fairness_prev") + F.lit(1.0) - F.abs(F.col("score") - F.col("goodness"))
+         / F.lit(2.0)) / F.lit(2.0)
+    reliability = (state.select("user_id", "product_id", "score",
+                                F.col("reliability").alias("reliability_prev"),
+                                F.col("fairness").alias("fairness_prev"))
+                   .join(goodness, "product_id")
+                   .withColumn("reliability", r))
+    fairness = fairness_step(reliability)
+    joined = reliability.join(fairness.select("user_id", "fairness", F.col("n_edges").alias("_nu"),
+                                              F.col("fairness_prev").alias("_fp")), "user_id")
+    return joined.select(
+        *SCORED_COLUMNS,
+        F.abs(F.col("reliability") - F.col("reliability_prev")).alias("_dr"),
+        F.abs(F.col("reliability") - F.col("score")).alias("_ds"),
+        (F.abs(F.col("fairness") - F.col("_fp")) / F.col("_nu")).alias("_df"),
+        (F.abs(F.col("goodness") - F.col("goodness_prev")) / F.col("_np")).alias("_dg"))
+
+
+def state_deltas(state: DataFrame) -> DataFrame:
+    """One row of deltas from a table written by :func:`next_state`."""
+    sums = state.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
+                       for c in ("_df", "_dg", "_dr", "_ds")])
+    return sums.select(F.col("_df").alias("fairness_delta"), F.col("_dg").alias("goodness_delta"),
+                       F.col("_dr").alias("reliability_delta"),
+                       F.greatest("_df", "_dg", "_dr").alias("max_delta"),
+                       F.col("_ds").alias("reliability_delta_against_score"))
+
+
+def _run_one(spark: SparkSession, state: DataFrame, cycle_dir: str) -> tuple[DataFrame, dict]:
+    """Run one cycle: one job writes the new scored edges, one narrow scan sums the deltas,
+    and the commit marker, written last and holding the deltas, finishes the cycle."""
+    written = materialize(next_state(state), f"{cycle_dir}/scored")
+    row = state_deltas(written).collect()[0].asDict()
+    mark_committed(spark, cycle_dir, json.dumps(row))
+    return written.select(*SCORED_COLUMNS), row
 
 
 def run_cycles(edges: DataFrame, work_dir: str, n_cycles: int, tol: float | None = None,
@@ -197,8 +219,8 @@ def run_cycles(edges: DataFrame, work_dir: str, n_cycles: int, tol: float | None
     while done < n_cycles and committed(spark, f"{work_dir}/cycle={done + 1:04d}"):
         done += 1
         cdir = f"{work_dir}/cycle={done:04d}"
-        trace.append(spark.read.parquet(f"{cdir}/deltas").collect()[0].asDict())
-        state = spark.read.parquet(f"{cdir}/scored")
+        trace.append(json.loads(read_marker(spark, cdir)))
+        state = spark.read.parquet(f"{cdir}/scored").select(*SCORED_COLUMNS)
         if tol is not None and trace[-1]["max_delta"] < tol:
             return RunResult(state, done, trace)
     if state is None:

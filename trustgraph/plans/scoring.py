@@ -33,12 +33,32 @@ def _cycle(spark: SparkSession, base: str) -> scoring.Cycle:
     return scoring.first_cycle(edges_from_file(spark, base))
 
 
+def vertex_tables(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(goodness per product, fairness per user) read off a scored edge table."""
+    goodness = scored.groupBy("product_id").agg(F.max("goodness").alias("goodness"),
+                                                F.count(F.lit(1)).alias("n_edges"))
+    fairness = scored.groupBy("user_id").agg(F.max("fairness").alias("fairness"),
+                                             F.count(F.lit(1)).alias("n_edges"))
+    return goodness, fairness
+
+
+def _write_vertex_tables(spark: SparkSession, scored: DataFrame,
+                         folder: str) -> tuple[DataFrame, DataFrame]:
+    goodness, fairness = vertex_tables(scored)
+    goodness.write.mode("errorifexists").parquet(f"{folder}/goodness")
+    fairness.write.mode("errorifexists").parquet(f"{folder}/fairness")
+    return spark.read.parquet(f"{folder}/goodness"), spark.read.parquet(f"{folder}/fairness")
+
+
 def rev2_cycle(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """One cycle over the edge file; refuses repeated pairs; writes goodness, fairness and
-    the scored edges (reliability included) for reuse, and returns the scored edges."""
+    """One cycle over the edge file; refuses repeated pairs; writes the scored edges
+    (reliability per edge) and the goodness and fairness tables for reuse, and returns the
+    scored edges."""
+    folder = out_dir(spark, out, "rev2-cycle")
     edges = edges_from_file(spark, base)
     scoring.assert_unique_pairs(edges)
-    run = scoring.run_cycles(edges, out_dir(spark, out, "rev2-cycle"), 1)
+    run = scoring.run_cycles(edges, f"{folder}/cycles", 1)
+    _write_vertex_tables(spark, run.scored, f"{folder}/tables")
     return run.scored
 
 
@@ -98,10 +118,8 @@ def rev2_fraud_report(spark: SparkSession, base: str, out: str | None = None,
     edges = edges_from_file(spark, base)
     scoring.assert_unique_pairs(edges)
     run = scoring.run_cycles(edges, f"{folder}/cycles", 1)
-    cycle_dir = f"{folder}/cycles/cycle=0001"
     log.info("cycle deltas %s", run.trace[0])
-    fairness = spark.read.parquet(f"{cycle_dir}/fairness")
-    goodness = spark.read.parquet(f"{cycle_dir}/goodness")
+    goodness, fairness = _write_vertex_tables(spark, run.scored, f"{folder}/tables")
     lists = fraud_lists(fairness, goodness, run.scored, k)
     lists.write.mode("errorifexists").parquet(f"{folder}/lists")
     return spark.read.parquet(f"{folder}/lists")

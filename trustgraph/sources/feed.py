@@ -51,21 +51,21 @@ def classify_feed_lines(lines: DataFrame, value: str = "value",
     stars_value = F.try_variant_get(stars, "$", "double")
     is_number = F.coalesce(stars_type.rlike(_NUMBER_TYPE), F.lit(False))
     in_range = F.coalesce(stars_value.between(F.lit(low), F.lit(high)), F.lit(False))
-
-    reason = (F.when(o.isNull(), "malformed")
+    blank = F.coalesce(F.col(value).rlike(r"^\s*$"), F.lit(True))
+    reason = (F.when(blank, None)
+              .when(o.isNull(), "malformed")
               .when(~_is_string(uid) | ~_is_string(pid), "missing_id")
               .when(stars.isNull() | F.is_variant_null(stars), "missing_rating")
               .when(~is_number | ~in_range, "bad_rating"))
-    return (staged
-            .withColumn("blank", F.coalesce(F.col(value).rlike(r"^\s*$"), F.lit(True)))
-            .withColumn("reason", F.when(~F.col("blank"), reason))
-            .withColumn("user_id", F.try_variant_get(uid, "$", "string"))
-            .withColumn("product_id", F.try_variant_get(pid, "$", "string"))
-            .withColumn("stars", stars_value)
-            .withColumn("review_time",
-                        F.when(F.coalesce(_json_type(rtime).rlike(_INTEGER_TYPE), F.lit(False)),
-                               F.try_variant_get(rtime, "$", "bigint")))
-            .drop("_obj"))
+    review_time = F.when(F.coalesce(_json_type(rtime).rlike(_INTEGER_TYPE), F.lit(False)),
+                         F.try_variant_get(rtime, "$", "bigint"))
+    judged = F.struct(blank.alias("blank"), reason.alias("reason"),
+                      F.try_variant_get(uid, "$", "string").alias("user_id"),
+                      F.try_variant_get(pid, "$", "string").alias("product_id"),
+                      stars_value.alias("stars"), review_time.alias("review_time"))
+    # The one-row generator keeps later filters on the verdict above it, so the optimizer
+    # cannot push them down and re-parse the line once per condition.
+    return staged.select(*lines.columns, F.inline(F.array(judged)))
 
 
 def parse_review_feed(lines: DataFrame, low: float = LOW_STARS,
