@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from trustgraph.session import DEFAULT_CONF
+from trustgraph.session import DEFAULT_CONF, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
@@ -16,10 +16,7 @@ def spark():
                .config("spark.default.parallelism", "4")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="trustgraph-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="trustgraph-test-ckpt-"))
     yield session
     session.stop()
 

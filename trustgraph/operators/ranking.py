@@ -3,7 +3,9 @@
 ``rank_rows`` numbers rows 1..N in a total order without funnelling them through one
 task: the rows are range-partitioned and sorted in parallel, each sorted partition counts
 its rows, and a running sum over those per-partition counts (one row per partition, a
-proven small table) gives every partition its offset.
+proven small table) gives every partition its offset.  The sorted rows are written once
+to the shared checkpoint folder, so the counts and the numbering read the very same
+partitions, even after an executor is lost.
 
 ``lowest_k`` returns the k smallest values with a tie rule that tolerates floating-point
 noise: values within ``rel_tol`` of each other count as equal and are then ordered by the
@@ -14,19 +16,23 @@ inside the tolerance band -- decide the clusters.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trustgraph.session import new_work_dir
+
 REL_TOL = 1e-12
 
 
 def rank_rows(df: DataFrame, order: list[str], name: str = "rank") -> DataFrame:
     """``df`` plus ``name`` = 1-based position in ``order`` (which must be a total order)."""
-    tagged = (df.orderBy(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    spark = df.sparkSession
+    path = new_work_dir(spark, "rank")
+    (df.orderBy(*order)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"),
                                           F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -47,12 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only where none is configured."""
+    """Use the session's checkpoint folder; set ``fallback`` only where none is configured
+    (``spark.checkpoint.dir`` is fixed at start-up, so the fallback goes to the SparkContext)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
