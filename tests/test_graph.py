@@ -70,3 +70,13 @@ def test_repeating_a_review_removes_its_edge(spark):
     doubled = base.unionByName(base.where("reviewer_id = 'u1' AND asin = 'p1'"))
     keys = {(r.user_id, r.product_id) for r in graph.build_rating_graph(doubled).collect()}
     assert ("u1", "p1") not in keys and len(keys) == 6
+
+
+def test_repeated_pairs_with_a_huge_group_of_copies(spark):
+    rows = [("h", "p", 4.0)] * 400 + [("h", "q", 2.0), ("h", "q", 2.0), ("a", "b", 1.0)]
+    df = reviews_frame(spark, rows).repartition(6)
+    got = {(r.user_id, r.product_id): (r.n, r.identical)
+           for r in graph.repeated_pairs(df, split_rows=10).collect()}
+    assert got == {("h", "p"): (400, True), ("h", "q"): (2, True)}
+    plan = graph.repeated_pairs(df, split_rows=10)._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan

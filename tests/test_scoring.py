@@ -141,3 +141,25 @@ def test_empty_graph_gives_zero_deltas(small_edges, workdir):
     assert tuple(d) == (0.0, 0.0, 0.0, 0.0, 0.0)
     run = scoring.run_cycles(small_edges.limit(0), workdir, 3)
     assert [t["max_delta"] for t in run.trace] == [0.0, 0.0, 0.0]
+
+
+def test_hot_key_split_gives_the_same_scores(spark, data_dir, workdir):
+    import os
+    from trustgraph.plans._io import table
+    from trustgraph.sources.edges import parse_edge_lines
+    edges = parse_edge_lines(table(spark, os.path.join(data_dir, "sf0.001"), "edge_lines"))
+    hot = scoring.find_graph_hot_keys(edges, max_hot=50, min_rows=1)
+    assert hot.products.count() > 0 and hot.products.agg(F.max("_salts")).first()[0] > 1
+    plain = {(r.user_id, r.product_id): r for r in scoring.first_cycle(edges).scored_edges().collect()}
+    split = {(r.user_id, r.product_id): r for r in
+             scoring.first_cycle(edges, hot=hot).scored_edges().collect()}
+    assert plain.keys() == split.keys()
+    for k, r in plain.items():
+        assert all(approx_equal(r[c], split[k][c]) for c in ("fairness", "goodness", "reliability"))
+    a = scoring.run_cycles(edges, workdir + "/a", 2)
+    b = scoring.run_cycles(edges, workdir + "/b", 2, hot=hot)
+    ra = {(r.user_id, r.product_id): r for r in a.scored.collect()}
+    rb = {(r.user_id, r.product_id): r for r in b.scored.collect()}
+    assert ra.keys() == rb.keys()
+    assert all(approx_equal(ra[k].fairness, rb[k].fairness) for k in ra)
+    assert approx_equal(a.trace[1]["max_delta"], b.trace[1]["max_delta"], 1e-9)

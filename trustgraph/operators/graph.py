@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustgraph.functions.ratings import HIGH_STARS, LOW_STARS, rating_is_valid, signed_score
+from trustgraph.operators.skew import MIN_ROWS_PER_SPLIT, hot_from_counts, salted_join
 
 REVIEW_USER = "reviewer_id"
 REVIEW_PRODUCT = "asin"
@@ -67,15 +68,17 @@ def feed_ratings(parsed_feed: DataFrame, low: float = LOW_STARS,
                               signed_score("stars", low, high).alias("score"))
 
 
-def repeated_pairs(reviews: DataFrame, low: float = LOW_STARS,
-                   high: float = HIGH_STARS) -> DataFrame:
+def repeated_pairs(reviews: DataFrame, low: float = LOW_STARS, high: float = HIGH_STARS,
+                   split_rows: int = MIN_ROWS_PER_SPLIT) -> DataFrame:
     """Audit of the pairs the graph build drops: pairs with two or more valid reviews.
 
     ``user_id, product_id, n, min_score, max_score, identical``; ``identical`` is true when
     all of the pair's valid reviews are equal in every column.  The repeated pairs are
     found on the narrow (pair, score) projection first; only their reviews are then
-    compared whole, through a semi join that adaptive execution broadcasts when the
-    repeated set is small.
+    compared whole.  A pair with a huge group of copies would put all of them in one join
+    task, so pairs above the split threshold are salted by row position (copies are equal
+    in every column, so only their position tells them apart); the comparison itself is a
+    map-side combined min/max of the whole row.
     """
     ok = rating_is_valid(REVIEW_STARS, low, high)
     valid = reviews.where(ok)
@@ -88,8 +91,11 @@ def repeated_pairs(reviews: DataFrame, low: float = LOW_STARS,
              .where(F.col("n") >= 2))
     rows = (valid.withColumnRenamed(REVIEW_USER, "user_id")
             .withColumnRenamed(REVIEW_PRODUCT, "product_id"))
-    keys = stats.select("user_id", "product_id")
-    sameness = (rows.join(keys, ["user_id", "product_id"], "left_semi")
+    pair = ["user_id", "product_id"]
+    hot = hot_from_counts(stats, pair, "n", min_rows=split_rows)
+    keys = stats.select(*pair)
+    position = F.monotonically_increasing_id()
+    sameness = (salted_join(rows, keys, pair, hot, position)
                 .select("user_id", "product_id",
                         F.struct(*[F.col(c) for c in rows.columns]).alias("_row"))
                 .groupBy("user_id", "product_id")

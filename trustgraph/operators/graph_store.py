@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from trustgraph.operators.graph import pair_stats, split_reviews
 from trustgraph.operators.lineage import exists
 from trustgraph.operators.scoring import SEED
+from trustgraph.operators.skew import find_hot_keys, salted_join
 
 BUCKET = "bucket"
 
@@ -126,7 +127,9 @@ class RatingGraphStore:
         goodness = (p_edges.groupBy("product_id")
                     .agg(F.avg(F.col("score") * F.lit(init)).alias("goodness"),
                          F.count(F.lit(1)).alias("n_edges")))
-        rel_new = (p_edges.join(goodness.select("product_id", "goodness"), "product_id")
+        hot = find_hot_keys(p_edges, "product_id")
+        rel_new = (salted_join(p_edges, goodness.select("product_id", "goodness"), "product_id",
+                               hot, "user_id")
                    .withColumn("reliability", (F.lit(init) + F.lit(1.0) - F.abs(
                        F.col("score") - F.col("goodness")) / F.lit(2.0)) / F.lit(2.0))
                    .select("user_id", "product_id", "score", "goodness", "reliability"))

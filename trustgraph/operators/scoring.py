@@ -27,10 +27,12 @@ import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgraph.operators.lineage import committed, mark_committed, materialize, read_marker
+from trustgraph.operators.skew import (MAX_HOT_KEYS, MIN_ROWS_PER_SPLIT, find_hot_keys,
+                                       salted_join)
 
 SEED = 0.75
 SCORED_COLUMNS = ["user_id", "product_id", "score", "fairness", "goodness", "reliability"]
@@ -39,6 +41,22 @@ DELTA_COLUMNS = ["fairness_delta", "goodness_delta", "reliability_delta", "max_d
 log = logging.getLogger(__name__)
 
 
+@dataclass
+class HotKeys:
+    """Very popular products and very active users, with their salt counts."""
+
+    products: DataFrame
+    users: DataFrame
+
+
+def find_graph_hot_keys(edges: DataFrame, max_hot: int = MAX_HOT_KEYS,
+                        min_rows: int = MIN_ROWS_PER_SPLIT) -> HotKeys:
+    """Hot products and hot users of an edge set (each list at most ``max_hot`` long)."""
+    total = edges.count()
+    return HotKeys(find_hot_keys(edges, "product_id", max_hot, min_rows, total),
+                   find_hot_keys(edges, "user_id", max_hot, min_rows, total))
+
+
 class RepeatedPairError(ValueError):
     """The edge list holds a (user, product) pair more than once."""
 
@@ -72,10 +90,12 @@ class Cycle:
     goodness: DataFrame
     reliability: DataFrame
     fairness: DataFrame
+    hot: HotKeys | None = None
 
     def scored_edges(self) -> DataFrame:
         """One row per edge: ``user_id, product_id, score, fairness, goodness, reliability``."""
-        return (self.reliability.join(self.fairness.select("user_id", "fairness"), "user_id")
+        return (salted_join(self.reliability, self.fairness.select("user_id", "fairness"),
+                            "user_id", self.hot.users if self.hot else None, "product_id")
                 .select(*SCORED_COLUMNS))
 
     def deltas(self) -> DataFrame:
@@ -112,15 +132,20 @@ def goodness_step(state: DataFrame) -> DataFrame:
         F.max("goodness").alias("goodness_prev"))
 
 
-def reliability_step(state: DataFrame, goodness: DataFrame) -> DataFrame:
+def _reliability(fairness_prev: str = "fairness_prev") -> Column:
+    return (F.col(fairness_prev) + F.lit(1.0) - F.abs(F.col("score") - F.col("goodness"))
+            / F.lit(2.0)) / F.lit(2.0)
+
+
+def reliability_step(state: DataFrame, goodness: DataFrame,
+                     hot: HotKeys | None = None) -> DataFrame:
     """``R_t(u,p)`` from the author's previous fairness and the product's new goodness."""
-    r = (F.col("fairness_prev") + F.lit(1.0) - F.abs(F.col("score") - F.col("goodness"))
-         / F.lit(2.0)) / F.lit(2.0)
-    return (state.select("user_id", "product_id", "score",
+    edges = state.select("user_id", "product_id", "score",
                          F.col("reliability").alias("reliability_prev"),
                          F.col("fairness").alias("fairness_prev"))
-            .join(goodness.select("product_id", "goodness"), "product_id")
-            .withColumn("reliability", r)
+    return (salted_join(edges, goodness.select("product_id", "goodness"), "product_id",
+                        hot.products if hot else None, "user_id")
+            .withColumn("reliability", _reliability())
             .select("user_id", "product_id", "score", "goodness", "reliability",
                     "reliability_prev", "fairness_prev"))
 
@@ -132,16 +157,16 @@ def fairness_step(reliability: DataFrame) -> DataFrame:
         F.max("fairness_prev").alias("fairness_prev"))
 
 
-def rev2_cycle(state: DataFrame) -> Cycle:
+def rev2_cycle(state: DataFrame, hot: HotKeys | None = None) -> Cycle:
     """One cycle from a scored edge table (``seed_scores(edges)`` for the first)."""
     goodness = goodness_step(state)
-    reliability = reliability_step(state, goodness)
-    return Cycle(goodness, reliability, fairness_step(reliability))
+    reliability = reliability_step(state, goodness, hot)
+    return Cycle(goodness, reliability, fairness_step(reliability), hot)
 
 
-def first_cycle(edges: DataFrame, init: float = SEED) -> Cycle:
+def first_cycle(edges: DataFrame, init: float = SEED, hot: HotKeys | None = None) -> Cycle:
     """Cycle 1 from plain edges; the seeds are literals, so no seed table is joined."""
-    return rev2_cycle(seed_scores(edges, init))
+    return rev2_cycle(seed_scores(edges, init), hot)
 
 
 # --- several cycles, with the lineage cut after each -------------------------------------
@@ -153,7 +178,7 @@ class RunResult:
     trace: list[dict]          # per-cycle deltas, cycle 1 first (see DELTA_COLUMNS)
 
 
-def next_state(state: DataFrame) -> DataFrame:
+def next_state(state: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The scored edges after one more cycle, plus each edge's share of the movements.
 
     ``_dr = |R_t - R_(t-1)|``, ``_ds = |R_t - score|``, ``_df = |F_t - F_(t-1)| / deg(u)``
@@ -162,16 +187,17 @@ def next_state(state: DataFrame) -> DataFrame:
     no further shuffle.
     """
     goodness = goodness_step(state).withColumnRenamed("n_edges", "_np")
-    r = (F.col("fairness_prev") + F.lit(1.0) - F.abs(F.col("score") - F.col("goodness"))
-         / F.lit(2.0)) / F.lit(2.0)
-    reliability = (state.select("user_id", "product_id", "score",
-                                F.col("reliability").alias("reliability_prev"),
-                                F.col("fairness").alias("fairness_prev"))
-                   .join(goodness, "product_id")
-                   .withColumn("reliability", r))
+    edges = state.select("user_id", "product_id", "score",
+                         F.col("reliability").alias("reliability_prev"),
+                         F.col("fairness").alias("fairness_prev"))
+    reliability = (salted_join(edges, goodness, "product_id", hot.products if hot else None,
+                               "user_id")
+                   .withColumn("reliability", _reliability()))
     fairness = fairness_step(reliability)
-    joined = reliability.join(fairness.select("user_id", "fairness", F.col("n_edges").alias("_nu"),
-                                              F.col("fairness_prev").alias("_fp")), "user_id")
+    joined = salted_join(
+        reliability, fairness.select("user_id", "fairness", F.col("n_edges").alias("_nu"),
+                                     F.col("fairness_prev").alias("_fp")),
+        "user_id", hot.users if hot else None, "product_id")
     return joined.select(
         *SCORED_COLUMNS,
         F.abs(F.col("reliability") - F.col("reliability_prev")).alias("_dr"),
@@ -190,17 +216,19 @@ def state_deltas(state: DataFrame) -> DataFrame:
                        F.col("_ds").alias("reliability_delta_against_score"))
 
 
-def _run_one(spark: SparkSession, state: DataFrame, cycle_dir: str) -> tuple[DataFrame, dict]:
+def _run_one(spark: SparkSession, state: DataFrame, cycle_dir: str,
+             hot: HotKeys | None) -> tuple[DataFrame, dict]:
     """Run one cycle: one job writes the new scored edges, one narrow scan sums the deltas,
     and the commit marker, written last and holding the deltas, finishes the cycle."""
-    written = materialize(next_state(state), f"{cycle_dir}/scored")
+    written = materialize(next_state(state, hot), f"{cycle_dir}/scored")
     row = state_deltas(written).collect()[0].asDict()
     mark_committed(spark, cycle_dir, json.dumps(row))
     return written.select(*SCORED_COLUMNS), row
 
 
 def run_cycles(edges: DataFrame, work_dir: str, n_cycles: int, tol: float | None = None,
-               max_new_cycles: int | None = None, init: float = SEED) -> RunResult:
+               max_new_cycles: int | None = None, init: float = SEED,
+               hot: HotKeys | None = None) -> RunResult:
     """Run up to ``n_cycles`` cycles, saving each finished cycle under ``work_dir``.
 
     * The lineage is cut after every cycle (each cycle reads the previous cycle's files),
@@ -211,6 +239,9 @@ def run_cycles(edges: DataFrame, work_dir: str, n_cycles: int, tol: float | None
     * ``tol`` stops after the first cycle whose ``max_delta`` is below it.
     * ``max_new_cycles`` bounds the cycles run by this call (a time-boxed batch window);
       calling again continues where it stopped.
+    * ``hot`` (from :func:`find_graph_hot_keys`) splits the joins of very popular products
+      and very active users over many tasks; degrees never change between cycles, so it
+      is measured once per edge set.
     """
     spark = edges.sparkSession
     trace: list[dict] = []
@@ -229,7 +260,7 @@ def run_cycles(edges: DataFrame, work_dir: str, n_cycles: int, tol: float | None
     while done < n_cycles and (max_new_cycles is None or ran < max_new_cycles):
         done += 1
         ran += 1
-        state, row = _run_one(spark, state, f"{work_dir}/cycle={done:04d}")
+        state, row = _run_one(spark, state, f"{work_dir}/cycle={done:04d}", hot)
         trace.append(row)
         log.info("cycle %d deltas %s", done, row)
         if tol is not None and row["max_delta"] < tol:

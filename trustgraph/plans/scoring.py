@@ -30,7 +30,8 @@ def validate_edge_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _cycle(spark: SparkSession, base: str) -> scoring.Cycle:
-    return scoring.first_cycle(edges_from_file(spark, base))
+    edges = edges_from_file(spark, base)
+    return scoring.first_cycle(edges, hot=scoring.find_graph_hot_keys(edges))
 
 
 def vertex_tables(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,13 +58,16 @@ def rev2_cycle(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     folder = out_dir(spark, out, "rev2-cycle")
     edges = edges_from_file(spark, base)
     scoring.assert_unique_pairs(edges)
-    run = scoring.run_cycles(edges, f"{folder}/cycles", 1)
+    run = scoring.run_cycles(edges, f"{folder}/cycles", 1,
+                             hot=scoring.find_graph_hot_keys(edges))
     _write_vertex_tables(spark, run.scored, f"{folder}/tables")
     return run.scored
 
 
 def product_goodness(spark: SparkSession, base: str) -> DataFrame:
-    return _cycle(spark, base).goodness.select("product_id", "goodness", "n_edges")
+    """Goodness needs only the aggregate by product: no join, so no hot-key split."""
+    edges = edges_from_file(spark, base)
+    return scoring.first_cycle(edges).goodness.select("product_id", "goodness", "n_edges")
 
 
 def user_fairness(spark: SparkSession, base: str) -> DataFrame:
@@ -117,7 +121,8 @@ def rev2_fraud_report(spark: SparkSession, base: str, out: str | None = None,
     folder = out_dir(spark, out, "fraud-report")
     edges = edges_from_file(spark, base)
     scoring.assert_unique_pairs(edges)
-    run = scoring.run_cycles(edges, f"{folder}/cycles", 1)
+    run = scoring.run_cycles(edges, f"{folder}/cycles", 1,
+                             hot=scoring.find_graph_hot_keys(edges))
     log.info("cycle deltas %s", run.trace[0])
     goodness, fairness = _write_vertex_tables(spark, run.scored, f"{folder}/tables")
     lists = fraud_lists(fairness, goodness, run.scored, k)
@@ -128,7 +133,8 @@ def rev2_fraud_report(spark: SparkSession, base: str, out: str | None = None,
 def rev2_fixed_cycles(spark: SparkSession, base: str, n: int = 5,
                       out: str | None = None) -> DataFrame:
     edges = edges_from_file(spark, base)
-    return scoring.run_cycles(edges, out_dir(spark, out, "rev2-fixed"), n).scored
+    return scoring.run_cycles(edges, out_dir(spark, out, "rev2-fixed"), n,
+                              hot=scoring.find_graph_hot_keys(edges)).scored
 
 
 def rev2_until_converged(spark: SparkSession, base: str, tol_per_edge: float = 0.001,
@@ -137,7 +143,7 @@ def rev2_until_converged(spark: SparkSession, base: str, tol_per_edge: float = 0
     edges = edges_from_file(spark, base)
     n_edges = edges.count()
     run = scoring.run_cycles(edges, out_dir(spark, out, "rev2-converge"), max_iter,
-                             tol=tol_per_edge * n_edges)
+                             tol=tol_per_edge * n_edges, hot=scoring.find_graph_hot_keys(edges))
     for i, row in enumerate(run.trace, 1):
         log.info("cycle %d: %s", i, row)
     return run.scored.withColumn("cycles", F.lit(run.cycles).cast("int"))
@@ -148,7 +154,8 @@ def rev2_resume(spark: SparkSession, base: str, work_dir: str, n: int = 5,
     """Multi-cycle scoring that saves every finished cycle in ``work_dir``; calling it again
     with the same ``work_dir`` resumes after the last finished cycle."""
     edges = edges_from_file(spark, base)
-    return scoring.run_cycles(edges, work_dir, n, max_new_cycles=max_new_cycles).scored
+    return scoring.run_cycles(edges, work_dir, n, max_new_cycles=max_new_cycles,
+                              hot=scoring.find_graph_hot_keys(edges)).scored
 
 
 def rev2_resume_after_stop(spark: SparkSession, base: str, n: int = 5,
@@ -163,7 +170,8 @@ def convergence_trace(spark: SparkSession, base: str, n: int = 10,
                       out: str | None = None) -> DataFrame:
     """Score movements of each of ``n`` cycles, to choose a stopping tolerance."""
     edges = edges_from_file(spark, base)
-    run = scoring.run_cycles(edges, out_dir(spark, out, "rev2-trace"), n)
+    run = scoring.run_cycles(edges, out_dir(spark, out, "rev2-trace"), n,
+                             hot=scoring.find_graph_hot_keys(edges))
     return scoring.trace_frame(spark, run.trace)
 
 
@@ -190,7 +198,9 @@ def review_graph_scores(spark: SparkSession, base: str, out: str | None = None)
     folder = out_dir(spark, out, "review-scores")
     edges = graph.build_rating_graph(table(spark, base, "reviews"))
     edges.write.mode("errorifexists").parquet(f"{folder}/edges")
-    run = scoring.run_cycles(spark.read.parquet(f"{folder}/edges"), f"{folder}/cycles", 1)
+    written = spark.read.parquet(f"{folder}/edges")
+    run = scoring.run_cycles(written, f"{folder}/cycles", 1,
+                             hot=scoring.find_graph_hot_keys(written))
     _write_vertex_tables(spark, run.scored, f"{folder}/tables")
     return run.scored
 
@@ -202,7 +212,8 @@ def reviews_least_fair_users(spark: SparkSession, base: str, out: str | None = N
     ratings, rejects = graph.split_reviews(table(spark, base, "reviews"))
     rejects.write.mode("errorifexists").parquet(f"{folder}/rejects")
     graph.edges_from_ratings(ratings).write.mode("errorifexists").parquet(f"{folder}/edges")
-    cycle = scoring.first_cycle(spark.read.parquet(f"{folder}/edges"))
+    edges = spark.read.parquet(f"{folder}/edges")
+    cycle = scoring.first_cycle(edges, hot=scoring.find_graph_hot_keys(edges))
     cycle.fairness.select("user_id", "fairness", "n_edges").write.mode("errorifexists") \
         .parquet(f"{folder}/fairness")
     fairness = spark.read.parquet(f"{folder}/fairness")
