@@ -54,23 +54,23 @@ class RatingGraphStore:
         return self.spark.read.parquet(f"{self.path}/ledger")
 
     # -- writing ---------------------------------------------------------------------------
-    def _replace_buckets(self, table: str, rows: DataFrame, touched: DataFrame) -> None:
+    def _replace_buckets(self, table: str, rows: DataFrame, touched: DataFrame,
+                         reads_table: bool = True) -> None:
         """Rewrite the ``touched`` buckets of ``table`` with ``rows``; others stay untouched.
 
-        ``rows`` is staged first so that it may be computed from the table it replaces.  A
-        touched bucket left without rows gets one all-null placeholder row, so that its old
-        rows are replaced too; readers skip rows whose key is null.
+        Every touched bucket also gets one all-null placeholder row, so a bucket left
+        without rows is still replaced; readers skip rows whose key is null.  When ``rows``
+        is computed from the table it replaces (``reads_table``) it is staged first.
         """
-        staging = f"{self.path}/_staging/{table.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
-        rows.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.schema(rows.schema).parquet(staging)
-        filler = touched.join(staged.select(BUCKET).distinct(), BUCKET, "left_anti").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
-              if f.name != BUCKET], BUCKET)
-        filler.write.mode("append").partitionBy(BUCKET).parquet(staging)
-        (self.spark.read.schema(rows.schema).parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-         .parquet(f"{self.path}/{table}"))
+        filler = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                  for f in rows.schema.fields if f.name != BUCKET], BUCKET)
+        out = rows.unionByName(filler).repartition(BUCKET)
+        if reads_table:
+            staging = f"{self.path}/_staging/{table.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
+            out.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
+            out = self.spark.read.schema(rows.schema).parquet(staging)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(f"{self.path}/{table}"))
 
     def merge(self, reviews: DataFrame, batch_id: str) -> DataFrame:
         """Merge a batch of typed reviews; returns the batch's pair deltas
@@ -89,7 +89,8 @@ class RatingGraphStore:
                       .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum")))
             self._replace_buckets("edges", totals.where(F.col("n") == 1).select(
                 "user_id", "product_id", F.col("score_sum").alias("score"), BUCKET),
-                self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int"))
+                self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int"),
+                reads_table=False)
         return delta.select(BUCKET, "user_id", "product_id", "n", "score_sum")
 
     # -- one-cycle scores ------------------------------------------------------------------
@@ -123,7 +124,7 @@ class RatingGraphStore:
             products = changed_pairs.select("product_id").distinct()
             users = (edges.join(products, "product_id", "left_semi").select("user_id")
                      .unionByName(changed_pairs.select("user_id")).distinct())
-        p_edges = edges.join(products, "product_id", "left_semi")
+        p_edges = edges if full else edges.join(products, "product_id", "left_semi")
         goodness = (p_edges.groupBy("product_id")
                     .agg(F.avg(F.col("score") * F.lit(init)).alias("goodness"),
                          F.count(F.lit(1)).alias("n_edges")))
@@ -133,8 +134,12 @@ class RatingGraphStore:
                    .withColumn("reliability", (F.lit(init) + F.lit(1.0) - F.abs(
                        F.col("score") - F.col("goodness")) / F.lit(2.0)) / F.lit(2.0))
                    .select("user_id", "product_id", "score", "goodness", "reliability"))
-        touched_pb = products.select(bucket_of(b, "product_id").alias(BUCKET)).distinct()
-        touched_ub = users.select(bucket_of(b, "user_id").alias(BUCKET)).distinct()
+        if full:
+            every = self.spark.range(b).select(F.col("id").cast("int").alias(BUCKET))
+            touched_pb = touched_ub = every
+        else:
+            touched_pb = products.select(bucket_of(b, "product_id").alias(BUCKET)).distinct()
+            touched_ub = users.select(bucket_of(b, "user_id").alias(BUCKET)).distinct()
         if full:
             g_rows = goodness.withColumn(BUCKET, bucket_of(b, "product_id"))
             r_rows = rel_new.withColumn(BUCKET, bucket_of(b, "product_id"))
@@ -145,8 +150,8 @@ class RatingGraphStore:
             keep_r = (self._scores("reliability").join(touched_pb, BUCKET, "left_semi")
                       .join(products, "product_id", "left_anti"))
             r_rows = keep_r.unionByName(rel_new.withColumn(BUCKET, bucket_of(b, "product_id")))
-        self._replace_buckets("scores/goodness", g_rows, touched_pb)
-        self._replace_buckets("scores/reliability", r_rows, touched_pb)
+        self._replace_buckets("scores/goodness", g_rows, touched_pb, reads_table=not full)
+        self._replace_buckets("scores/reliability", r_rows, touched_pb, reads_table=not full)
         rel_users = self._scores("reliability").join(users, "user_id", "left_semi")
         fairness = (rel_users.groupBy("user_id")
                     .agg(F.avg("reliability").alias("fairness"),
@@ -156,4 +161,4 @@ class RatingGraphStore:
             keep_f = (self._scores("fairness").join(touched_ub, BUCKET, "left_semi")
                       .join(users, "user_id", "left_anti"))
             fairness = keep_f.unionByName(fairness)
-        self._replace_buckets("scores/fairness", fairness, touched_ub)
+        self._replace_buckets("scores/fairness", fairness, touched_ub, reads_table=not full)
