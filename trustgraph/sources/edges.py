@@ -41,9 +41,8 @@ def parse_edge_lines(lines: DataFrame, value: str = "value", strict: bool = True
     """
     s = _split_edge(lines, value)
     if strict:
-        where = F.concat_ws(":", *[F.col(c).cast("string") for c in ("file_name", "line_no")
-                                   if c in lines.columns]) if "file_name" in lines.columns \
-            else F.lit("")
+        origin = [F.col(c).cast("string") for c in ("file_name", "line_no") if c in lines.columns]
+        where = F.concat_ws(":", *origin) if origin else F.lit("")
         score = F.when(F.col("_bad"), F.raise_error(
             F.concat(F.lit("malformed edge line "), where, F.lit(": "),
                      F.coalesce(F.col(value), F.lit("<null>"))))).otherwise(F.col("_score"))
