@@ -33,3 +33,22 @@ def test_edge_folder_round_trip(spark, workdir):
     assert sorted(tuple(r) for r in read_edge_folder(spark, f"{workdir}/e").collect()) == sorted(rows)
     with pytest.raises(Exception):
         write_edges(df, f"{workdir}/e")
+
+
+def test_numbered_lines_feed_the_line_parsers(spark, workdir):
+    from trustgraph.sources import catalog_csv, feed, read_edges, read_numbered_lines
+    import os
+    os.makedirs(f"{workdir}/raw")
+    with open(f"{workdir}/raw/movies-01.csv", "w", encoding="utf-8", newline="") as f:
+        f.write('movieId,title,genres\r\n1,"A, The (1999)",Drama\r\n\r\n2,B (2001),\r\n')
+    with open(f"{workdir}/raw/edges.txt", "w", encoding="utf-8") as f:
+        f.write(' "u1", "p1",\t1.0\nu2,p2,-0.5\n')
+    lines = read_numbered_lines(spark, f"{workdir}/raw/movies-01.csv")
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [
+        ("movies-01.csv", 1, "movieId,title,genres\r"), ("movies-01.csv", 2, '1,"A, The (1999)",Drama\r'),
+        ("movies-01.csv", 3, "\r"), ("movies-01.csv", 4, "2,B (2001),\r")]
+    movies = sorted(tuple(r)[2:] for r in catalog_csv.parse_movie_csv(lines).collect())
+    assert movies == [(1, "A, The (1999)", "Drama"), (2, "B (2001)", None)]
+    edges = sorted(tuple(r) for r in read_edges(spark, f"{workdir}/raw/edges.txt").collect())
+    assert edges == [("u1", "p1", 1.0), ("u2", "p2", -0.5)]
+    assert feed.parse_review_feed(read_numbered_lines(spark, f"{workdir}/raw/edges.txt")).count() == 0

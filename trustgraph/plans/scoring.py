@@ -205,6 +205,24 @@ def review_graph_scores(spark: SparkSession, base: str, out: str | None = None)
     return run.scored
 
 
+def reviews_fraud_report(spark: SparkSession, base: str, out: str | None = None,
+                         k: int = TOP_K) -> DataFrame:
+    """The fraud report end to end from typed reviews: quarantine invalid reviews, write the
+    edge table, score one cycle, write the score tables and the three lowest-k lists."""
+    folder = out_dir(spark, out, "reviews-fraud-report")
+    ratings, rejects = graph.split_reviews(table(spark, base, "reviews"))
+    rejects.write.mode("errorifexists").parquet(f"{folder}/rejects")
+    graph.edges_from_ratings(ratings).write.mode("errorifexists").parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
+    run = scoring.run_cycles(edges, f"{folder}/cycles", 1,
+                             hot=scoring.find_graph_hot_keys(edges))
+    log.info("cycle deltas %s", run.trace[0])
+    goodness, fairness = _write_vertex_tables(spark, run.scored, f"{folder}/tables")
+    fraud_lists(fairness, goodness, run.scored, k).write.mode("errorifexists").parquet(
+        f"{folder}/lists")
+    return spark.read.parquet(f"{folder}/lists")
+
+
 def reviews_least_fair_users(spark: SparkSession, base: str, out: str | None = None,
                              k: int = TOP_K) -> DataFrame:
     """Reviews -> quarantine and edge table -> one cycle -> fairness table -> k least fair."""
@@ -288,7 +306,7 @@ SELECT CAST(row_number() OVER (ORDER BY reliability, user_id, product_id) AS INT
 FROM r1 ORDER BY reliability, user_id, product_id LIMIT 10
 """
 
-FRAUD_REPORT_SQL = _ONE + """
+_FRAUD_LISTS = """
 SELECT * FROM (
   SELECT 'users' AS list, CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS rank,
          user_id, NULL::VARCHAR AS product_id, fairness AS value FROM f1)
@@ -307,6 +325,8 @@ SELECT * FROM (
 WHERE rank <= 10
 """
 
+FRAUD_REPORT_SQL = _ONE + _FRAUD_LISTS
+
 LEAST_FAIR_USER_REVIEWS_SQL = _ONE + """
 , top AS (SELECT user_id, CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS r
           FROM f1 ORDER BY fairness, user_id LIMIT 10)
@@ -328,6 +348,8 @@ FROM reviews WHERE overall BETWEEN 1 AND 5 GROUP BY 1, 2 HAVING count(*) = 1
 
 REVIEW_GRAPH_SCORES_SQL = _cycles_sql(_REVIEW_EDGES_SQL, 1) + "SELECT * FROM s1"
 
+REVIEWS_FRAUD_REPORT_SQL = _cycles_sql(_REVIEW_EDGES_SQL, 1) + _FRAUD_LISTS
+
 REVIEWS_LEAST_FAIR_USERS_SQL = _cycles_sql(_REVIEW_EDGES_SQL, 1) + """
 SELECT CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS rank, user_id, fairness
 FROM f1 ORDER BY fairness, user_id LIMIT 10

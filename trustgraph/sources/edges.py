@@ -54,10 +54,10 @@ def parse_edge_lines(lines: DataFrame, value: str = "value", strict: bool = True
 
 
 def read_edges(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Read edge-list text files (either layout) from ``path``."""
+    """Read edge-list text files (either layout) from ``path``; splittable, so a malformed
+    line is reported by file name without its line number."""
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(None).cast("bigint").alias("line_no"), "value")
+        F.col("_metadata.file_name").alias("file_name"), "value")
     return parse_edge_lines(lines, strict=strict)
 
 

@@ -23,8 +23,24 @@ _CSV_TEXT = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the files under ``path``: ``file_name, value``."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    """One row per line of the files under ``path``: ``file_name, value`` (splittable)."""
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_no, value`` for every line of the text files under ``path``.
+
+    Line numbers need each file read from its start, so every file is one task (files
+    arrive in bounded sizes -- a feed file, a CSV export).  Lines keep a trailing carriage
+    return; the newline that ends the last line does not make an extra empty line.  The
+    result has the shape every line parser here takes (feed, edge list, catalogue CSV).
+    """
+    whole = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.regexp_replace("value", "\n\\z", "").alias("_text"))
+    return (whole.select("file_name", F.posexplode(F.split("_text", "\n", -1)))
+            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                    F.col("col").alias("value")))
 
 
 def write_counts(df: DataFrame, path: str, key: str = "key", n: str = "n",
