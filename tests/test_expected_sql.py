@@ -1,4 +1,4 @@
-"""Each exact job against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each exact job against the SQL of its expected result, run by DuckDB over the same tables."""
 
 import glob
 import math
@@ -85,7 +85,7 @@ def _same(a, b):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, duck, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, duck, job, sql):
     df = job(spark, os.path.join(data_dir, "sf0.001"))
     got = sorted((tuple(r) for r in df.collect()), key=_sort_key)
     res = duck.execute(sql)

@@ -84,7 +84,7 @@ def approx_top_tags(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return approx.heavy_hitters(tokens, k=k, key="tag")
 
 
-# --- reference SQL (DuckDB dialect) for the exact catalogue jobs ---------------------------
+# --- expected-result SQL (DuckDB dialect) for the exact catalogue jobs ---------------------------
 
 _GENRE_TOKENS = ("SELECT movie_id, unnest(list_filter(string_split(genres, '|'), lambda x: x <> ''))"
                  " AS genre FROM movies WHERE genres IS NOT NULL")

@@ -64,7 +64,7 @@ def tag_ranking_from_csv(spark: SparkSession, base: str, out: str | None = None)
     return _ranking_from_csv(spark, base, out, "tag")
 
 
-# --- reference SQL (DuckDB dialect, RE2 regular expressions) -------------------------------
+# --- expected-result SQL (DuckDB dialect, RE2 regular expressions) -------------------------------
 
 _FIELD_RE2 = '("(?:[^"]|"")*"|(?:[^",][^,]*)?)'
 _MOVIE_RE2 = "^" + ",".join([_FIELD_RE2] * 3) + "$"

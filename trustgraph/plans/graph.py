@@ -102,7 +102,7 @@ def build_rating_graph_all_sources(spark: SparkSession, base: str,
     return spark.read.parquet(f"{folder}/edges")
 
 
-# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# --- expected-result SQL (DuckDB dialect) ---------------------------------------------------------
 
 _VALID_RATINGS = ("SELECT reviewer_id AS user_id, asin AS product_id, overall AS stars,"
                   " (overall - 1) / 2 - 1 AS score FROM reviews WHERE overall BETWEEN 1 AND 5")

@@ -238,7 +238,7 @@ def reviews_least_fair_users(spark: SparkSession, base: str, out: str | None = N
     return lowest_k(fairness.select("user_id", "fairness"), "fairness", ["user_id"], k)
 
 
-# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+# --- expected-result SQL (DuckDB dialect) ---------------------------------------------------------
 
 EDGE_FILE_SQL = """
 SELECT regexp_replace(trim(p[1], ' \t'), '^"(.*)"$', '\\1') AS user_id,
