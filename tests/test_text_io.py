@@ -52,3 +52,24 @@ def test_numbered_lines_feed_the_line_parsers(spark, workdir):
     edges = sorted(tuple(r) for r in read_edges(spark, f"{workdir}/raw/edges.txt").collect())
     assert edges == [("u1", "p1", 1.0), ("u2", "p2", -0.5)]
     assert feed.parse_review_feed(read_numbered_lines(spark, f"{workdir}/raw/edges.txt")).count() == 0
+
+
+def test_file_readers(spark, workdir):
+    import os
+    from trustgraph.sources import read_movies, read_review_feed, read_tags
+    os.makedirs(f"{workdir}/cat")
+    with open(f"{workdir}/cat/tags-01.csv", "w", encoding="utf-8") as f:
+        f.write('userId,movieId,tag,timestamp\n1,2,"slow, but good",5\n1,2\n')
+    with open(f"{workdir}/cat/movies-01.csv", "w", encoding="utf-8") as f:
+        f.write('movieId,title,genres\n7,"X, The (1990)",Drama\n')
+    # made-up feed lines for the test
+    with open(f"{workdir}/feed.json", "w", encoding="utf-8") as f:
+        f.write('{"reviewerID": "u", "asin": "p", "overall": 4}\nnot json\n\n')
+    tags, tag_rejects = read_tags(spark, f"{workdir}/cat")
+    assert [r.tag for r in tags.collect()] == ["slow, but good"]
+    assert [r.line_no for r in tag_rejects.collect()] == [3]
+    movies, movie_rejects = read_movies(spark, f"{workdir}/cat")
+    assert [r.title for r in movies.collect()] == ["X, The (1990)"] and movie_rejects.count() == 0
+    ratings, bad = read_review_feed(spark, f"{workdir}/feed.json")
+    assert [(r.user_id, r.stars) for r in ratings.collect()] == [("u", 4.0)]
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(2, "malformed")]

@@ -15,10 +15,11 @@ range, are set aside as rejects.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgraph.functions.tokens import select_field
+from trustgraph.sources.text_io import read_numbered_lines
 
 MOVIE_FILES = r"(^|/)movies-[^/]*\.csv$"
 TAG_FILES = r"(^|/)tags-[^/]*\.csv$"
@@ -118,3 +119,17 @@ def quote_blind_fields(lines: DataFrame) -> DataFrame:
                     select_field(v, 1).alias("title_field"),
                     select_field(v, -1).alias("last_field")))
 
+
+
+def read_movies(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(movies, rejects) from ``movies-*.csv`` files under ``path``."""
+    lines = read_numbered_lines(spark, path)
+    return parse_movie_csv(lines), catalog_csv_rejects(lines.where(
+        F.col("file_name").rlike(MOVIE_FILES)))
+
+
+def read_tags(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(tags, rejects) from ``tags-*.csv`` files under ``path``."""
+    lines = read_numbered_lines(spark, path)
+    return parse_tag_csv(lines), catalog_csv_rejects(lines.where(
+        F.col("file_name").rlike(TAG_FILES)))

@@ -19,10 +19,11 @@ a second object shows up as a second array element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgraph.functions.ratings import HIGH_STARS, LOW_STARS
+from trustgraph.sources.text_io import read_numbered_lines
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
@@ -82,3 +83,9 @@ def invalid_review_lines(lines: DataFrame, low: float = LOW_STARS,
     c = classify_feed_lines(lines, low=low, high=high)
     return (c.where(~F.col("blank") & F.col("reason").isNotNull())
             .select("file_name", "line_no", "reason", "value"))
+
+
+def read_review_feed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(ratings, quarantine) from JSON-lines review files under ``path``, with line origins."""
+    lines = read_numbered_lines(spark, path)
+    return parse_review_feed(lines), invalid_review_lines(lines)
