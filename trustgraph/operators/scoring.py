@@ -51,10 +51,18 @@ class HotKeys:
 
 def find_graph_hot_keys(edges: DataFrame, max_hot: int = MAX_HOT_KEYS,
                         min_rows: int = MIN_ROWS_PER_SPLIT) -> HotKeys:
-    """Hot products and hot users of an edge set (each list at most ``max_hot`` long)."""
-    total = edges.count()
-    return HotKeys(find_hot_keys(edges, "product_id", max_hot, min_rows, total),
-                   find_hot_keys(edges, "user_id", max_hot, min_rows, total))
+    """Hot products and hot users of an edge set (each list at most ``max_hot`` long).
+
+    One count and one degree aggregate over both sides at once.
+    """
+    both = edges.select(F.explode(F.array(
+        F.struct(F.lit("p").alias("side"), F.col("product_id").alias("key")),
+        F.struct(F.lit("u").alias("side"), F.col("user_id").alias("key")))).alias("v")
+    ).select("v.side", "v.key")
+    hot = find_hot_keys(both, ["side", "key"], max_hot, min_rows, edges.count())
+    return HotKeys(
+        hot.where(F.col("side") == "p").select(F.col("key").alias("product_id"), "_salts"),
+        hot.where(F.col("side") == "u").select(F.col("key").alias("user_id"), "_salts"))
 
 
 class RepeatedPairError(ValueError):

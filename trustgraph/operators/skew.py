@@ -26,24 +26,28 @@ MAX_HOT_KEYS = 10_000
 MIN_ROWS_PER_SPLIT = 1_000_000
 
 
-def find_hot_keys(edges: DataFrame, key: str, max_hot: int = MAX_HOT_KEYS,
+def find_hot_keys(edges: DataFrame, key: str | list[str], max_hot: int = MAX_HOT_KEYS,
                   min_rows: int = MIN_ROWS_PER_SPLIT, total: int | None = None) -> DataFrame:
     """``key, _salts`` for the keys holding more than the split threshold of rows.
 
     One degree aggregate (map-side combined) and a bounded collection of the hot keys; the
-    result is a local table of at most ``max_hot`` rows.  ``total`` is the row count of
-    ``edges`` when already known.
+    result is a local table of at most ``max_hot`` rows per distinct threshold.  ``total``
+    is the row count of ``edges`` (per key family) when already known.
     """
-    spark = edges.sparkSession
+    keys = [key] if isinstance(key, str) else list(key)
     if total is None:
         total = edges.count()
-    degrees = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_deg"))
-    threshold = max(min_rows, math.ceil(total / max_hot), 1)
-    hot = (degrees.where(F.col("_deg") > threshold)
-           .select(key, F.ceil(F.col("_deg") / F.lit(threshold)).cast("int").alias("_salts"))
-           .collect())
-    schema = f"{key} string, _salts int"
-    return spark.createDataFrame([(r[key], r["_salts"]) for r in hot], schema)
+    degrees = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("_deg"))
+    return _hot_rows(degrees, keys, "_deg", max(min_rows, math.ceil(total / max_hot), 1))
+
+
+def _hot_rows(counts: DataFrame, keys: list[str], n: str, threshold: int) -> DataFrame:
+    rows = (counts.where(F.col(n) > threshold)
+            .select(*keys, F.ceil(F.col(n) / F.lit(threshold)).cast("int").alias("_salts"))
+            .collect())
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                       for f in counts.select(*keys).schema.fields)
+    return counts.sparkSession.createDataFrame([tuple(r) for r in rows], f"{fields}, _salts int")
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str | list[str],
@@ -71,12 +75,5 @@ def salted_join(big: DataFrame, small: DataFrame, key: str | list[str],
 def hot_from_counts(counts: DataFrame, keys: list[str], n: str, max_hot: int = MAX_HOT_KEYS,
                     min_rows: int = MIN_ROWS_PER_SPLIT) -> DataFrame:
     """Hot keys from a table that already holds each key's row count ``n``."""
-    spark = counts.sparkSession
     total = counts.agg(F.coalesce(F.sum(n), F.lit(0))).first()[0]
-    threshold = max(min_rows, math.ceil(total / max_hot), 1)
-    rows = (counts.where(F.col(n) > threshold)
-            .select(*keys, F.ceil(F.col(n) / F.lit(threshold)).cast("int").alias("_salts"))
-            .collect())
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}"
-                       for f in counts.select(*keys).schema.fields)
-    return spark.createDataFrame([tuple(r) for r in rows], f"{fields}, _salts int")
+    return _hot_rows(counts, keys, n, max(min_rows, math.ceil(total / max_hot), 1))

@@ -8,10 +8,13 @@ the loss of an executor.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -36,13 +39,16 @@ def build_session(master: str | None = None, app_name: str = "trustgraph",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
+
+    Without either, work goes under the session's warehouse folder -- the other location a
+    cluster configures on shared storage -- and a warning says so.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/trustgraph-work"
+        log.warning("spark.checkpoint.dir is not set; writing intermediate tables under %s",
+                    root)
     return root.rstrip("/")
 
 
