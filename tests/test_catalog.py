@@ -1,6 +1,9 @@
 from trustgraph.operators import catalog
 from trustgraph.operators.ranking import rank_rows
 
+# Catalogue and tag rows made up for the test, with the usual dirt: a repeated title, a
+# title with a trailing space, a trailing pipe, an empty and a null genre list, a genre
+# listed twice, case variants and multi-tag entries.
 MOVIES = [(1, "Paper Moonrise (1995)", "Comedy|Drama"),
           (2, "Long Alley, The (1947)", "Crime|Film-Noir"),
           (3, "Long Alley, The (1981)", "Crime|Drama|Film-Noir"),

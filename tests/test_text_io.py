@@ -6,6 +6,7 @@ from trustgraph.sources.text_io import read_counts, read_edge_folder, write_coun
 
 
 def test_counts_round_trip_keeps_awkward_keys(spark, workdir):
+    # keys made up for the test: spaces, a quote, a tab, a comma and non-ASCII text
     rows = [(" a ", 1), ('b"c', 2), ("d\te", 3), ("slow, but good", 4), ("Été ☃", 5), ("x", 6)]
     df = spark.createDataFrame(rows, "key string, n bigint")
     write_counts(df, f"{workdir}/c", order=["n"])
