@@ -20,9 +20,13 @@ def signed_score(stars: str | Column, low: float = LOW_STARS, high: float = HIGH
 
 
 def rating_is_valid(stars: str | Column, low: float = LOW_STARS, high: float = HIGH_STARS) -> Column:
-    """True when the stars are present and within [low, high]; never null."""
+    """True when the stars are present and within [low, high]; never null.
+
+    Written as plain comparisons (no ``coalesce``) so the test, and its negation for the
+    quarantine, reach the Parquet scan as pushed filters.
+    """
     s = F.col(stars) if isinstance(stars, str) else stars
-    return F.coalesce(s.between(F.lit(low), F.lit(high)), F.lit(False))
+    return s.isNotNull() & (s >= F.lit(low)) & (s <= F.lit(high))
 
 
 def normalize_rating(reviews: DataFrame, stars: str = "overall", low: float = LOW_STARS,
