@@ -28,35 +28,43 @@ def tag_ranking(spark: SparkSession, base: str, out: str | None = None) -> DataF
 
 
 def most_frequent_tag(spark: SparkSession, base: str) -> DataFrame:
+    """The single most used tag and its count; ties go to the smaller tag."""
     return catalog.most_frequent_tag(table(spark, base, "tags"))
 
 
 def count_genre(spark: SparkSession, base: str, genre: str = catalog.FILM_NOIR) -> DataFrame:
+    """How often one genre (Film-Noir by default) occurs, counted exactly and case-sensitively."""
     return catalog.count_genre(table(spark, base, "movies"), genre)
 
 
 def movies_with_genre(spark: SparkSession, base: str,
                       genre: str = catalog.FILM_NOIR) -> DataFrame:
+    """Movies whose genre list holds one exact genre, each listed once."""
     return catalog.movies_with_genre(table(spark, base, "movies"), genre)
 
 
 def title_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per title, to expose titles that several movies share."""
     return catalog.title_counts(table(spark, base, "movies"))
 
 
 def distinct_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct non-null title once."""
     return catalog.distinct_titles(table(spark, base, "movies"))
 
 
 def count_distinct_titles(spark: SparkSession, base: str) -> DataFrame:
+    """The exact number of distinct titles in the whole catalogue."""
     return catalog.count_distinct_titles(table(spark, base, "movies"))
 
 
 def genre_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """One row per genre occurrence of every movie, repeats kept."""
     return catalog.genre_tokens(table(spark, base, "movies"))
 
 
 def distinct_tag_count(spark: SparkSession, base: str) -> DataFrame:
+    """The exact number of different tags after splitting multi-tag entries."""
     return catalog.distinct_tag_count(table(spark, base, "tags"))
 
 
@@ -70,10 +78,12 @@ def counts_round_trip(spark: SparkSession, base: str, out: str | None = None,
 
 
 def approx_distinct_titles(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of distinct titles (HyperLogLog, about 1% error)."""
     return approx.approx_distinct(table(spark, base, "movies"), "title")
 
 
 def approx_distinct_tags(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of distinct tag tokens (HyperLogLog, about 1% error)."""
     tokens = table(spark, base, "tags").select(F.explode(split_tokens("tag")).alias("t"))
     return approx.approx_distinct(tokens, "t")
 

@@ -16,18 +16,22 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_movie_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Typed movies from raw movie CSV lines, quotes honoured; broken lines left out."""
     return catalog_csv.parse_movie_csv(_lines(spark, base))
 
 
 def parse_tag_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Typed tags from raw tag CSV lines, quotes honoured; broken lines left out."""
     return catalog_csv.parse_tag_csv(_lines(spark, base))
 
 
 def catalog_csv_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """The quarantine of the catalogue CSV readers: lines neither reader accepts."""
     return catalog_csv.catalog_csv_rejects(_lines(spark, base))
 
 
 def quote_blind_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Second and last comma-separated fields of movie lines, quotes ignored (a blind split)."""
     return catalog_csv.quote_blind_fields(_lines(spark, base))
 
 
@@ -38,6 +42,7 @@ def quote_blind_distinct_titles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def count_distinct_titles_from_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct titles straight from raw movie CSV lines."""
     return catalog.count_distinct_titles(catalog_csv.parse_movie_csv(_lines(spark, base)))
 
 

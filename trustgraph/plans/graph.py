@@ -25,27 +25,33 @@ def build_rating_graph(spark: SparkSession, base: str, out: str | None = None) -
 
 
 def normalized_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Every review with stars present, rescaled to the signed score without clamping."""
     return normalize_rating(_reviews(spark, base))
 
 
 def pair_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Score sum and rating count of every reviewer-product pair over valid reviews."""
     ratings, _ = graph.split_reviews(_reviews(spark, base))
     return graph.pair_stats(ratings)
 
 
 def repeated_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Audit of the pairs the graph build drops, with how far their ratings disagree."""
     return graph.repeated_pairs(_reviews(spark, base))
 
 
 def graph_users(spark: SparkSession, base: str) -> DataFrame:
+    """User vertices of the rating graph with their number of edges."""
     return graph.vertex_degrees(graph.build_rating_graph(_reviews(spark, base)), "user_id")
 
 
 def graph_products(spark: SparkSession, base: str) -> DataFrame:
+    """Product vertices of the rating graph with their number of edges."""
     return graph.vertex_degrees(graph.build_rating_graph(_reviews(spark, base)), "product_id")
 
 
 def graph_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One-row census of the graph build: rows, valid, pairs, edges, users, products."""
     return graph.graph_summary(_reviews(spark, base))
 
 
@@ -58,20 +64,24 @@ def write_edges_round_trip(spark: SparkSession, base: str, out: str | None = Non
 
 
 def approx_distinct_reviewers(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of distinct reviewers (HyperLogLog, order-independent)."""
     return approx.approx_distinct(_reviews(spark, base), "reviewer_id")
 
 
 def approx_distinct_products(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated number of distinct products, unaffected by the hot product."""
     return approx.approx_distinct(_reviews(spark, base), "asin")
 
 
 # --- the raw JSON feed --------------------------------------------------------------------
 
 def parse_review_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Typed ratings from the raw JSON-lines feed, one per valid line, with its origin."""
     return feed.parse_review_feed(table(spark, base, "review_feed"))
 
 
 def invalid_review_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The feed's quarantine: every non-blank line that is not a rating, with the reason."""
     return feed.invalid_review_lines(table(spark, base, "review_feed"))
 
 

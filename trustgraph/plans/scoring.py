@@ -22,10 +22,12 @@ def edges_from_file(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_edge_lines_job(spark: SparkSession, base: str) -> DataFrame:
+    """Typed edges from edge-list lines of either layout; a malformed line fails the job."""
     return edges_from_file(spark, base)
 
 
 def validate_edge_lines(spark: SparkSession, base: str) -> DataFrame:
+    """One-row health check of an edge file before scoring."""
     return _validate(table(spark, base, "edge_lines"))
 
 
@@ -71,24 +73,29 @@ def product_goodness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_fairness(spark: SparkSession, base: str) -> DataFrame:
+    """Every user's fairness after one cycle, with the number of edges."""
     return _cycle(spark, base).fairness.select("user_id", "fairness", "n_edges")
 
 
 def cycle_deltas(spark: SparkSession, base: str) -> DataFrame:
+    """How far one cycle moved fairness, goodness and reliability from the seeds."""
     return _cycle(spark, base).deltas()
 
 
 def least_fair_users(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
+    """The k users with the lowest fairness after one cycle: the suspected fraudsters."""
     fairness = _cycle(spark, base).fairness.select("user_id", "fairness")
     return lowest_k(fairness, "fairness", ["user_id"], k)
 
 
 def worst_products(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
+    """The k products with the lowest goodness after one cycle."""
     goodness = _cycle(spark, base).goodness.select("product_id", "goodness")
     return lowest_k(goodness, "goodness", ["product_id"], k)
 
 
 def least_reliable_reviews(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
+    """The k reviews with the lowest reliability after one cycle."""
     rel = _cycle(spark, base).reliability.select("user_id", "product_id", "reliability")
     return lowest_k(rel, "reliability", ["user_id", "product_id"], k)
 
@@ -132,6 +139,7 @@ def rev2_fraud_report(spark: SparkSession, base: str, out: str | None = None,
 
 def rev2_fixed_cycles(spark: SparkSession, base: str, n: int = 5,
                       out: str | None = None) -> DataFrame:
+    """Every edge's scores after a fixed number of cycles, lineage cut after each."""
     edges = edges_from_file(spark, base)
     return scoring.run_cycles(edges, out_dir(spark, out, "rev2-fixed"), n,
                               hot=scoring.find_graph_hot_keys(edges)).scored
@@ -187,6 +195,8 @@ def least_fair_user_reviews(spark: SparkSession, base: str, k: int = TOP_K) -> D
 
 
 def approx_reliability_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Quantiles of review reliability after one cycle, rank error at most 1e-4, to set a
+    fraud threshold."""
     rel = _cycle(spark, base).reliability.select("reliability")
     return approx.approx_quantiles(rel, "reliability")
 
