@@ -4,6 +4,8 @@ Layout under the store folder:
 
 ``ledger/batch_id=B/bucket=K``  per-pair rating counts and score sums contributed by each
                                 merged batch -- the per-pair state, dropped pairs included
+``compactions/C.json``          a finished compaction: the base batch it wrote and the
+                                batches folded into it, which readers then skip
 ``edges/bucket=K``              the edge table: pairs with exactly one valid rating in all
                                 merged batches together
 ``rejects/batch_id=B``          invalid reviews of each batch, with their reason
@@ -13,21 +15,31 @@ Rows are placed in ``buckets`` hash buckets of their key, and a merge rewrites,
 only the buckets the batch touches (dynamic partition overwrite).  Merging a batch writes
 its ledger folder with overwrite, so merging the same batch id again changes nothing, and a
 merge interrupted half-way is completed by simply running it again.
+
+:meth:`RatingGraphStore.compact` folds the visible ledger into one base batch so that
+refreshes stop scanning a growing number of small batches.  The compaction note is written
+last; until it exists the new base is ignored, and once it exists the folded batches are
+skipped by partition pruning (their folders may then be deleted by the operator).
+Merging a folded batch id again is still a no-op.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgraph.operators.graph import pair_stats, split_reviews
-from trustgraph.operators.lineage import exists
+from trustgraph.operators.lineage import exists, list_names, read_note, write_note
 from trustgraph.operators.scoring import SEED
 from trustgraph.operators.skew import find_hot_keys, salted_join
 
 BUCKET = "bucket"
+BASE_PREFIX = "base-"
+LEDGER_SCHEMA = ("user_id string, product_id string, n bigint, score_sum double, "
+                 "batch_id string, bucket int")
 
 
 def bucket_of(buckets: int, *cols: str) -> Column:
@@ -50,8 +62,41 @@ class RatingGraphStore:
         return (self.spark.read.parquet(f"{self.path}/edges")
                 .where(F.col("user_id").isNotNull()).select("user_id", "product_id", "score"))
 
+    def _compactions(self) -> list[dict]:
+        folder = f"{self.path}/compactions"
+        return [json.loads(read_note(self.spark, f"{folder}/{name}"))
+                for name in list_names(self.spark, folder) if name.endswith(".json")]
+
+    def _visibility(self) -> tuple[set[str], set[str]]:
+        """(batch ids folded into a finished base, bases of finished compactions)."""
+        done = self._compactions()
+        return ({b for c in done for b in c["folded"]}, {c["base"] for c in done})
+
     def _ledger(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/ledger")
+        """The live ledger: folded batches and unfinished bases are pruned by partition."""
+        folded, bases = self._visibility()
+        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.path}/ledger")
+        hidden = F.col("batch_id").isin(sorted(folded)) if folded else F.lit(False)
+        unfinished = (F.col("batch_id").startswith(BASE_PREFIX)
+                      & ~F.col("batch_id").isin(sorted(bases) or [""]))
+        return ledger.where(~hidden & ~unfinished)
+
+    def compact(self) -> str | None:
+        """Fold every live ledger batch into one new base batch; returns its id."""
+        if not exists(self.spark, f"{self.path}/ledger"):
+            return None
+        live = self._ledger()
+        batch_ids = sorted(r["batch_id"] for r in live.select("batch_id").distinct().collect())
+        if len(batch_ids) <= 1:
+            return None
+        base = f"{BASE_PREFIX}{uuid.uuid4().hex[:12]}"
+        totals = (live.groupBy(BUCKET, "user_id", "product_id")
+                  .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum")))
+        (totals.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+         .parquet(f"{self.path}/ledger/batch_id={base}"))
+        write_note(self.spark, f"{self.path}/compactions/{base}.json",
+                   json.dumps({"base": base, "folded": batch_ids}))
+        return base
 
     # -- writing ---------------------------------------------------------------------------
     def _replace_buckets(self, table: str, rows: DataFrame, touched: DataFrame,
@@ -75,13 +120,19 @@ class RatingGraphStore:
     def merge(self, reviews: DataFrame, batch_id: str) -> DataFrame:
         """Merge a batch of typed reviews; returns the batch's pair deltas
         ``bucket, user_id, product_id, n, score_sum``."""
+        if batch_id.startswith(BASE_PREFIX):
+            raise ValueError(f"batch ids starting with {BASE_PREFIX!r} are reserved")
+        if batch_id in self._visibility()[0]:
+            return self.spark.createDataFrame(
+                [], f"{BUCKET} int, user_id string, product_id string, n bigint, score_sum double")
         ratings, rejects = split_reviews(reviews)
         rejects.write.mode("overwrite").parquet(f"{self.path}/rejects/batch_id={batch_id}")
         delta = pair_stats(ratings).withColumn(BUCKET, bucket_of(self.buckets, "user_id",
                                                                  "product_id"))
         (delta.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
          .parquet(f"{self.path}/ledger/batch_id={batch_id}"))
-        delta = self.spark.read.parquet(f"{self.path}/ledger/batch_id={batch_id}")
+        delta = self.spark.read.schema(LEDGER_SCHEMA.replace(", batch_id string", "")).parquet(
+            f"{self.path}/ledger/batch_id={batch_id}")
         touched = sorted(r[BUCKET] for r in delta.select(BUCKET).distinct().collect())
         if touched:
             totals = (self._ledger().where(F.col(BUCKET).isin(touched))

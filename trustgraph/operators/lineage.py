@@ -35,7 +35,25 @@ def committed(spark: SparkSession, folder: str) -> bool:
 
 def mark_committed(spark: SparkSession, folder: str, note: str = "") -> None:
     """Write ``folder/COMMITTED`` holding ``note``; call it after everything else."""
-    fs, p = _fs_path(spark, f"{folder}/COMMITTED")
+    write_note(spark, f"{folder}/COMMITTED", note)
+
+
+def read_marker(spark: SparkSession, folder: str) -> str:
+    """The note stored in ``folder/COMMITTED``."""
+    return read_note(spark, f"{folder}/COMMITTED")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly under ``folder`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
+
+
+def write_note(spark: SparkSession, path: str, note: str) -> None:
+    """Write a small text file at ``path`` (replacing one left by an unfinished attempt)."""
+    fs, p = _fs_path(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(note.encode("utf-8")))
@@ -43,7 +61,6 @@ def mark_committed(spark: SparkSession, folder: str, note: str = "") -> None:
         out.close()
 
 
-def read_marker(spark: SparkSession, folder: str) -> str:
-    """The note stored in ``folder/COMMITTED``."""
-    rows = spark.read.text(f"{folder}/COMMITTED", wholetext=True).collect()
+def read_note(spark: SparkSession, path: str) -> str:
+    rows = spark.read.text(path, wholetext=True).collect()
     return rows[0]["value"] if rows else ""
