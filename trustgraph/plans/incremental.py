@@ -54,7 +54,8 @@ def stream_rating_graph(spark: SparkSession, base: str, out: str | None = None,
                         batches: int = 4) -> DataFrame:
     """Replay reviews in ``loaded_at`` order through the streaming graph build."""
     landing, checkpoint, result = _folders(spark, out, "stream-graph")
-    stream.stage_files(table(spark, base, "reviews"), landing, ["loaded_at"], batches)
+    stream.stage_files(table(spark, base, "reviews"), landing,
+                       ["loaded_at", "reviewer_id", "asin"], batches)
     stream.run_rating_graph_stream(spark, landing, checkpoint, result)
     return stream.streamed_edges(spark, result)
 
@@ -73,7 +74,8 @@ def stream_tag_ranking(spark: SparkSession, base: str, out: str | None = None,
                        batches: int = 4) -> DataFrame:
     """Replay tags in time order through the running tag counts."""
     landing, checkpoint, result = _folders(spark, out, "stream-tags")
-    stream.stage_files(table(spark, base, "tags"), landing, ["timestamp"], batches)
+    stream.stage_files(table(spark, base, "tags"), landing,
+                       ["timestamp", "user_id", "movie_id"], batches)
     stream.run_tag_count_stream(spark, landing, checkpoint, result)
     return stream.streamed_counts(spark, result, "tag")
 

@@ -14,7 +14,9 @@ from trustgraph.sources.feed import classify_feed_lines
 
 def stage_files(df: DataFrame, landing: str, order: list[str], n_files: int) -> None:
     """Backfill: write ``df`` into ``landing`` as ``n_files`` Parquet files, each holding a
-    contiguous range of ``order``, so a stream replays history in that order."""
+    contiguous range of ``order``, so a stream replays history in that order.  Add
+    tie-breaking columns to ``order`` so that many rows sharing one arrival time do not
+    end up in one file."""
     (df.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
      .write.mode("append").parquet(landing))
 
