@@ -25,9 +25,10 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trustgraph.operators.lineage import committed, mark_committed, materialize, read_marker
@@ -226,10 +227,17 @@ def state_deltas(state: DataFrame) -> DataFrame:
 
 def _run_one(spark: SparkSession, state: DataFrame, cycle_dir: str,
              hot: HotKeys | None) -> tuple[DataFrame, dict]:
-    """Run one cycle: one job writes the new scored edges, one narrow scan sums the deltas,
-    and the commit marker, written last and holding the deltas, finishes the cycle."""
-    written = materialize(next_state(state, hot), f"{cycle_dir}/scored")
-    row = state_deltas(written).collect()[0].asDict()
+    """Run one cycle in one job: the new scored edges are written and, in the same pass,
+    observed metrics sum the per-edge delta shares.  The commit marker, written last and
+    holding the deltas, finishes the cycle."""
+    obs = Observation(f"rev2-deltas-{uuid.uuid4().hex[:12]}")
+    observed = next_state(state, hot).observe(
+        obs, *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("_df", "_dg", "_dr", "_ds")])
+    written = materialize(observed, f"{cycle_dir}/scored")
+    m = obs.get
+    row = {"fairness_delta": m["_df"], "goodness_delta": m["_dg"],
+           "reliability_delta": m["_dr"], "max_delta": max(m["_df"], m["_dg"], m["_dr"]),
+           "reliability_delta_against_score": m["_ds"]}
     mark_committed(spark, cycle_dir, json.dumps(row))
     return written.select(*SCORED_COLUMNS), row
 

@@ -37,8 +37,11 @@ def find_hot_keys(edges: DataFrame, key: str | list[str], max_hot: int = MAX_HOT
     keys = [key] if isinstance(key, str) else list(key)
     if total is None:
         total = edges.count()
+    threshold = max(min_rows, math.ceil(total / max_hot), 1)
     degrees = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("_deg"))
-    return _hot_rows(degrees, keys, "_deg", max(min_rows, math.ceil(total / max_hot), 1))
+    if total <= threshold:
+        return _hot_rows(degrees.limit(0), keys, "_deg", threshold)
+    return _hot_rows(degrees, keys, "_deg", threshold)
 
 
 def _hot_rows(counts: DataFrame, keys: list[str], n: str, threshold: int) -> DataFrame:
