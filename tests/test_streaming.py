@@ -53,3 +53,18 @@ def test_stream_tag_counts_equal_batch(spark):
     got = sorted(tuple(r) for r in jobs.streamed_counts(spark, out, "tag").collect())
     want = sorted(tuple(r) for r in catalog.tag_counts(df).collect())
     assert got == want
+
+
+def test_change_log_compaction_keeps_the_counts(spark):
+    landing, ckpt, out = folders()
+    df = spark.createDataFrame(TAGS + TAGS[:3], "user_id bigint, movie_id bigint, tag string, timestamp bigint")
+    jobs.stage_files(df.where("timestamp < 1004"), landing, ["timestamp"], 2)
+    jobs.run_tag_count_stream(spark, landing, ckpt, out)
+    upto = jobs.compact_change_log(spark, out, ["tag"])
+    assert upto is not None
+    jobs.stage_files(df.where("timestamp >= 1004"), landing, ["timestamp"], 2)
+    jobs.run_tag_count_stream(spark, landing, ckpt, out)
+    want = sorted(tuple(r) for r in catalog.tag_counts(df).collect())
+    assert sorted(tuple(r) for r in jobs.streamed_counts(spark, out, "tag").collect()) == want
+    assert jobs.compact_change_log(spark, out, ["tag"]) > upto
+    assert sorted(tuple(r) for r in jobs.streamed_counts(spark, out, "tag").collect()) == want

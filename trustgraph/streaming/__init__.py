@@ -9,5 +9,6 @@ aggregation; no watermark, because no row may be dropped for lateness) and write
 micro-batch's changed keys to a change log, ``<out>/changes/batch_id=N``.  Writing a batch
 overwrites its own folder, so replaying a batch after a failure is harmless.  Counts only
 grow, so the current value of a key is its row with the largest count
-(:func:`trustgraph.streaming.jobs.latest_counts`).
+(:func:`trustgraph.streaming.jobs.latest_counts`); ``compact_change_log`` folds the log
+into a snapshot so that reads stay cheap however long the stream runs.
 """
