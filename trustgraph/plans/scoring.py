@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgraph.operators import approx, graph, scoring
+from trustgraph.operators.lineage import materialize
 from trustgraph.operators.ranking import lowest_k
+from trustgraph.session import new_work_dir
 from trustgraph.plans._io import out_dir, table
 from trustgraph.sources.edges import parse_edge_lines, validate_edge_lines as _validate
 
@@ -82,21 +84,31 @@ def cycle_deltas(spark: SparkSession, base: str) -> DataFrame:
     return _cycle(spark, base).deltas()
 
 
+def _written(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once into the shared work folder: a lowest-k list reads its input
+    two or three times, and each read would otherwise rerun the whole scoring cycle."""
+    return materialize(df, new_work_dir(spark, label))
+
+
 def least_fair_users(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
     """The k users with the lowest fairness after one cycle: the suspected fraudsters."""
-    fairness = _cycle(spark, base).fairness.select("user_id", "fairness")
+    fairness = _written(spark, _cycle(spark, base).fairness.select("user_id", "fairness"),
+                        "fairness")
     return lowest_k(fairness, "fairness", ["user_id"], k)
 
 
 def worst_products(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
     """The k products with the lowest goodness after one cycle."""
-    goodness = _cycle(spark, base).goodness.select("product_id", "goodness")
+    edges = edges_from_file(spark, base)
+    goodness = _written(spark, scoring.first_cycle(edges).goodness.select(
+        "product_id", "goodness"), "goodness")
     return lowest_k(goodness, "goodness", ["product_id"], k)
 
 
 def least_reliable_reviews(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
     """The k reviews with the lowest reliability after one cycle."""
-    rel = _cycle(spark, base).reliability.select("user_id", "product_id", "reliability")
+    rel = _written(spark, _cycle(spark, base).reliability.select(
+        "user_id", "product_id", "reliability"), "reliability")
     return lowest_k(rel, "reliability", ["user_id", "product_id"], k)
 
 
@@ -185,9 +197,10 @@ def convergence_trace(spark: SparkSession, base: str, n: int = 10,
 
 def least_fair_user_reviews(spark: SparkSession, base: str, k: int = TOP_K) -> DataFrame:
     """Every edge written by the k least fair users, with its scores and the user's rank."""
-    cycle = _cycle(spark, base)
-    top = lowest_k(cycle.fairness.select("user_id", "fairness"), "fairness", ["user_id"], k)
-    return (cycle.scored_edges()
+    scored = _written(spark, _cycle(spark, base).scored_edges(), "scored")
+    fairness = scored.groupBy("user_id").agg(F.max("fairness").alias("fairness"))
+    top = lowest_k(_written(spark, fairness, "fairness"), "fairness", ["user_id"], k)
+    return (scored
             .join(F.broadcast(top.select(F.col("rank").alias("user_rank"), "user_id")),
                   "user_id")
             .select("user_rank", "user_id", "product_id", "score", "fairness", "goodness",
