@@ -44,10 +44,10 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class HotKeys:
-    """Very popular products and very active users, with their salt counts."""
+    """Very popular products and very active users, with their salt counts (None: none)."""
 
-    products: DataFrame
-    users: DataFrame
+    products: DataFrame | None
+    users: DataFrame | None
 
 
 def find_graph_hot_keys(edges: DataFrame, max_hot: int = MAX_HOT_KEYS,
@@ -61,9 +61,15 @@ def find_graph_hot_keys(edges: DataFrame, max_hot: int = MAX_HOT_KEYS,
         F.struct(F.lit("u").alias("side"), F.col("user_id").alias("key")))).alias("v")
     ).select("v.side", "v.key")
     hot = find_hot_keys(both, ["side", "key"], max_hot, min_rows, edges.count())
-    return HotKeys(
-        hot.where(F.col("side") == "p").select(F.col("key").alias("product_id"), "_salts"),
-        hot.where(F.col("side") == "u").select(F.col("key").alias("user_id"), "_salts"))
+    if hot is None:
+        return HotKeys(None, None)
+    rows = hot.collect()
+    spark = edges.sparkSession
+
+    def side(tag: str, name: str) -> DataFrame | None:
+        picked = [(r["key"], r["_salts"]) for r in rows if r["side"] == tag]
+        return spark.createDataFrame(picked, f"{name} string, _salts int") if picked else None
+    return HotKeys(side("p", "product_id"), side("u", "user_id"))
 
 
 class RepeatedPairError(ValueError):

@@ -27,12 +27,14 @@ MIN_ROWS_PER_SPLIT = 1_000_000
 
 
 def find_hot_keys(edges: DataFrame, key: str | list[str], max_hot: int = MAX_HOT_KEYS,
-                  min_rows: int = MIN_ROWS_PER_SPLIT, total: int | None = None) -> DataFrame:
+                  min_rows: int = MIN_ROWS_PER_SPLIT,
+                  total: int | None = None) -> DataFrame | None:
     """``key, _salts`` for the keys holding more than the split threshold of rows.
 
     One degree aggregate (map-side combined) and a bounded collection of the hot keys; the
-    result is a local table of at most ``max_hot`` rows per distinct threshold.  ``total``
-    is the row count of ``edges`` (per key family) when already known.
+    result is a local table of at most ``max_hot`` rows per distinct threshold, or None
+    when no key is hot (then joins need no salting at all).  ``total`` is the row count of
+    ``edges`` (per key family) when already known.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if total is None:
@@ -40,14 +42,16 @@ def find_hot_keys(edges: DataFrame, key: str | list[str], max_hot: int = MAX_HOT
     threshold = max(min_rows, math.ceil(total / max_hot), 1)
     degrees = edges.groupBy(*keys).agg(F.count(F.lit(1)).alias("_deg"))
     if total <= threshold:
-        return _hot_rows(degrees.limit(0), keys, "_deg", threshold)
+        return None
     return _hot_rows(degrees, keys, "_deg", threshold)
 
 
-def _hot_rows(counts: DataFrame, keys: list[str], n: str, threshold: int) -> DataFrame:
+def _hot_rows(counts: DataFrame, keys: list[str], n: str, threshold: int) -> DataFrame | None:
     rows = (counts.where(F.col(n) > threshold)
             .select(*keys, F.ceil(F.col(n) / F.lit(threshold)).cast("int").alias("_salts"))
             .collect())
+    if not rows:
+        return None
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                        for f in counts.select(*keys).schema.fields)
     return counts.sparkSession.createDataFrame([tuple(r) for r in rows], f"{fields}, _salts int")
@@ -76,7 +80,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str | list[str],
 
 
 def hot_from_counts(counts: DataFrame, keys: list[str], n: str, max_hot: int = MAX_HOT_KEYS,
-                    min_rows: int = MIN_ROWS_PER_SPLIT) -> DataFrame:
+                    min_rows: int = MIN_ROWS_PER_SPLIT) -> DataFrame | None:
     """Hot keys from a table that already holds each key's row count ``n``."""
     total = counts.agg(F.coalesce(F.sum(n), F.lit(0))).first()[0]
     return _hot_rows(counts, keys, n, max(min_rows, math.ceil(total / max_hot), 1))
