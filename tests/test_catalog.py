@@ -74,3 +74,10 @@ def test_rank_rows_across_many_partitions(spark):
     expected = sorted((r.n, r.key) for r in ranked)
     assert sorted((r.rank, r.n, r.key) for r in ranked) == [
         (i + 1, n, k) for i, (n, k) in enumerate(expected)]
+
+
+def test_rankings_of_an_empty_catalogue(spark):
+    empty = movies(spark).limit(0)
+    assert catalog.genre_ranking(empty).count() == 0
+    assert catalog.genre_ranking(empty).columns == ["genre", "n", "rank"]
+    assert catalog.count_genre(empty).count() == 0
