@@ -38,3 +38,15 @@ def test_genre_filter_runs_before_the_explode(spark, data_dir):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     gen = optimized.index("Generate")
     assert "array_contains" in optimized[gen:]
+
+
+def test_plan_stays_flat_across_cycles(spark, data_dir, tmp_path):
+    from trustgraph.sources.edges import parse_edge_lines
+    lines = table(spark, os.path.join(data_dir, "sf0.001"), "edge_lines")
+    edges = parse_edge_lines(lines)
+    one = scoring.run_cycles(edges, str(tmp_path / "one"), 1).scored
+    four = scoring.run_cycles(edges, str(tmp_path / "four"), 4).scored
+    def size(df):
+        return len(df._jdf.queryExecution().optimizedPlan().toString())
+    assert size(four) <= size(one) + 40
+    assert "Join" not in four._jdf.queryExecution().optimizedPlan().toString()
