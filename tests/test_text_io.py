@@ -74,3 +74,13 @@ def test_file_readers(spark, workdir):
     ratings, bad = read_review_feed(spark, f"{workdir}/feed.json")
     assert [(r.user_id, r.stars) for r in ratings.collect()] == [("u", 4.0)]
     assert [(r.line_no, r.reason) for r in bad.collect()] == [(2, "malformed")]
+
+
+def test_feed_reader_without_line_numbers(spark, workdir):
+    from trustgraph.sources import read_review_feed
+    # made-up feed lines for the test
+    with open(f"{workdir}/feed.json", "w", encoding="utf-8") as f:
+        f.write('{"reviewerID": "u", "asin": "p", "overall": 4}\n{"asin": "p"}\n')
+    ratings, bad = read_review_feed(spark, f"{workdir}/feed.json", numbered=False)
+    assert [(r.file_name, r.line_no, r.user_id) for r in ratings.collect()] == [("feed.json", None, "u")]
+    assert [r.reason for r in bad.collect()] == ["missing_id"]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgraph.functions.ratings import HIGH_STARS, LOW_STARS
-from trustgraph.sources.text_io import read_numbered_lines
+from trustgraph.sources.text_io import read_lines, read_numbered_lines
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
@@ -85,7 +85,14 @@ def invalid_review_lines(lines: DataFrame, low: float = LOW_STARS,
             .select("file_name", "line_no", "reason", "value"))
 
 
-def read_review_feed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """(ratings, quarantine) from JSON-lines review files under ``path``, with line origins."""
-    lines = read_numbered_lines(spark, path)
+def read_review_feed(spark: SparkSession, path: str,
+                     numbered: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(ratings, quarantine) from JSON-lines review files under ``path``.
+
+    ``numbered`` keeps each line's number, which needs every file read whole by one task;
+    for very large files pass ``numbered=False``: lines are then read in parallel splits
+    and ``line_no`` is null (the file name is kept).
+    """
+    lines = read_numbered_lines(spark, path) if numbered else read_lines(spark, path).select(
+        "file_name", F.lit(None).cast("bigint").alias("line_no"), "value")
     return parse_review_feed(lines), invalid_review_lines(lines)

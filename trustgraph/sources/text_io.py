@@ -30,8 +30,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, value`` for every line of the text files under ``path``.
 
-    Line numbers need each file read from its start, so every file is one task (files
-    arrive in bounded sizes -- a feed file, a CSV export).  Lines keep a trailing carriage
+    Line numbers need each file read from its start, so every file is one task and one
+    string in memory: meant for files of bounded size (a feed drop, a CSV export, well
+    under 1 GB each).  For larger files use :func:`read_lines`, which splits them.  Lines keep a trailing carriage
     return; the newline that ends the last line does not make an extra empty line.  The
     result has the shape every line parser here takes (feed, edge list, catalogue CSV).
     """
