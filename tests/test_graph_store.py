@@ -67,8 +67,12 @@ def test_unfinished_compaction_is_ignored(spark, workdir):
     store = RatingGraphStore(spark, workdir, buckets=4)
     store.merge(reviews_frame(spark, OLD), "old")
     store.merge(reviews_frame(spark, NEW), "new")
-    # a base written without its compaction note, as after a crash
-    store._ledger().write.mode("overwrite").partitionBy("bucket").parquet(
+    # a base written without its compaction note, and a batch whose merge never finished,
+    # as after a crash
+    store._ledger().drop("batch_id").write.partitionBy("bucket").parquet(
         f"{workdir}/ledger/batch_id=base-unfinished")
+    store._ledger().drop("batch_id").write.partitionBy("bucket").parquet(
+        f"{workdir}/ledger/batch_id=crashed")
     totals = store._ledger().groupBy().sum("n").first()[0]
     assert totals == len([r for r in OLD + NEW if r[2] is not None])
+    assert edges_of(store.edges()) == edges_of(graph.build_rating_graph(reviews_frame(spark, OLD + NEW)))

@@ -14,7 +14,8 @@ Layout under the store folder:
 Rows are placed in ``buckets`` hash buckets of their key, and a merge rewrites, in place,
 only the buckets the batch touches (dynamic partition overwrite).  Merging a batch writes
 its ledger folder with overwrite, so merging the same batch id again changes nothing, and a
-merge interrupted half-way is completed by simply running it again.
+merge interrupted half-way is completed by simply running it again (only then is the
+unfinished batch folder written over); a finished merge is marked under ``merged/``.
 
 :meth:`RatingGraphStore.compact` folds the visible ledger into one base batch so that
 refreshes stop scanning a growing number of small batches.  The compaction note is written
@@ -32,7 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgraph.operators.graph import pair_stats, split_reviews
-from trustgraph.operators.lineage import exists, list_names, read_note, write_note
+from trustgraph.operators.lineage import (committed, exists, list_names, mark_committed,
+                                         read_note, write_note)
 from trustgraph.operators.scoring import SEED
 from trustgraph.operators.skew import find_hot_keys, salted_join
 
@@ -72,14 +74,17 @@ class RatingGraphStore:
         done = self._compactions()
         return ({b for c in done for b in c["folded"]}, {c["base"] for c in done})
 
-    def _ledger(self) -> DataFrame:
-        """The live ledger: folded batches and unfinished bases are pruned by partition."""
+    def _finished_batches(self) -> set[str]:
+        folder = f"{self.path}/merged"
+        return {n for n in list_names(self.spark, folder) if committed(self.spark, f"{folder}/{n}")}
+
+    def _ledger(self, including: str | None = None) -> DataFrame:
+        """The live ledger: batches whose merge finished (plus ``including``, the batch being
+        merged) and finished compaction bases; everything else is pruned by partition."""
         folded, bases = self._visibility()
+        visible = (self._finished_batches() | bases | ({including} if including else set())) - folded
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.path}/ledger")
-        hidden = F.col("batch_id").isin(sorted(folded)) if folded else F.lit(False)
-        unfinished = (F.col("batch_id").startswith(BASE_PREFIX)
-                      & ~F.col("batch_id").isin(sorted(bases) or [""]))
-        return ledger.where(~hidden & ~unfinished)
+        return ledger.where(F.col("batch_id").isin(sorted(visible) or [""]))
 
     def compact(self) -> str | None:
         """Fold every live ledger batch into one new base batch; returns its id."""
@@ -122,7 +127,7 @@ class RatingGraphStore:
         ``bucket, user_id, product_id, n, score_sum``."""
         if batch_id.startswith(BASE_PREFIX):
             raise ValueError(f"batch ids starting with {BASE_PREFIX!r} are reserved")
-        if batch_id in self._visibility()[0]:
+        if batch_id in self._visibility()[0] or committed(self.spark, self._batch_marker(batch_id)):
             return self.spark.createDataFrame(
                 [], f"{BUCKET} int, user_id string, product_id string, n bigint, score_sum double")
         ratings, rejects = split_reviews(reviews)
@@ -133,16 +138,23 @@ class RatingGraphStore:
          .parquet(f"{self.path}/ledger/batch_id={batch_id}"))
         delta = self.spark.read.schema(LEDGER_SCHEMA.replace(", batch_id string", "")).parquet(
             f"{self.path}/ledger/batch_id={batch_id}")
+        self._merge_edges(delta, batch_id)
+        mark_committed(self.spark, self._batch_marker(batch_id))
+        return delta.select(BUCKET, "user_id", "product_id", "n", "score_sum")
+
+    def _batch_marker(self, batch_id: str) -> str:
+        return f"{self.path}/merged/{batch_id}"
+
+    def _merge_edges(self, delta: DataFrame, batch_id: str) -> None:
         touched = sorted(r[BUCKET] for r in delta.select(BUCKET).distinct().collect())
         if touched:
-            totals = (self._ledger().where(F.col(BUCKET).isin(touched))
+            totals = (self._ledger(including=batch_id).where(F.col(BUCKET).isin(touched))
                       .groupBy(BUCKET, "user_id", "product_id")
                       .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum")))
             self._replace_buckets("edges", totals.where(F.col("n") == 1).select(
                 "user_id", "product_id", F.col("score_sum").alias("score"), BUCKET),
                 self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int"),
                 reads_table=False)
-        return delta.select(BUCKET, "user_id", "product_id", "n", "score_sum")
 
     # -- one-cycle scores ------------------------------------------------------------------
     def _scores(self, name: str) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing a leftover from an unfinished attempt), read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to the new folder ``path`` and read it back from the files."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -234,17 +234,19 @@ def state_deltas(state: DataFrame) -> DataFrame:
 def _run_one(spark: SparkSession, state: DataFrame, cycle_dir: str,
              hot: HotKeys | None) -> tuple[DataFrame, dict]:
     """Run one cycle in one job: the new scored edges are written and, in the same pass,
-    observed metrics sum the per-edge delta shares.  The commit marker, written last and
-    holding the deltas, finishes the cycle."""
-    obs = Observation(f"rev2-deltas-{uuid.uuid4().hex[:12]}")
+    observed metrics sum the per-edge delta shares.  Each attempt writes to a folder of
+    its own; the commit marker, written last, names the finished attempt and holds the
+    deltas, so an attempt cut short is never read and never needs deleting."""
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+    obs = Observation(f"rev2-deltas-{attempt}")
     observed = next_state(state, hot).observe(
         obs, *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("_df", "_dg", "_dr", "_ds")])
-    written = materialize(observed, f"{cycle_dir}/scored")
+    written = materialize(observed, f"{cycle_dir}/{attempt}/scored")
     m = obs.get
     row = {"fairness_delta": m["_df"], "goodness_delta": m["_dg"],
            "reliability_delta": m["_dr"], "max_delta": max(m["_df"], m["_dg"], m["_dr"]),
            "reliability_delta_against_score": m["_ds"]}
-    mark_committed(spark, cycle_dir, json.dumps(row))
+    mark_committed(spark, cycle_dir, json.dumps({"attempt": attempt, "deltas": row}))
     return written.select(*SCORED_COLUMNS), row
 
 
@@ -272,8 +274,9 @@ def run_cycles(edges: DataFrame, work_dir: str, n_cycles: int, tol: float | None
     while done < n_cycles and committed(spark, f"{work_dir}/cycle={done + 1:04d}"):
         done += 1
         cdir = f"{work_dir}/cycle={done:04d}"
-        trace.append(json.loads(read_marker(spark, cdir)))
-        state = spark.read.parquet(f"{cdir}/scored").select(*SCORED_COLUMNS)
+        note = json.loads(read_marker(spark, cdir))
+        trace.append(note["deltas"])
+        state = spark.read.parquet(f"{cdir}/{note['attempt']}/scored").select(*SCORED_COLUMNS)
         if tol is not None and trace[-1]["max_delta"] < tol:
             return RunResult(state, done, trace)
     if state is None:

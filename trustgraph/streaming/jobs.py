@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,9 +48,10 @@ def _resolve(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.groupBy(*keys).agg(latest.alias("_s")).select(*keys, "_s.*")
 
 
-def _snapshot(spark: SparkSession, out: str) -> int | None:
-    """Batch id covered by the newest finished snapshot of the change log, if any."""
-    done = [int(n.split("=")[1]) for n in list_names(spark, f"{out}/snapshots")
+def _snapshot(spark: SparkSession, out: str) -> tuple[int, str] | None:
+    """(last batch folded, folder) of the newest finished change-log snapshot, if any."""
+    done = [(int(n.split("=")[1].split("-")[0]), f"{out}/snapshots/{n}")
+            for n in list_names(spark, f"{out}/snapshots")
             if n.startswith("upto=") and committed(spark, f"{out}/snapshots/{n}")]
     return max(done) if done else None
 
@@ -60,10 +63,11 @@ def latest_counts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     pruned by partition and never scanned.
     """
     log = spark.read.parquet(f"{out}/changes")
-    upto = _snapshot(spark, out)
-    if upto is None:
+    snapshot = _snapshot(spark, out)
+    if snapshot is None:
         return _resolve(log, keys)
-    snap = spark.read.parquet(f"{out}/snapshots/upto={upto}/state")
+    upto, folder = snapshot
+    snap = spark.read.parquet(f"{folder}/state")
     later = log.where(F.col("batch_id") > upto).drop("batch_id")
     return _resolve(snap.unionByName(later), keys)
 
@@ -77,17 +81,18 @@ def compact_change_log(spark: SparkSession, out: str, keys: list[str]) -> int |
     """
     log = spark.read.parquet(f"{out}/changes")
     last = log.agg(F.max("batch_id")).first()[0]
-    if last is None or last == _snapshot(spark, out):
-        return _snapshot(spark, out)
-    folder = f"{out}/snapshots/upto={last}"
-    upto = _snapshot(spark, out)
-    if upto is None:
+    snapshot = _snapshot(spark, out)
+    if last is None or (snapshot is not None and snapshot[0] == last):
+        return snapshot[0] if snapshot else None
+    folder = f"{out}/snapshots/upto={last}-{uuid.uuid4().hex[:12]}"
+    if snapshot is None:
         state = _resolve(log.where(F.col("batch_id") <= last), keys)
     else:
-        snap = spark.read.parquet(f"{out}/snapshots/upto={upto}/state")
+        upto, previous = snapshot
+        snap = spark.read.parquet(f"{previous}/state")
         newer = log.where((F.col("batch_id") > upto) & (F.col("batch_id") <= last))
         state = _resolve(snap.unionByName(newer.drop("batch_id")), keys)
-    state.write.mode("overwrite").parquet(f"{folder}/state")
+    state.write.mode("errorifexists").parquet(f"{folder}/state")
     mark_committed(spark, folder)
     return last
 
