@@ -97,7 +97,7 @@ class RatingGraphStore:
         base = f"{BASE_PREFIX}{uuid.uuid4().hex[:12]}"
         totals = (live.groupBy(BUCKET, "user_id", "product_id")
                   .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum")))
-        (totals.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+        (totals.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
          .parquet(f"{self.path}/ledger/batch_id={base}"))
         write_note(self.spark, f"{self.path}/compactions/{base}.json",
                    json.dumps({"base": base, "folded": batch_ids}))
