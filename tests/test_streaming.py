@@ -1,6 +1,5 @@
 import tempfile
 
-from pyspark.sql import functions as F
 
 from trustgraph.operators import catalog, graph
 from trustgraph.sources import feed
