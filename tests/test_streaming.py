@@ -1,6 +1,5 @@
 import tempfile
 
-
 from trustgraph.operators import catalog, graph
 from trustgraph.sources import feed
 from trustgraph.streaming import jobs
