@@ -127,3 +127,25 @@ def test_feed_verdicts_match_brute_force(spark, lines):
             assert i in valid, line
         else:
             assert bad.get(i) == want, (line, bad.get(i))
+
+
+texts = st.text(alphabet=st.sampled_from(list('ab ,"|é\t')), min_size=1, max_size=10)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(min_value=0, max_value=10**12), texts, texts),
+                     min_size=1, max_size=12))
+def test_movie_csv_round_trips_the_csv_writer(spark, rows):
+    import csv
+    import io
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\n")
+    writer.writerow(["movieId", "title", "genres"])
+    writer.writerows(rows)
+    lines = buf.getvalue().split("\n")[:-1]
+    df = spark.createDataFrame([("movies-1.csv", i + 1, v) for i, v in enumerate(lines)],
+                               "file_name string, line_no bigint, value string")
+    from trustgraph.sources.catalog_csv import catalog_csv_rejects, parse_movie_csv
+    got = sorted((r.movie_id, r.title, r.genres) for r in parse_movie_csv(df).collect())
+    assert got == sorted(rows)
+    assert catalog_csv_rejects(df).count() == 0
