@@ -2,8 +2,8 @@
 
 ``rank_rows`` numbers rows 1..N in a total order without funnelling them through one
 task: the rows are range-partitioned and sorted in parallel, each sorted partition counts
-its rows, and a running sum over those per-partition counts (one row per partition, a
-proven small table) gives every partition its offset.  The sorted rows are written once
+its rows, and a running sum over those counts -- one number per partition, summed on the
+driver and broadcast back -- gives every partition its offset.  The sorted rows are written once
 to the shared checkpoint folder, so the counts and the numbering read the very same
 partitions, even after an executor is lost.
 
@@ -33,12 +33,16 @@ def rank_rows(df: DataFrame, order: list[str], name: str = "rank") -> DataFrame:
      .withColumn("_mid", F.monotonically_increasing_id())
      .write.parquet(path))
     tagged = spark.read.parquet(path)
-    per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"),
-                                          F.min("_mid").alias("_first"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    per_part = (tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"),
+                                           F.min("_mid").alias("_first"))
+                .orderBy("_pid").collect())
+    offsets, running = [], 0
+    for row in per_part:
+        offsets.append((row["_pid"], running, row["_first"]))
+        running += row["_cnt"]
+    table = spark.createDataFrame(offsets, "_pid int, _offset long, _first long")
     pos = F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(1)
-    return (tagged.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
+    return (tagged.join(F.broadcast(table), "_pid")
             .withColumn(name, pos.cast("int"))
             .drop("_pid", "_mid", "_offset", "_first"))
 
