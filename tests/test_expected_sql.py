@@ -57,6 +57,7 @@ CASES = [
     (scoring.review_graph_scores, scoring.REVIEW_GRAPH_SCORES_SQL),
     (scoring.reviews_least_fair_users, scoring.REVIEWS_LEAST_FAIR_USERS_SQL),
     (scoring.reviews_fraud_report, scoring.REVIEWS_FRAUD_REPORT_SQL),
+    (scoring.all_sources_fraud_report, scoring.ALL_SOURCES_FRAUD_REPORT_SQL),
     (incremental.merge_reviews_into_graph, graph.RATING_GRAPH_SQL),
     (incremental.rescore_after_merge, scoring.REVIEW_GRAPH_SCORES_SQL),
     (incremental.stream_rating_graph, graph.RATING_GRAPH_SQL),

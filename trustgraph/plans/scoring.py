@@ -11,6 +11,7 @@ from trustgraph.operators import approx, graph, scoring
 from trustgraph.operators.lineage import materialize
 from trustgraph.operators.ranking import lowest_k
 from trustgraph.session import new_work_dir
+from trustgraph.plans import graph as graph_plans
 from trustgraph.plans._io import out_dir, table
 from trustgraph.sources.edges import parse_edge_lines, validate_edge_lines as _validate
 
@@ -228,6 +229,18 @@ def review_graph_scores(spark: SparkSession, base: str, out: str | None = None)
     return run.scored
 
 
+def _fraud_report_from_edges(spark: SparkSession, edges: DataFrame, folder: str,
+                             k: int) -> DataFrame:
+    """One cycle over written edges, the score tables and the three lists, all written."""
+    run = scoring.run_cycles(edges, f"{folder}/cycles", 1,
+                             hot=scoring.find_graph_hot_keys(edges))
+    log.info("cycle deltas %s", run.trace[0])
+    goodness, fairness = _write_vertex_tables(spark, run.scored, f"{folder}/tables")
+    fraud_lists(fairness, goodness, run.scored, k).write.mode("errorifexists").parquet(
+        f"{folder}/lists")
+    return spark.read.parquet(f"{folder}/lists")
+
+
 def reviews_fraud_report(spark: SparkSession, base: str, out: str | None = None,
                          k: int = TOP_K) -> DataFrame:
     """The fraud report end to end from typed reviews: quarantine invalid reviews, write the
@@ -236,14 +249,16 @@ def reviews_fraud_report(spark: SparkSession, base: str, out: str | None = None,
     ratings, rejects = graph.split_reviews(table(spark, base, "reviews"))
     rejects.write.mode("errorifexists").parquet(f"{folder}/rejects")
     graph.edges_from_ratings(ratings).write.mode("errorifexists").parquet(f"{folder}/edges")
-    edges = spark.read.parquet(f"{folder}/edges")
-    run = scoring.run_cycles(edges, f"{folder}/cycles", 1,
-                             hot=scoring.find_graph_hot_keys(edges))
-    log.info("cycle deltas %s", run.trace[0])
-    goodness, fairness = _write_vertex_tables(spark, run.scored, f"{folder}/tables")
-    fraud_lists(fairness, goodness, run.scored, k).write.mode("errorifexists").parquet(
-        f"{folder}/lists")
-    return spark.read.parquet(f"{folder}/lists")
+    return _fraud_report_from_edges(spark, spark.read.parquet(f"{folder}/edges"), folder, k)
+
+
+def all_sources_fraud_report(spark: SparkSession, base: str, out: str | None = None,
+                             k: int = TOP_K) -> DataFrame:
+    """The fraud report over one graph built from typed reviews and the raw feed together
+    (a pair rated in both sources has no edge), with both quarantines written."""
+    folder = out_dir(spark, out, "all-sources-fraud-report")
+    edges = graph_plans.build_rating_graph_all_sources(spark, base, f"{folder}/graph")
+    return _fraud_report_from_edges(spark, edges, folder, k)
 
 
 def reviews_least_fair_users(spark: SparkSession, base: str, out: str | None = None,
@@ -373,6 +388,9 @@ REVIEW_GRAPH_SCORES_SQL = _cycles_sql(_REVIEW_EDGES_SQL, 1) + "SELECT * FROM s1"
 
 REVIEWS_FRAUD_REPORT_SQL = _cycles_sql(_REVIEW_EDGES_SQL, 1) + _FRAUD_LISTS
 
+ALL_SOURCES_FRAUD_REPORT_SQL = (
+    _cycles_sql(graph_plans.ALL_SOURCES_RATING_GRAPH_SQL, 1) + _FRAUD_LISTS)
+
 REVIEWS_LEAST_FAIR_USERS_SQL = _cycles_sql(_REVIEW_EDGES_SQL, 1) + """
 SELECT CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS rank, user_id, fairness
 FROM f1 ORDER BY fairness, user_id LIMIT 10
