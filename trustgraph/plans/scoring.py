@@ -278,6 +278,8 @@ def reviews_least_fair_users(spark: SparkSession, base: str, out: str | None = N
 
 # --- expected-result SQL (DuckDB dialect) ---------------------------------------------------------
 
+# Lowest-k lists treat scores within 1e-12 as ties; ordering by the score rounded to
+# 12 decimals, then by id, states that rule in SQL.
 EDGE_FILE_SQL = """
 SELECT regexp_replace(trim(p[1], ' \t'), '^"(.*)"$', '\\1') AS user_id,
        regexp_replace(trim(p[2], ' \t'), '^"(.*)"$', '\\1') AS product_id,
@@ -328,37 +330,37 @@ SELECT fairness_delta, goodness_delta, reliability_delta,
 """
 
 LEAST_FAIR_USERS_SQL = _ONE + """
-SELECT CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS rank, user_id, fairness
-FROM f1 ORDER BY fairness, user_id LIMIT 10
+SELECT CAST(row_number() OVER (ORDER BY round(fairness, 12), user_id) AS INTEGER) AS rank, user_id, fairness
+FROM f1 ORDER BY round(fairness, 12), user_id LIMIT 10
 """
 
 WORST_PRODUCTS_SQL = _ONE + """
-SELECT CAST(row_number() OVER (ORDER BY goodness, product_id) AS INTEGER) AS rank, product_id,
+SELECT CAST(row_number() OVER (ORDER BY round(goodness, 12), product_id) AS INTEGER) AS rank, product_id,
        goodness
-FROM g1 ORDER BY goodness, product_id LIMIT 10
+FROM g1 ORDER BY round(goodness, 12), product_id LIMIT 10
 """
 
 LEAST_RELIABLE_REVIEWS_SQL = _ONE + """
-SELECT CAST(row_number() OVER (ORDER BY reliability, user_id, product_id) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY round(reliability, 12), user_id, product_id) AS INTEGER) AS rank,
        user_id, product_id, reliability
-FROM r1 ORDER BY reliability, user_id, product_id LIMIT 10
+FROM r1 ORDER BY round(reliability, 12), user_id, product_id LIMIT 10
 """
 
 _FRAUD_LISTS = """
 SELECT * FROM (
-  SELECT 'users' AS list, CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS rank,
+  SELECT 'users' AS list, CAST(row_number() OVER (ORDER BY round(fairness, 12), user_id) AS INTEGER) AS rank,
          user_id, NULL::VARCHAR AS product_id, fairness AS value FROM f1)
 WHERE rank <= 10
 UNION ALL
 SELECT * FROM (
   SELECT 'products' AS list,
-         CAST(row_number() OVER (ORDER BY goodness, product_id) AS INTEGER) AS rank,
+         CAST(row_number() OVER (ORDER BY round(goodness, 12), product_id) AS INTEGER) AS rank,
          NULL::VARCHAR AS user_id, product_id, goodness AS value FROM g1)
 WHERE rank <= 10
 UNION ALL
 SELECT * FROM (
   SELECT 'reviews' AS list,
-         CAST(row_number() OVER (ORDER BY reliability, user_id, product_id) AS INTEGER) AS rank,
+         CAST(row_number() OVER (ORDER BY round(reliability, 12), user_id, product_id) AS INTEGER) AS rank,
          user_id, product_id, reliability AS value FROM r1)
 WHERE rank <= 10
 """
@@ -366,8 +368,8 @@ WHERE rank <= 10
 FRAUD_REPORT_SQL = _ONE + _FRAUD_LISTS
 
 LEAST_FAIR_USER_REVIEWS_SQL = _ONE + """
-, top AS (SELECT user_id, CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS r
-          FROM f1 ORDER BY fairness, user_id LIMIT 10)
+, top AS (SELECT user_id, CAST(row_number() OVER (ORDER BY round(fairness, 12), user_id) AS INTEGER) AS r
+          FROM f1 ORDER BY round(fairness, 12), user_id LIMIT 10)
 SELECT top.r AS user_rank, s1.user_id, product_id, score, fairness, goodness, reliability
 FROM s1 JOIN top USING (user_id)
 """
@@ -392,6 +394,6 @@ ALL_SOURCES_FRAUD_REPORT_SQL = (
     _cycles_sql(graph_plans.ALL_SOURCES_RATING_GRAPH_SQL, 1) + _FRAUD_LISTS)
 
 REVIEWS_LEAST_FAIR_USERS_SQL = _cycles_sql(_REVIEW_EDGES_SQL, 1) + """
-SELECT CAST(row_number() OVER (ORDER BY fairness, user_id) AS INTEGER) AS rank, user_id, fairness
-FROM f1 ORDER BY fairness, user_id LIMIT 10
+SELECT CAST(row_number() OVER (ORDER BY round(fairness, 12), user_id) AS INTEGER) AS rank, user_id, fairness
+FROM f1 ORDER BY round(fairness, 12), user_id LIMIT 10
 """
