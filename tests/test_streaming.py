@@ -66,3 +66,22 @@ def test_change_log_compaction_keeps_the_counts(spark):
     assert sorted(tuple(r) for r in jobs.streamed_counts(spark, out, "tag").collect()) == want
     assert jobs.compact_change_log(spark, out, ["tag"]) > upto
     assert sorted(tuple(r) for r in jobs.streamed_counts(spark, out, "tag").collect()) == want
+
+
+def test_stream_scores_equal_scoring_from_scratch(spark):
+    from trustgraph.operators import scoring
+    from tests.helpers import approx_equal
+    landing, ckpt, out = folders()
+    rows = SMALL + [("u9", "p9", None), ("u3", "p1", 1.0), ("u5", "p2", 2.0)]
+    arrival = [5, 1, 9, 2, 8, 3, 7, 4, 6, 10, 0, 11, 12, 13]
+    df = reviews_frame(spark, rows, arrival)
+    jobs.stage_files(df.where("unix_review_time < 6"), landing, ["loaded_at"], 2)
+    jobs.run_scored_graph_stream(spark, landing, ckpt, out, buckets=4)
+    jobs.stage_files(df.where("unix_review_time >= 6"), landing, ["loaded_at"], 2)
+    jobs.run_scored_graph_stream(spark, landing, ckpt, out, buckets=4)
+    got = {(r.user_id, r.product_id): r for r in jobs.streamed_scores(spark, out).collect()}
+    want = {(r.user_id, r.product_id): r
+            for r in scoring.first_cycle(graph.build_rating_graph(df)).scored_edges().collect()}
+    assert got.keys() == want.keys()
+    for k, r in want.items():
+        assert all(approx_equal(got[k][c], r[c]) for c in ("fairness", "goodness", "reliability"))

@@ -60,6 +60,17 @@ def stream_rating_graph(spark: SparkSession, base: str, out: str | None = None,
     return stream.streamed_edges(spark, result)
 
 
+def stream_fraud_scores(spark: SparkSession, base: str, out: str | None = None,
+                        batches: int = 4) -> DataFrame:
+    """Replay reviews in ``loaded_at`` order into a stored graph whose one-cycle scores are
+    refreshed after every micro-batch; returns the scores once the stream has caught up."""
+    landing, checkpoint, result = _folders(spark, out, "stream-scores")
+    stream.stage_files(table(spark, base, "reviews"), landing,
+                       ["loaded_at", "reviewer_id", "asin"], batches)
+    stream.run_scored_graph_stream(spark, landing, checkpoint, f"{result}/store")
+    return stream.streamed_scores(spark, f"{result}/store")
+
+
 def stream_review_feed_parse(spark: SparkSession, base: str, out: str | None = None,
                              batches: int = 4) -> DataFrame:
     """Replay the feed in file and line order through the streaming parser."""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trustgraph.functions.ratings import rating_is_valid, signed_score
-from trustgraph.operators.lineage import committed, list_names, mark_committed
+from trustgraph.operators.graph_store import RatingGraphStore
+from trustgraph.operators.lineage import committed, exists, list_names, mark_committed
 from trustgraph.functions.tokens import split_tokens
 from trustgraph.schemas import LINE_SCHEMA, MOVIE_SCHEMA, REVIEW_SCHEMA, TAG_SCHEMA
 from trustgraph.sources.feed import classify_feed_lines
@@ -136,6 +137,33 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+def run_scored_graph_stream(spark: SparkSession, landing: str, checkpoint: str, store_path: str,
+                            files_per_batch: int = 1, available_now: bool = True,
+                            buckets: int = 32) -> None:
+    """Keep a stored rating graph and its one-cycle scores current as reviews arrive.
+
+    Each micro-batch is merged into a :class:`RatingGraphStore` under its batch id and the
+    scores it can move are refreshed.  A replayed batch finds its merge marker and changes
+    nothing, so the sink is exactly-once although ``foreachBatch`` itself is not.
+    """
+    store = RatingGraphStore(spark, store_path, buckets)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        first = not exists(spark, f"{store_path}/scores/fairness")
+        changed = store.merge(batch, f"stream-{batch_id:09d}")
+        store.refresh_scores(None if first else changed)
+
+    reviews = read_landing(spark, landing, REVIEW_SCHEMA, files_per_batch)
+    q = _trigger(reviews.writeStream.foreachBatch(merge_batch)
+                 .option("checkpointLocation", f"{checkpoint}/scores"), available_now).start()
+    _run(q)
+
+
+def streamed_scores(spark: SparkSession, store_path: str) -> DataFrame:
+    """``user_id, product_id, score, fairness, goodness, reliability`` per current edge."""
+    return RatingGraphStore(spark, store_path).scored_edges()
+
+
 # --- the review feed ----------------------------------------------------------------------
 
 def run_feed_parse_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
