@@ -17,8 +17,9 @@ alongside the new one.
 
 Why aggregate-and-join and not ``avg().over(Window.partitionBy(...))``: a window would put
 all edges of the hottest product (a tenth of all reviews) in one task.  An aggregate
-combines map-side first, and the join back is an equi-join on which adaptive execution
-splits skewed partitions, or broadcasts the vertex side when it turns out small.
+combines map-side first; the join back is an equi-join that adaptive execution turns into
+a broadcast when the vertex side is small, and whose hot keys (very popular products, very
+active users) are split over many tasks by :func:`trustgraph.operators.skew.salted_join`.
 """
 
 from __future__ import annotations
