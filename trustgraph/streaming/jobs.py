@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,21 @@ def _change_log_writer(out: str):
     return write
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start stateful queries with ``n`` state partitions (default: twice the cluster's
+    parallelism).  A stream snapshots the session settings when it starts and keeps the
+    partition count in its checkpoint, so the setting is changed only around ``start()``."""
+    n = n or 2 * spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -101,7 +117,8 @@ def compact_change_log(spark: SparkSession, out: str, keys: list[str]) -> int |
 # --- the rating graph ---------------------------------------------------------------------
 
 def run_rating_graph_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
-                            files_per_batch: int = 1, available_now: bool = True) -> None:
+                            files_per_batch: int = 1, available_now: bool = True,
+                            partitions: int | None = None) -> None:
     """Maintain per-pair rating counts from arriving reviews; quarantine invalid reviews.
 
     Two queries share the source: invalid reviews go to ``<out>/rejects`` through the
@@ -120,8 +137,10 @@ def run_rating_graph_stream(spark: SparkSession, landing: str, checkpoint: str,
     q1 = _trigger(rejects.writeStream.format("parquet")
                   .option("checkpointLocation", f"{checkpoint}/rejects"), available_now) \
         .start(f"{out}/rejects")
-    q2 = _trigger(pairs.writeStream.outputMode("update").foreachBatch(_change_log_writer(out))
-                  .option("checkpointLocation", f"{checkpoint}/pairs"), available_now).start()
+    with state_partitions(spark, partitions):
+        q2 = _trigger(pairs.writeStream.outputMode("update")
+                      .foreachBatch(_change_log_writer(out))
+                      .option("checkpointLocation", f"{checkpoint}/pairs"), available_now).start()
     for q in (q1, q2):
         _run(q)
 
@@ -192,13 +211,16 @@ def run_feed_parse_stream(spark: SparkSession, landing: str, checkpoint: str, ou
 
 def run_token_count_stream(spark: SparkSession, landing: str, checkpoint: str, out: str,
                            schema: StructType, col: str, alias: str,
-                           files_per_batch: int = 1, available_now: bool = True) -> None:
+                           files_per_batch: int = 1, available_now: bool = True,
+                           partitions: int | None = None) -> None:
     """Running counts of the pipe-separated tokens of ``col``; every row counts, late or not."""
     rows = read_landing(spark, landing, schema, files_per_batch)
     counts = (rows.select(F.explode(split_tokens(col)).alias(alias))
               .groupBy(alias).agg(F.count(F.lit(1)).alias("n")))
-    q = _trigger(counts.writeStream.outputMode("update").foreachBatch(_change_log_writer(out))
-                 .option("checkpointLocation", f"{checkpoint}/counts"), available_now).start()
+    with state_partitions(spark, partitions):
+        q = _trigger(counts.writeStream.outputMode("update")
+                     .foreachBatch(_change_log_writer(out))
+                     .option("checkpointLocation", f"{checkpoint}/counts"), available_now).start()
     _run(q)
 
 
