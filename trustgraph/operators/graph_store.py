@@ -177,9 +177,11 @@ class RatingGraphStore:
         edges, and of users or products left without edges, leave the score tables.
         Without ``changed_pairs`` everything is computed afresh.
         """
+        full = changed_pairs is None or not exists(self.spark, f"{self.path}/scores/fairness")
+        if not full and changed_pairs.isEmpty():
+            return
         edges = self.edges()
         b = self.buckets
-        full = changed_pairs is None or not exists(self.spark, f"{self.path}/scores/fairness")
         if full:
             products = edges.select("product_id").distinct()
             users = edges.select("user_id").distinct()
