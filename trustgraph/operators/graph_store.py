@@ -49,7 +49,11 @@ def bucket_of(buckets: int, *cols: str) -> Column:
 
 
 class RatingGraphStore:
-    """Per-pair state and the edge table of a rating graph, updated batch by batch."""
+    """Per-pair state and the edge table of a rating graph, updated batch by batch.
+
+    One writer at a time (a scheduled job or one stream); any number of readers.  Readers
+    of the edge and score tables see each bucket either before or after a rewrite.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
         self.spark = spark
