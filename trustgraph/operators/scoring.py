@@ -251,9 +251,21 @@ def _run_one(spark: SparkSession, state: DataFrame, cycle_dir: str,
     return written.select(*SCORED_COLUMNS), row
 
 
+def _saved_edges(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
+    """The run's edges, written once under ``work_dir/edges`` (or read back on resume)."""
+    folder = f"{work_dir}/edges"
+    if not committed(spark, folder):
+        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+        edges.select("user_id", "product_id", F.col("score").cast("double").alias("score")) \
+            .write.mode("errorifexists").parquet(f"{folder}/{attempt}")
+        mark_committed(spark, folder, json.dumps({"attempt": attempt}))
+    attempt = json.loads(read_marker(spark, folder))["attempt"]
+    return spark.read.parquet(f"{folder}/{attempt}")
+
+
 def run_cycles(edges: DataFrame, work_dir: str, n_cycles: int, tol: float | None = None,
                max_new_cycles: int | None = None, init: float = SEED,
-               hot: HotKeys | None = None) -> RunResult:
+               hot: HotKeys | str | None = None) -> RunResult:
     """Run up to ``n_cycles`` cycles, saving each finished cycle under ``work_dir``.
 
     * The lineage is cut after every cycle (each cycle reads the previous cycle's files),
@@ -264,11 +276,17 @@ def run_cycles(edges: DataFrame, work_dir: str, n_cycles: int, tol: float | None
     * ``tol`` stops after the first cycle whose ``max_delta`` is below it.
     * ``max_new_cycles`` bounds the cycles run by this call (a time-boxed batch window);
       calling again continues where it stopped.
-    * ``hot`` (from :func:`find_graph_hot_keys`) splits the joins of very popular products
-      and very active users over many tasks; degrees never change between cycles, so it
-      is measured once per edge set.
+    * ``hot`` (from :func:`find_graph_hot_keys`, or ``"auto"`` to measure it here) splits
+      the joins of very popular products and very active users over many tasks; degrees
+      never change between cycles, so it is measured once per edge set.
+    * The edges are written once first, so every cycle reads compact columnar files
+      instead of re-deriving the edges from their source, and a resumed run continues on
+      exactly the edges it started with.
     """
     spark = edges.sparkSession
+    edges = _saved_edges(spark, edges, work_dir)
+    if hot == "auto":
+        hot = find_graph_hot_keys(edges)
     trace: list[dict] = []
     done = 0
     state: DataFrame | None = None

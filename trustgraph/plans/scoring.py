@@ -64,7 +64,7 @@ def rev2_cycle(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     edges = edges_from_file(spark, base)
     scoring.assert_unique_pairs(edges)
     run = scoring.run_cycles(edges, f"{folder}/cycles", 1,
-                             hot=scoring.find_graph_hot_keys(edges))
+                             hot="auto")
     _write_vertex_tables(spark, run.scored, f"{folder}/tables")
     return run.scored
 
@@ -142,7 +142,7 @@ def rev2_fraud_report(spark: SparkSession, base: str, out: str | None = None,
     edges = edges_from_file(spark, base)
     scoring.assert_unique_pairs(edges)
     run = scoring.run_cycles(edges, f"{folder}/cycles", 1,
-                             hot=scoring.find_graph_hot_keys(edges))
+                             hot="auto")
     log.info("cycle deltas %s", run.trace[0])
     goodness, fairness = _write_vertex_tables(spark, run.scored, f"{folder}/tables")
     lists = fraud_lists(fairness, goodness, run.scored, k)
@@ -155,7 +155,7 @@ def rev2_fixed_cycles(spark: SparkSession, base: str, n: int = 5,
     """Every edge's scores after a fixed number of cycles, lineage cut after each."""
     edges = edges_from_file(spark, base)
     return scoring.run_cycles(edges, out_dir(spark, out, "rev2-fixed"), n,
-                              hot=scoring.find_graph_hot_keys(edges)).scored
+                              hot="auto").scored
 
 
 def rev2_until_converged(spark: SparkSession, base: str, tol_per_edge: float = 0.001,
@@ -164,7 +164,7 @@ def rev2_until_converged(spark: SparkSession, base: str, tol_per_edge: float = 0
     edges = edges_from_file(spark, base)
     n_edges = edges.count()
     run = scoring.run_cycles(edges, out_dir(spark, out, "rev2-converge"), max_iter,
-                             tol=tol_per_edge * n_edges, hot=scoring.find_graph_hot_keys(edges))
+                             tol=tol_per_edge * n_edges, hot="auto")
     for i, row in enumerate(run.trace, 1):
         log.info("cycle %d: %s", i, row)
     return run.scored.withColumn("cycles", F.lit(run.cycles).cast("int"))
@@ -176,7 +176,7 @@ def rev2_resume(spark: SparkSession, base: str, work_dir: str, n: int = 5,
     with the same ``work_dir`` resumes after the last finished cycle."""
     edges = edges_from_file(spark, base)
     return scoring.run_cycles(edges, work_dir, n, max_new_cycles=max_new_cycles,
-                              hot=scoring.find_graph_hot_keys(edges)).scored
+                              hot="auto").scored
 
 
 def rev2_resume_after_stop(spark: SparkSession, base: str, n: int = 5,
@@ -192,7 +192,7 @@ def convergence_trace(spark: SparkSession, base: str, n: int = 10,
     """Score movements of each of ``n`` cycles, to choose a stopping tolerance."""
     edges = edges_from_file(spark, base)
     run = scoring.run_cycles(edges, out_dir(spark, out, "rev2-trace"), n,
-                             hot=scoring.find_graph_hot_keys(edges))
+                             hot="auto")
     return scoring.trace_frame(spark, run.trace)
 
 
@@ -224,7 +224,7 @@ def review_graph_scores(spark: SparkSession, base: str, out: str | None = None)
     edges.write.mode("errorifexists").parquet(f"{folder}/edges")
     written = spark.read.parquet(f"{folder}/edges")
     run = scoring.run_cycles(written, f"{folder}/cycles", 1,
-                             hot=scoring.find_graph_hot_keys(written))
+                             hot="auto")
     _write_vertex_tables(spark, run.scored, f"{folder}/tables")
     return run.scored
 
@@ -233,7 +233,7 @@ def _fraud_report_from_edges(spark: SparkSession, edges: DataFrame, folder: str,
                              k: int) -> DataFrame:
     """One cycle over written edges, the score tables and the three lists, all written."""
     run = scoring.run_cycles(edges, f"{folder}/cycles", 1,
-                             hot=scoring.find_graph_hot_keys(edges))
+                             hot="auto")
     log.info("cycle deltas %s", run.trace[0])
     goodness, fairness = _write_vertex_tables(spark, run.scored, f"{folder}/tables")
     fraud_lists(fairness, goodness, run.scored, k).write.mode("errorifexists").parquet(
