@@ -35,7 +35,9 @@ def validate_edge_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _cycle(spark: SparkSession, base: str) -> scoring.Cycle:
-    edges = edges_from_file(spark, base)
+    """One lazy cycle over the edge file, parsed once into the shared work folder: the
+    cycle's plan reads its edges in several branches, and raw text should be split once."""
+    edges = _written(spark, edges_from_file(spark, base), "edges")
     return scoring.first_cycle(edges, hot=scoring.find_graph_hot_keys(edges))
 
 
