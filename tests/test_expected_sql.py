@@ -42,6 +42,7 @@ CASES = [
     (graph.build_rating_graph_from_feed, graph.FEED_RATING_GRAPH_SQL),
     (graph.build_rating_graph_all_sources, graph.ALL_SOURCES_RATING_GRAPH_SQL),
     (scoring.parse_edge_lines_job, scoring.EDGE_FILE_SQL),
+    (scoring.validate_edge_lines, scoring.EDGE_FILE_HEALTH_SQL),
     (scoring.rev2_cycle, scoring.REV2_CYCLE_SQL),
     (scoring.product_goodness, scoring.PRODUCT_GOODNESS_SQL),
     (scoring.user_fairness, scoring.USER_FAIRNESS_SQL),

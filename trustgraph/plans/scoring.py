@@ -289,6 +289,24 @@ SELECT regexp_replace(trim(p[1], ' \t'), '^"(.*)"$', '\\1') AS user_id,
 FROM (SELECT string_split(value, ',') AS p FROM edge_lines)
 """
 
+EDGE_FILE_HEALTH_SQL = """
+WITH l AS (SELECT string_split(value, ',') AS p FROM edge_lines),
+f AS (SELECT len(p) = 3 AND TRY_CAST(trim(p[3], ' \t') AS DOUBLE) IS NOT NULL AS good,
+             regexp_replace(trim(p[1], ' \t'), '^"(.*)"$', '\\1') AS u,
+             regexp_replace(trim(p[2], ' \t'), '^"(.*)"$', '\\1') AS pr,
+             TRY_CAST(trim(p[3], ' \t') AS DOUBLE) AS s
+      FROM l),
+g AS (SELECT u, pr, count(*) AS c, count(*) FILTER (WHERE s < -1 OR s > 1) AS oor
+      FROM f WHERE good GROUP BY u, pr)
+SELECT (SELECT count(*) FROM edge_lines) AS lines,
+       (SELECT count(*) FROM f WHERE NOT good) AS bad_lines,
+       (SELECT count(*) FROM g) AS edges,
+       (SELECT count(*) FROM g WHERE c > 1) AS repeated_pairs,
+       (SELECT CAST(coalesce(sum(oor), 0) AS BIGINT) FROM g) AS out_of_range,
+       (SELECT count(DISTINCT u) FROM g) AS users,
+       (SELECT count(DISTINCT pr) FROM g) AS products
+"""
+
 
 def _cycles_sql(edges_sql: str, n: int) -> str:
     """REV2 unrolled into ``n`` rounds of CTEs: s<t> holds the scored edges after cycle t."""
