@@ -149,9 +149,12 @@ def hash_windows(hashes: np.ndarray, k: int) -> np.ndarray:
 
 def window_starts(words: Words, k: int) -> np.ndarray:
     """Indexes of the words at which a run of ``k`` words of one text begins."""
-    room = np.maximum(words.counts - k + 1, 0)
-    first = np.repeat(words.offsets[:-1] - (np.cumsum(room) - room), room)
-    return first + np.arange(len(first))
+    return ranges(words.offsets[:-1], np.maximum(words.counts - k + 1, 0))
+
+
+def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``sizes`` of them, in one row."""
+    return np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 def cover(n: int, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:

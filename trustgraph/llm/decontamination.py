@@ -80,11 +80,11 @@ def search(words: arrays.Words, tests: list[TestWindows]) -> tuple[np.ndarray, .
         first = np.searchsorted(order, test.hashes & ~low)
         sizes = np.searchsorted(order, test.hashes | low, "right") - first
         which = np.repeat(np.arange(len(sizes)), sizes)
-        hits = (order[_ranges(first, sizes)] & low).astype(np.int64)
+        hits = (order[arrays.ranges(first, sizes)] & low).astype(np.int64)
         same = suffixes[hits] == test.hashes[which]  # the sorted keys hold the upper bits only
         hits, which = at[hits[same]], which[same]
         copies = np.diff(test.begins)[which]
-        where = _ranges(test.begins[which], copies)
+        where = arrays.ranges(test.begins[which], copies)
         hits = np.repeat(hits, copies)
         found.append(_join_neighbours(hits, test.items[where], test.places[where], test.length))
     hits, items, lengths = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
@@ -92,11 +92,6 @@ def search(words: arrays.Words, tests: list[TestWindows]) -> tuple[np.ndarray, .
     return docs, items, hits - words.offsets[docs], lengths
 
 
-def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers from each ``first`` on, ``sizes`` of them, in a row."""
-    return np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-
 def _join_neighbours(hits: np.ndarray, items: np.ndarray, places: np.ndarray,
                      length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows that follow each other in both texts are one longer match.
