@@ -149,7 +149,7 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, rounds: int = R
             between[own] -= after
             between[:, own] -= before
             between[own, own] -= self_pair
-            rows, columns = between.sum(1), between.sum(0)
+            rows, columns = between.sum(1) + before, between.sum(0) + after  # sizes of the classes without the unit
             # Gain of adding the unit to each class: its row and column change, and where they cross.
             gain = (weigh(between + after) - weigh(between)).sum(1) + (weigh(between.T + before) - weigh(between.T)).sum(1)
             cross = np.diag(between)
@@ -185,7 +185,7 @@ def train(docs: DataFrame, counts: DataFrame) -> ClassModel:
     top = counts.where(F.col("word") != int(_END)).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
     keys, n = top["word"].to_numpy(np.int64).astype(np.uint64), top["n"].to_numpy(np.int64)
     ends = docs.count()
-    common = Lookup(np.append(keys, _END), np.append(n, ends))
+    common = Lookup(np.append(keys, _END), np.append(n, ends)) if ends else Lookup(keys, n)
     chosen = min(FREQUENT_WORDS, len(keys))
     frequent = Lookup(keys[:chosen], ENDINGS + 1 + np.arange(chosen))
     units = ENDINGS + 1 + chosen

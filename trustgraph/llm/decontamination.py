@@ -136,13 +136,13 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str], matches
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
+    found = docs.select(*dict.fromkeys([*keep, text]))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         last = block == blocks - 1
         kept = keep if last else list(dict.fromkeys([*keep, text]))
         fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-        source = docs if block == 0 else found
-        found = source.mapInArrow(
+        found = found.mapInArrow(
             _searcher([r[0] for r in rows], test_windows([r[1] for r in rows], window),
                       text, matches, n_words, kept),
             f"{fields}, `{n_words}` bigint, `{matches}` {MATCHES}")

@@ -71,7 +71,7 @@ class ChunkTokenizer:
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Tokenize new chunks: those between two words as one text, those at an end alone."""
-        inner = arrays.WHITE_SPACE[data[starts]] & ~arrays.WHITE_SPACE[data[ends - 1]]
+        inner = arrays.WHITE_SPACE[data[starts]] & _CUT_AFTER[data[ends - 1]]
         joined = data[arrays.ranges(starts[inner], (ends - starts)[inner])].tobytes().decode()
         ids = np.array(self.encoding.encode_ordinary(joined), np.int64)
         until = np.cumsum((ends - starts)[inner])
