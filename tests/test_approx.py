@@ -43,3 +43,8 @@ def test_quantiles_rank_error(spark):
         rank = sum(1 for v in values if v <= r.reliability)
         assert abs(rank / len(values) - r.q) <= 0.01
     assert approx.approx_quantiles(df.limit(0), "reliability").count() == 0
+
+
+def test_heavy_hitters_return_k_tokens_when_all_are_equally_rare(spark):
+    df = spark.range(5000).selectExpr("concat('t', id) AS token").coalesce(1)
+    assert approx.heavy_hitters(df, k=10, capacity=1000).count() == 10

@@ -47,3 +47,11 @@ def test_quote_blind_split(spark):
     assert got[3] == ('"Long Alley', "Crime|Film-Noir")
     assert got[4] == ('"Say ""When""', "")
     assert got[7] == (None, "")
+
+
+def test_quoted_ids_and_a_second_carriage_return(spark):
+    rows = [("movies-1.csv", 2, '"7",Title,Drama'), ("tags-1.csv", 2, '"1","2","dark","3"'), ("tags-1.csv", 3, "1,2,dark,3\r\r")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    assert [r.movie_id for r in parse_movie_csv(lines).collect()] == [7]
+    assert [(r.line_no, r.user_id, r.timestamp) for r in parse_tag_csv(lines).collect()] == [(2, 1, 3)]
+    assert [r.line_no for r in catalog_csv_rejects(lines).collect()] == [3]

@@ -24,3 +24,15 @@ def test_validation_counts(spark):
     (r,) = validate_edge_lines(lines_frame(spark, lines)).collect()
     assert r.asDict() == {"lines": 7, "bad_lines": 2, "edges": 3, "repeated_pairs": 1,
                           "out_of_range": 1, "users": 3, "products": 2}
+
+
+def test_only_decimal_numbers_are_scores(spark):
+    lines = [f"u{i},p,{s}" for i, s in enumerate(["NaN", "Infinity", "1.0d", "-inf", "0x1", "1e-1", ".5", "-1."])]
+    assert validate_edge_lines(lines_frame(spark, lines)).first().bad_lines == 5
+
+
+def test_malformed_line_fails_whatever_is_read(spark):
+    edges = parse_edge_lines(lines_frame(spark, ["u1,p1,1.0", "u2,p2"]))
+    for action in (edges.count, edges.select("user_id").collect):
+        with pytest.raises(Exception, match="malformed edge line"):
+            action()

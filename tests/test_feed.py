@@ -59,3 +59,12 @@ def test_feed_graph_equals_graph_of_valid_lines(spark):
     edges = {(r.user_id, r.product_id): r.score for r in graph.edges_from_ratings(ratings).collect()}
     assert edges == {("u5", "p1"): 0.5, ("u:6", "p1"): -0.5, ("u7", "p1"): 0.0,
                      ("u16", "0000013714"): -1.0, ("u5", "p2"): 0.75}
+
+
+def test_text_after_the_object_and_repeated_keys(spark):
+    # made-up lines: the end of a dumped array, and an object with a key twice
+    rating = '{"reviewerID": "u", "asin": "p", "overall": 4}'
+    lines = [rating + "]", rating + "] garbage", rating + ', {"a": 1}', rating + ', "b": 2',
+             rating[:-1] + ', "style": {"size": 1, "size": 2}}']
+    found = feed.classify_feed_lines(lines_frame(spark, lines)).collect()
+    assert [r.reason for r in sorted(found, key=lambda r: r.line_no)] == ["malformed"] * 4 + [None]

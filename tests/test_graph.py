@@ -76,7 +76,8 @@ def test_repeated_pairs_with_a_huge_group_of_copies(spark):
     rows = [("h", "p", 4.0)] * 400 + [("h", "q", 2.0), ("h", "q", 2.0), ("a", "b", 1.0)]
     df = reviews_frame(spark, rows).repartition(6)
     got = {(r.user_id, r.product_id): (r.n, r.identical)
-           for r in graph.repeated_pairs(df, split_rows=10).collect()}
+           for r in graph.repeated_pairs(df).collect()}
     assert got == {("h", "p"): (400, True), ("h", "q"): (2, True)}
-    plan = graph.repeated_pairs(df, split_rows=10)._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan
+    plan = graph.repeated_pairs(df)._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in plan.split("\n") if "partial_count" in line]
+    assert plan.count("Exchange hashpartitioning") == 1 and "review_text" not in exchanged[0].split("Project")[0]

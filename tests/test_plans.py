@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from trustgraph.operators import catalog, graph, scoring
 from trustgraph.plans._io import table
 
@@ -50,3 +52,14 @@ def test_plan_stays_flat_across_cycles(spark, data_dir, tmp_path):
         return len(df._jdf.queryExecution().optimizedPlan().toString())
     assert size(four) <= size(one) + 40
     assert "Join" not in four._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from trustgraph import session
+    spark = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: default),
+                            sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    for use in (session.checkpoint_root, lambda s: session.ensure_checkpoint_dir(s, "/somewhere")):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            use(spark)

@@ -163,3 +163,22 @@ def test_hot_key_split_gives_the_same_scores(spark, data_dir, workdir):
     assert ra.keys() == rb.keys()
     assert all(approx_equal(ra[k].fairness, rb[k].fairness) for k in ra)
     assert approx_equal(a.trace[1]["max_delta"], b.trace[1]["max_delta"], 1e-9)
+
+
+def test_goodness_is_joined_once_in_a_cycle(spark, workdir, monkeypatch):
+    from trustgraph.operators import scoring
+    plans = []
+    write = scoring.materialize
+
+    def record(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, path)
+
+    monkeypatch.setattr(scoring, "materialize", record)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        edges = spark.createDataFrame([("u", "p", 1.0), ("v", "p", 0.5)], "user_id string, product_id string, score double")
+        scoring.run_cycles(edges, f"{workdir}/run", 1)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(p.count("SortMergeJoin") for p in plans) == 2

@@ -1,5 +1,9 @@
+import glob
+import os
 import tempfile
 
+import pytest
+
 from trustgraph.operators import catalog, graph
 from trustgraph.sources import feed
 from trustgraph.streaming import jobs
@@ -85,3 +89,40 @@ def test_stream_scores_equal_scoring_from_scratch(spark):
     assert got.keys() == want.keys()
     for k, r in want.items():
         assert all(approx_equal(got[k][c], r[c]) for c in ("fairness", "goodness", "reliability"))
+
+
+@pytest.mark.parametrize("stopped_at", ["goodness", "reliability", "fairness"])
+def test_scores_catch_up_after_a_stop_between_merge_and_refresh(spark, monkeypatch, stopped_at):
+    from trustgraph.operators import scoring
+    from trustgraph.operators.graph_store import RatingGraphStore
+    landing, ckpt, out = folders()
+    df = reviews_frame(spark, SMALL, list(range(len(SMALL))))
+    jobs.stage_files(df.where("unix_review_time < 4"), landing, ["loaded_at"], 1)
+    jobs.run_scored_graph_stream(spark, landing, ckpt, out, buckets=2)
+    jobs.stage_files(df.where("unix_review_time >= 4"), landing, ["loaded_at"], 1)
+    replace = RatingGraphStore._replace_buckets
+
+    def fail(self, table, *args, **kw):
+        if table == f"scores/{stopped_at}":
+            raise RuntimeError("stopped")
+        return replace(self, table, *args, **kw)
+
+    monkeypatch.setattr(RatingGraphStore, "_replace_buckets", fail)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.run_scored_graph_stream(spark, landing, ckpt, out)
+    monkeypatch.undo()
+    jobs.run_scored_graph_stream(spark, landing, ckpt, out)
+    columns = ["user_id", "product_id", "fairness", "goodness", "reliability"]
+    got = sorted(map(tuple, jobs.streamed_scores(spark, out).select(columns).collect()))
+    want = sorted(map(tuple, scoring.first_cycle(graph.build_rating_graph(df)).scored_edges().select(columns).collect()))
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    assert all(abs(a - b) < 1e-12 for x, y in zip(got, want) for a, b in zip(x[2:], y[2:]))
+
+
+def test_ranges_are_replayed_in_order(spark):
+    landing, _, _ = folders()
+    df = spark.range(1000).selectExpr("1000 - id AS t")
+    assert jobs.stage_files(df, landing, ["t"], 4) == 1
+    files = sorted((os.stat(f).st_mtime_ns, f) for f in glob.glob(f"{landing}/*.parquet"))
+    ends = [spark.read.parquet(f).selectExpr("min(t)", "max(t)").first() for _, f in files]
+    assert len(ends) == 4 and all(a[1] < b[0] for a, b in zip(ends, ends[1:]))

@@ -1,7 +1,9 @@
 import glob
+import os
 
 import pytest
 
+from trustgraph.sources import text_io
 from trustgraph.sources.text_io import read_counts, read_edge_folder, write_counts, write_edges
 
 
@@ -76,11 +78,33 @@ def test_file_readers(spark, workdir):
     assert [(r.line_no, r.reason) for r in bad.collect()] == [(2, "malformed")]
 
 
-def test_feed_reader_without_line_numbers(spark, workdir):
-    from trustgraph.sources import read_review_feed
-    # made-up feed lines for the test
-    with open(f"{workdir}/feed.json", "w", encoding="utf-8") as f:
-        f.write('{"reviewerID": "u", "asin": "p", "overall": 4}\n{"asin": "p"}\n')
-    ratings, bad = read_review_feed(spark, f"{workdir}/feed.json", numbered=False)
-    assert [(r.file_name, r.line_no, r.user_id) for r in ratings.collect()] == [("feed.json", None, "u")]
-    assert [r.reason for r in bad.collect()] == ["missing_id"]
+def test_line_numbers_of_a_file_read_by_several_tasks(spark, workdir):
+    lines = [f"line {i}" + "\r" * (i % 7 == 0) for i in range(1, 3001)]
+    with open(f"{workdir}/big.txt", "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    with open(f"{workdir}/small.txt", "w", encoding="utf-8") as f:
+        f.write("a\n\nb")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    try:
+        df = text_io.read_numbered_lines(spark, workdir)
+        assert spark.read.text(workdir).rdd.getNumPartitions() > 5
+        got = {(r.file_name, r.line_no): r.value for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {**{("big.txt", i + 1): v for i, v in enumerate(lines)},
+                   ("small.txt", 1): "a", ("small.txt", 2): "", ("small.txt", 3): "b"}
+
+
+def test_jobs_start_from_raw_files(spark, workdir):
+    from trustgraph.plans.scoring import validate_edge_lines
+    os.makedirs(f"{workdir}/edge_lines")
+    with open(f"{workdir}/edge_lines/part.csv", "w", encoding="utf-8") as f:
+        f.write("u1,p1,1.0\nu2,p1,0.5\nu2\n")
+    row = validate_edge_lines(spark, workdir).first()
+    assert (row.lines, row.bad_lines, row.edges) == (3, 1, 2)
+
+
+def test_carriage_returns_in_keys_survive(spark, workdir):
+    rows = [("a\rb", 1), ("c\r\nd", 2), ("e\nf", 3), ("g\r", 4)]
+    text_io.write_counts(spark.createDataFrame(rows, "key string, n bigint"), f"{workdir}/counts")
+    assert sorted(tuple(r) for r in text_io.read_counts(spark, f"{workdir}/counts").collect()) == rows

@@ -44,8 +44,8 @@ def _misra_gries(capacity: int):
         for batch in batches:
             merged = counts.add(batch["token"].value_counts(), fill_value=0)
             if len(merged) > capacity:
-                cut = merged.nlargest(capacity + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
+                largest = merged.nlargest(capacity + 1)
+                merged = largest.iloc[:-1] - largest.iloc[-1]  # ties stay, with a count of 0
             counts = merged.astype("int64")
         if len(counts):
             yield pd.DataFrame({"token": counts.index.astype(str), "n": counts.values})

@@ -14,11 +14,10 @@ input partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustgraph.functions.ratings import HIGH_STARS, LOW_STARS, rating_is_valid, signed_score
-from trustgraph.operators.skew import MIN_ROWS_PER_SPLIT, hot_from_counts, salted_join
 
 REVIEW_USER = "reviewer_id"
 REVIEW_PRODUCT = "asin"
@@ -68,40 +67,28 @@ def feed_ratings(parsed_feed: DataFrame, low: float = LOW_STARS,
                               signed_score("stars", low, high).alias("score"))
 
 
-def repeated_pairs(reviews: DataFrame, low: float = LOW_STARS, high: float = HIGH_STARS,
-                   split_rows: int = MIN_ROWS_PER_SPLIT) -> DataFrame:
+def repeated_pairs(reviews: DataFrame, low: float = LOW_STARS, high: float = HIGH_STARS) -> DataFrame:
     """Audit of the pairs the graph build drops: pairs with two or more valid reviews.
 
     ``user_id, product_id, n, min_score, max_score, identical``; ``identical`` is true when
-    all of the pair's valid reviews are equal in every column.  The repeated pairs are
-    found on the narrow (pair, score) projection first; only their reviews are then
-    compared whole.  A pair with a huge group of copies would put all of them in one join
-    task, so pairs above the split threshold are salted by row position (copies are equal
-    in every column, so only their position tells them apart); the comparison itself is a
-    map-side combined min/max of the whole row.
+    all of the pair's valid reviews are equal in every column.  Rows are compared by two
+    64-bit hashes, so one map-side combined aggregate of narrow rows finds everything.
     """
-    ok = rating_is_valid(REVIEW_STARS, low, high)
-    valid = reviews.where(ok)
-    scored = valid.select(F.col(REVIEW_USER).alias("user_id"),
-                          F.col(REVIEW_PRODUCT).alias("product_id"),
-                          signed_score(REVIEW_STARS, low, high).alias("score"))
-    stats = (scored.groupBy("user_id", "product_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("min_score"),
-                  F.max("score").alias("max_score"))
-             .where(F.col("n") >= 2))
-    rows = (valid.withColumnRenamed(REVIEW_USER, "user_id")
-            .withColumnRenamed(REVIEW_PRODUCT, "product_id"))
-    pair = ["user_id", "product_id"]
-    hot = hot_from_counts(stats, pair, "n", min_rows=split_rows)
-    keys = stats.select(*pair)
-    position = F.monotonically_increasing_id()
-    sameness = (salted_join(rows, keys, pair, hot, position)
-                .select("user_id", "product_id",
-                        F.struct(*[F.col(c) for c in rows.columns]).alias("_row"))
-                .groupBy("user_id", "product_id")
-                .agg(F.min("_row").eqNullSafe(F.max("_row")).alias("identical")))
-    return (stats.join(sameness, ["user_id", "product_id"])
-            .select("user_id", "product_id", "n", "min_score", "max_score", "identical"))
+    scored = reviews.where(rating_is_valid(REVIEW_STARS, low, high)).select(
+        F.col(REVIEW_USER).alias("user_id"), F.col(REVIEW_PRODUCT).alias("product_id"),
+        signed_score(REVIEW_STARS, low, high).alias("score"), *_row_hashes(reviews))
+    same = (F.min("_h0") == F.max("_h0")) & (F.min("_h1") == F.max("_h1"))
+    return (scored.groupBy("user_id", "product_id")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("min_score"),
+                 F.max("score").alias("max_score"), same.alias("identical"))
+            .where(F.col("n") >= 2))
+
+
+def _row_hashes(df: DataFrame) -> list[Column]:
+    """Two hashes of all columns.  Hashing skips nulls, so where they are is hashed as well."""
+    nulls = [F.col(c).isNull() for c in df.columns]
+    return [F.xxhash64(*df.columns, *nulls).alias("_h0"),
+            F.xxhash64(*nulls, *reversed(df.columns)).alias("_h1")]
 
 
 def vertex_degrees(edges: DataFrame, key: str) -> DataFrame:

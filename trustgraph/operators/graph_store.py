@@ -27,6 +27,7 @@ Merging a folded batch id again is still a no-op.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,12 +35,15 @@ from pyspark.sql import functions as F
 
 from trustgraph.operators.graph import pair_stats, split_reviews
 from trustgraph.operators.lineage import (committed, exists, list_names, mark_committed,
-                                         read_note, write_note)
+                                         materialize, read_note, write_note)
 from trustgraph.operators.scoring import SEED
 from trustgraph.operators.skew import find_hot_keys, salted_join
 
 BUCKET = "bucket"
 BASE_PREFIX = "base-"
+#: Size of a new store: buckets for this many reviews each, with room to grow.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 8
 LEDGER_SCHEMA = ("user_id string, product_id string, n bigint, score_sum double, "
                  "batch_id string, bucket int")
 
@@ -55,10 +59,20 @@ class RatingGraphStore:
     of the edge and score tables see each bucket either before or after a rewrite.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        """``buckets`` applies to a new store; by default its first batch decides."""
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
+        self._wanted = buckets
+
+    @property
+    def buckets(self) -> int:
+        return int(read_note(self.spark, f"{self.path}/buckets"))
+
+    def _choose_buckets(self, reviews: DataFrame) -> None:
+        if not exists(self.spark, f"{self.path}/buckets"):
+            n = self._wanted or max(MIN_BUCKETS, math.ceil(reviews.count() / ROWS_PER_BUCKET))
+            write_note(self.spark, f"{self.path}/buckets", str(n))
 
     # -- reading ---------------------------------------------------------------------------
     def edges(self) -> DataFrame:
@@ -118,7 +132,8 @@ class RatingGraphStore:
         """
         filler = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name)
                                   for f in rows.schema.fields if f.name != BUCKET], BUCKET)
-        out = rows.unionByName(filler).repartition(BUCKET)
+        # Rebalancing splits a bucket that a popular product fills over several tasks and files.
+        out = rows.unionByName(filler).hint("rebalance", BUCKET)
         if reads_table:
             staging = f"{self.path}/_staging/{table.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
             out.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
@@ -134,6 +149,7 @@ class RatingGraphStore:
         if batch_id in self._visibility()[0] or committed(self.spark, self._batch_marker(batch_id)):
             return self.spark.createDataFrame(
                 [], f"{BUCKET} int, user_id string, product_id string, n bigint, score_sum double")
+        self._choose_buckets(reviews)
         ratings, rejects = split_reviews(reviews)
         rejects.write.mode("overwrite").parquet(f"{self.path}/rejects/batch_id={batch_id}")
         delta = pair_stats(ratings).withColumn(BUCKET, bucket_of(self.buckets, "user_id",
@@ -172,6 +188,21 @@ class RatingGraphStore:
         return (rel.join(fair, "user_id")
                 .select("user_id", "product_id", "score", "fairness", "goodness", "reliability"))
 
+    def refresh_after(self, batch_id: str) -> None:
+        """Refresh the scores that a merged batch can move, unless that has been done.
+
+        The pairs come from the ledger, so a run that stopped after the merge, or half-way
+        through the score tables, can be repeated.  The first refresh scores everything.
+        """
+        marker = f"{self.path}/refreshed/{batch_id}"
+        if committed(self.spark, marker):
+            return
+        first = not list_names(self.spark, f"{self.path}/refreshed")
+        changed = self.spark.read.schema(LEDGER_SCHEMA.replace(", batch_id string", "")).parquet(
+            f"{self.path}/ledger/batch_id={batch_id}")
+        self.refresh_scores(None if first else changed)
+        mark_committed(self.spark, marker)
+
     def refresh_scores(self, changed_pairs: DataFrame | None = None, init: float = SEED) -> None:
         """Bring the one-cycle scores in line with the current edge table.
 
@@ -190,9 +221,12 @@ class RatingGraphStore:
             products = edges.select("product_id").distinct()
             users = edges.select("user_id").distinct()
         else:
-            products = changed_pairs.select("product_id").distinct()
-            users = (edges.join(products, "product_id", "left_semi").select("user_id")
-                     .unionByName(changed_pairs.select("user_id")).distinct())
+            # Written once: every step below reads them, and joins with plain files on this side
+            # let adaptive execution split the partitions of popular products and active users.
+            work = f"{self.path}/_staging/changed-{uuid.uuid4().hex[:12]}"
+            products = materialize(changed_pairs.select("product_id").distinct(), f"{work}/products")
+            users = materialize(edges.join(products, "product_id", "left_semi").select("user_id")
+                                .unionByName(changed_pairs.select("user_id")).distinct(), f"{work}/users")
         p_edges = edges if full else edges.join(products, "product_id", "left_semi")
         goodness = (p_edges.groupBy("product_id")
                     .agg(F.avg(F.col("score") * F.lit(init)).alias("goodness"),

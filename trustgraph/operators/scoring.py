@@ -194,21 +194,24 @@ class RunResult:
     trace: list[dict]          # per-cycle deltas, cycle 1 first (see DELTA_COLUMNS)
 
 
-def next_state(state: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The scored edges after one more cycle, plus each edge's share of the movements.
+def _with_reliability(state: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The edges with their new goodness and reliability, and the values before the cycle."""
+    goodness = goodness_step(state).withColumnRenamed("n_edges", "_np")
+    edges = state.select("user_id", "product_id", "score",
+                         F.col("reliability").alias("reliability_prev"),
+                         F.col("fairness").alias("fairness_prev"))
+    return (salted_join(edges, goodness, "product_id", hot.products if hot else None, "user_id")
+            .withColumn("reliability", _reliability()))
+
+
+def _with_fairness(reliability: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The scored edges at the end of a cycle, plus each edge's share of the movements.
 
     ``_dr = |R_t - R_(t-1)|``, ``_ds = |R_t - score|``, ``_df = |F_t - F_(t-1)| / deg(u)``
     and ``_dg = |G_t - G_(t-1)| / deg(p)``: summing each over all edges gives the cycle's
     deltas (the vertex terms are spread evenly over a vertex's edges), so the deltas need
     no further shuffle.
     """
-    goodness = goodness_step(state).withColumnRenamed("n_edges", "_np")
-    edges = state.select("user_id", "product_id", "score",
-                         F.col("reliability").alias("reliability_prev"),
-                         F.col("fairness").alias("fairness_prev"))
-    reliability = (salted_join(edges, goodness, "product_id", hot.products if hot else None,
-                               "user_id")
-                   .withColumn("reliability", _reliability()))
     fairness = fairness_step(reliability)
     joined = salted_join(
         reliability, fairness.select("user_id", "fairness", F.col("n_edges").alias("_nu"),
@@ -222,25 +225,18 @@ def next_state(state: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         (F.abs(F.col("goodness") - F.col("goodness_prev")) / F.col("_np")).alias("_dg"))
 
 
-def state_deltas(state: DataFrame) -> DataFrame:
-    """One row of deltas from a table written by :func:`next_state`."""
-    sums = state.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c)
-                       for c in ("_df", "_dg", "_dr", "_ds")])
-    return sums.select(F.col("_df").alias("fairness_delta"), F.col("_dg").alias("goodness_delta"),
-                       F.col("_dr").alias("reliability_delta"),
-                       F.greatest("_df", "_dg", "_dr").alias("max_delta"),
-                       F.col("_ds").alias("reliability_delta_against_score"))
-
-
 def _run_one(spark: SparkSession, state: DataFrame, cycle_dir: str,
              hot: HotKeys | None) -> tuple[DataFrame, dict]:
-    """Run one cycle in one job: the new scored edges are written and, in the same pass,
-    observed metrics sum the per-edge delta shares.  Each attempt writes to a folder of
+    """Run one cycle.  The edges with their new reliability are written first: both the mean
+    over a user's edges and the join of that mean back onto them read those files, so goodness
+    is joined once.  Writing the scored edges also sums the per-edge delta shares, as observed
+    metrics of the same pass.  Each attempt writes to a folder of
     its own; the commit marker, written last, names the finished attempt and holds the
     deltas, so an attempt cut short is never read and never needs deleting."""
     attempt = f"attempt-{uuid.uuid4().hex[:12]}"
     obs = Observation(f"rev2-deltas-{attempt}")
-    observed = next_state(state, hot).observe(
+    reliability = materialize(_with_reliability(state, hot), f"{cycle_dir}/{attempt}/reliability")
+    observed = _with_fairness(reliability, hot).observe(
         obs, *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("_df", "_dg", "_dr", "_ds")])
     written = materialize(observed, f"{cycle_dir}/{attempt}/scored")
     m = obs.get

@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 1_000_000
 MIN_ROWS_PER_SPLIT = 1_000_000
 
 
@@ -77,10 +77,3 @@ def salted_join(big: DataFrame, small: DataFrame, key: str | list[str],
                .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - F.lit(1))))
                .drop("_salts"))
     return big_s.join(small_s, keys + ["_salt"]).drop("_salt")
-
-
-def hot_from_counts(counts: DataFrame, keys: list[str], n: str, max_hot: int = MAX_HOT_KEYS,
-                    min_rows: int = MIN_ROWS_PER_SPLIT) -> DataFrame | None:
-    """Hot keys from a table that already holds each key's row count ``n``."""
-    total = counts.agg(F.coalesce(F.sum(n), F.lit(0))).first()[0]
-    return _hot_rows(counts, keys, n, max(min_rows, math.ceil(total / max_hot), 1))

@@ -54,9 +54,9 @@ def stream_rating_graph(spark: SparkSession, base: str, out: str | None = None,
                         batches: int = 4) -> DataFrame:
     """Replay reviews in ``loaded_at`` order through the streaming graph build."""
     landing, checkpoint, result = _folders(spark, out, "stream-graph")
-    stream.stage_files(table(spark, base, "reviews"), landing,
+    files = stream.stage_files(table(spark, base, "reviews"), landing,
                        ["loaded_at", "reviewer_id", "asin"], batches)
-    stream.run_rating_graph_stream(spark, landing, checkpoint, result)
+    stream.run_rating_graph_stream(spark, landing, checkpoint, result, files_per_batch=files)
     return stream.streamed_edges(spark, result)
 
 
@@ -65,9 +65,9 @@ def stream_fraud_scores(spark: SparkSession, base: str, out: str | None = None,
     """Replay reviews in ``loaded_at`` order into a stored graph whose one-cycle scores are
     refreshed after every micro-batch; returns the scores once the stream has caught up."""
     landing, checkpoint, result = _folders(spark, out, "stream-scores")
-    stream.stage_files(table(spark, base, "reviews"), landing,
+    files = stream.stage_files(table(spark, base, "reviews"), landing,
                        ["loaded_at", "reviewer_id", "asin"], batches)
-    stream.run_scored_graph_stream(spark, landing, checkpoint, f"{result}/store")
+    stream.run_scored_graph_stream(spark, landing, checkpoint, f"{result}/store", files_per_batch=files)
     return stream.streamed_scores(spark, f"{result}/store")
 
 
@@ -75,9 +75,9 @@ def stream_review_feed_parse(spark: SparkSession, base: str, out: str | None = N
                              batches: int = 4) -> DataFrame:
     """Replay the feed in file and line order through the streaming parser."""
     landing, checkpoint, result = _folders(spark, out, "stream-feed")
-    stream.stage_files(table(spark, base, "review_feed"), landing, ["file_name", "line_no"],
+    files = stream.stage_files(table(spark, base, "review_feed"), landing, ["file_name", "line_no"],
                        batches)
-    stream.run_feed_parse_stream(spark, landing, checkpoint, result)
+    stream.run_feed_parse_stream(spark, landing, checkpoint, result, files_per_batch=files)
     return spark.read.parquet(f"{result}/ratings")
 
 
@@ -85,9 +85,9 @@ def stream_tag_ranking(spark: SparkSession, base: str, out: str | None = None,
                        batches: int = 4) -> DataFrame:
     """Replay tags in time order through the running tag counts."""
     landing, checkpoint, result = _folders(spark, out, "stream-tags")
-    stream.stage_files(table(spark, base, "tags"), landing,
+    files = stream.stage_files(table(spark, base, "tags"), landing,
                        ["timestamp", "user_id", "movie_id"], batches)
-    stream.run_tag_count_stream(spark, landing, checkpoint, result)
+    stream.run_tag_count_stream(spark, landing, checkpoint, result, files_per_batch=files)
     return stream.streamed_counts(spark, result, "tag")
 
 
@@ -95,6 +95,6 @@ def stream_genre_ranking(spark: SparkSession, base: str, out: str | None = None,
                          batches: int = 4) -> DataFrame:
     """Replay the catalogue through the running genre counts."""
     landing, checkpoint, result = _folders(spark, out, "stream-genres")
-    stream.stage_files(table(spark, base, "movies"), landing, ["movie_id"], batches)
-    stream.run_genre_count_stream(spark, landing, checkpoint, result)
+    files = stream.stage_files(table(spark, base, "movies"), landing, ["movie_id"], batches)
+    stream.run_genre_count_stream(spark, landing, checkpoint, result, files_per_batch=files)
     return stream.streamed_counts(spark, result, "genre")

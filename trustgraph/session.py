@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Review feeds may repeat a key inside an object that no rating needs.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -38,14 +40,26 @@ def build_session(master: str | None = None, app_name: str = "trustgraph",
     return builder.getOrCreate()
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def _require_local(spark: SparkSession) -> None:
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share; "
+                         f"a folder of one machine cannot serve the cluster at {master}")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
 
-    Without either, work goes under the session's warehouse folder -- the other location a
-    cluster configures on shared storage -- and a warning says so.
+    Without either, a local session works under its warehouse folder, and a warning says so;
+    a session on a cluster fails.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = _configured_root(spark)
     if not root:
+        _require_local(spark)
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/trustgraph-work"
         log.warning("spark.checkpoint.dir is not set; writing intermediate tables under %s",
                     root)
@@ -53,10 +67,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only where none is configured
+    """Use the session's checkpoint folder; a local session without one gets ``fallback``
     (``spark.checkpoint.dir`` is fixed at start-up, so the fallback goes to the SparkContext)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = _configured_root(spark)
     if not root:
+        _require_local(spark)
         spark.sparkContext.setCheckpointDir(fallback)
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -25,11 +25,11 @@ MOVIE_FILES = r"(^|/)movies-[^/]*\.csv$"
 TAG_FILES = r"(^|/)tags-[^/]*\.csv$"
 
 _FIELD = r'("(?:[^"]++|"")*+"|(?:[^",][^,]*+)?)'
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _record_pattern(n_fields: int) -> str:
-    return "^" + ",".join([_FIELD] * n_fields) + "$"
+    return "^" + ",".join([_FIELD] * n_fields) + r"\z"
 
 
 def clean_line(value: str | Column = "value") -> Column:
@@ -47,7 +47,8 @@ def _unquote(field: Column) -> Column:
 
 
 def _as_bigint(field: Column) -> Column:
-    return F.when(field.rlike(_INTEGER), field.try_cast("bigint"))
+    text = _unquote(field)
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
 def _parse(lines: DataFrame, files: str, n_fields: int) -> DataFrame:

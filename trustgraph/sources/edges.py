@@ -21,6 +21,10 @@ def _strip_quotes(c: Column) -> Column:
     return F.regexp_replace(c, r'(?s)^"(.*)"$', "$1")
 
 
+#: A decimal number; a cast alone also takes NaN, Infinity and 1.0d.
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def _split_edge(lines: DataFrame, value: str) -> DataFrame:
     parts = F.split(F.col(value), ",", -1)
     score_text = _strip_blank(F.get(parts, 2))
@@ -28,7 +32,7 @@ def _split_edge(lines: DataFrame, value: str) -> DataFrame:
             .withColumn("_n", F.size(parts))
             .withColumn("_user", _strip_quotes(_strip_blank(F.get(parts, 0))))
             .withColumn("_product", _strip_quotes(_strip_blank(F.get(parts, 1))))
-            .withColumn("_score", score_text.try_cast("double"))
+            .withColumn("_score", F.when(score_text.rlike(_NUMBER), score_text.try_cast("double")))
             .withColumn("_bad", (F.col("_n") != 3) | F.col("_score").isNull()))
 
 
@@ -43,11 +47,10 @@ def parse_edge_lines(lines: DataFrame, value: str = "value", strict: bool = True
     if strict:
         origin = [F.col(c).cast("string") for c in ("file_name", "line_no") if c in lines.columns]
         where = F.concat_ws(":", *origin) if origin else F.lit("")
-        score = F.when(F.col("_bad"), F.raise_error(
-            F.concat(F.lit("malformed edge line "), where, F.lit(": "),
-                     F.coalesce(F.col(value), F.lit("<null>"))))).otherwise(F.col("_score"))
-        return s.select(F.col("_user").alias("user_id"), F.col("_product").alias("product_id"),
-                        score.cast("double").alias("score"))
+        fail = F.raise_error(F.concat(F.lit("malformed edge line "), where, F.lit(": "),
+                                      F.coalesce(F.col(value), F.lit("<null>"))))
+        # A filter, so that the check stays whatever columns are read.
+        s = s.where(F.when(F.col("_bad"), fail.cast("boolean")).otherwise(True))
     return (s.where(~F.col("_bad"))
             .select(F.col("_user").alias("user_id"), F.col("_product").alias("product_id"),
                     F.col("_score").alias("score")))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgraph.functions.ratings import HIGH_STARS, LOW_STARS
-from trustgraph.sources.text_io import read_lines, read_numbered_lines
+from trustgraph.sources.text_io import read_numbered_lines
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
@@ -43,7 +43,9 @@ def classify_feed_lines(lines: DataFrame, value: str = "value",
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     obj = F.try_variant_get(F.get(items, 0), "$", "map<string,variant>")
-    one_object = F.coalesce((F.size(items) == 1) & obj.isNotNull(), F.lit(False))
+    # Text after the object can close one wrapper and still parse, but not both.
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(value), F.lit("}")))
+    one_object = F.coalesce((F.size(items) == 1) & obj.isNotNull() & named.isNotNull(), F.lit(False))
 
     staged = lines.withColumn("_obj", F.when(one_object, obj))
     o = F.col("_obj")
@@ -85,14 +87,7 @@ def invalid_review_lines(lines: DataFrame, low: float = LOW_STARS,
             .select("file_name", "line_no", "reason", "value"))
 
 
-def read_review_feed(spark: SparkSession, path: str,
-                     numbered: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(ratings, quarantine) from JSON-lines review files under ``path``.
-
-    ``numbered`` keeps each line's number, which needs every file read whole by one task;
-    for very large files pass ``numbered=False``: lines are then read in parallel splits
-    and ``line_no`` is null (the file name is kept).
-    """
-    lines = read_numbered_lines(spark, path) if numbered else read_lines(spark, path).select(
-        "file_name", F.lit(None).cast("bigint").alias("line_no"), "value")
+def read_review_feed(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(ratings, quarantine) from JSON-lines review files under ``path``, lines numbered."""
+    lines = read_numbered_lines(spark, path)
     return parse_review_feed(lines), invalid_review_lines(lines)

@@ -9,7 +9,7 @@ sorts globally and funnels the sorted partitions, in order, into one file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trustgraph.schemas import COUNT_SCHEMA, EDGE_SCHEMA
@@ -17,6 +17,7 @@ from trustgraph.schemas import COUNT_SCHEMA, EDGE_SCHEMA
 _CSV_TEXT = {
     "quote": '"',
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -30,18 +31,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line_no, value`` for every line of the text files under ``path``.
 
-    Line numbers need each file read from its start, so every file is one task and one
-    string in memory: meant for files of bounded size (a feed drop, a CSV export, well
-    under 1 GB each).  For larger files use :func:`read_lines`, which splits them.  Lines keep a trailing carriage
-    return; the newline that ends the last line does not make an extra empty line.  The
-    result has the shape every line parser here takes (feed, edge list, catalogue CSV).
+    Large files are read in splits by many tasks: the lines of each split are counted first,
+    and a line's number is its place in its split plus the lines of the splits before it.
+    Lines keep a trailing carriage return; the newline that ends the last line does not make
+    an extra empty line.  The result has the shape every line parser here takes (feed, edge
+    list, catalogue CSV).
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.regexp_replace("value", "\n\\z", "").alias("_text"))
-    return (whole.select("file_name", F.posexplode(F.split("_text", "\n", -1)))
-            .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    F.col("col").alias("value")))
+    split = ["_path", "_block"]
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"), "value")
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .select(*split, "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before")))
+    return lines.join(splits, split).select(
+        "file_name", (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "value")
 
 
 def write_counts(df: DataFrame, path: str, key: str = "key", n: str = "n",

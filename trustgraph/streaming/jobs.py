@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from contextlib import contextmanager
 
@@ -11,19 +12,33 @@ from pyspark.sql.types import StructType
 
 from trustgraph.functions.ratings import rating_is_valid, signed_score
 from trustgraph.operators.graph_store import RatingGraphStore
-from trustgraph.operators.lineage import committed, exists, list_names, mark_committed
+from trustgraph.operators.lineage import committed, list_names, mark_committed
 from trustgraph.functions.tokens import split_tokens
 from trustgraph.schemas import LINE_SCHEMA, MOVIE_SCHEMA, REVIEW_SCHEMA, TAG_SCHEMA
 from trustgraph.sources.feed import classify_feed_lines
 
 
-def stage_files(df: DataFrame, landing: str, order: list[str], n_files: int) -> None:
-    """Backfill: write ``df`` into ``landing`` as ``n_files`` Parquet files, each holding a
-    contiguous range of ``order``, so a stream replays history in that order.  Add
-    tie-breaking columns to ``order`` so that many rows sharing one arrival time do not
-    end up in one file."""
-    (df.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-     .write.mode("append").parquet(landing))
+#: Rows of a replayed table in one landing file.
+ROWS_PER_FILE = 1_000_000
+
+
+def stage_files(df: DataFrame, landing: str, order: list[str], batches: int) -> int:
+    """Backfill: write ``df`` into ``landing`` for a stream that replays it in ``order``.
+
+    The rows are cut into ``batches`` ranges of as many files as their size asks for.  A file
+    stream takes the oldest files first, so the ranges are written one after another.  Returns
+    the number of files of a range, for the stream to take at a time.  Add tie-breaking columns
+    to ``order`` so that many rows sharing one arrival time do not end up in one file.
+    """
+    files = max(1, math.ceil(df.count() / batches / ROWS_PER_FILE))
+    ranges = f"{landing}-ranges-{uuid.uuid4().hex[:12]}"
+    (df.repartitionByRange(files * batches, *order).sortWithinPartitions(*order)
+     .withColumn("_range", F.floor(F.spark_partition_id() / files).cast("int"))
+     .write.mode("errorifexists").partitionBy("_range").parquet(ranges))
+    staged = df.sparkSession.read.parquet(ranges)
+    for i in range(batches):
+        staged.where(F.col("_range") == i).select(df.columns).write.mode("append").parquet(landing)
+    return files
 
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType,
@@ -158,19 +173,20 @@ def _trigger(writer, available_now: bool):
 
 def run_scored_graph_stream(spark: SparkSession, landing: str, checkpoint: str, store_path: str,
                             files_per_batch: int = 1, available_now: bool = True,
-                            buckets: int = 32) -> None:
+                            buckets: int | None = None) -> None:
     """Keep a stored rating graph and its one-cycle scores current as reviews arrive.
 
     Each micro-batch is merged into a :class:`RatingGraphStore` under its batch id and the
-    scores it can move are refreshed.  A replayed batch finds its merge marker and changes
-    nothing, so the sink is exactly-once although ``foreachBatch`` itself is not.
+    scores it can move are refreshed.  Both steps leave a marker when they are done: a replayed
+    batch repeats only what is missing, so the sink is exactly-once although ``foreachBatch``
+    itself is not.
     """
     store = RatingGraphStore(spark, store_path, buckets)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        first = not exists(spark, f"{store_path}/scores/fairness")
-        changed = store.merge(batch, f"stream-{batch_id:09d}")
-        store.refresh_scores(None if first else changed)
+        name = f"stream-{batch_id:09d}"
+        store.merge(batch, name)
+        store.refresh_after(name)
 
     reviews = read_landing(spark, landing, REVIEW_SCHEMA, files_per_batch)
     q = _trigger(reviews.writeStream.foreachBatch(merge_batch)
