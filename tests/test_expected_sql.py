@@ -12,6 +12,7 @@ from trustgraph.plans import catalog, catalog_csv, graph, incremental, scoring
 CASES = [
     (catalog.genre_ranking, catalog.GENRE_RANKING_SQL),
     (catalog.tag_ranking, catalog.TAG_RANKING_SQL),
+    (catalog.top_tags_per_genre, catalog.TOP_TAGS_PER_GENRE_SQL),
     (catalog.most_frequent_tag, catalog.MOST_FREQUENT_TAG_SQL),
     (catalog.count_genre, catalog.FILM_NOIR_COUNT_SQL),
     (catalog.movies_with_genre, catalog.FILM_NOIR_MOVIES_SQL),
@@ -57,6 +58,7 @@ CASES = [
     (scoring.least_fair_user_reviews, scoring.LEAST_FAIR_USER_REVIEWS_SQL),
     (scoring.review_graph_scores, scoring.REVIEW_GRAPH_SCORES_SQL),
     (scoring.reviews_least_fair_users, scoring.REVIEWS_LEAST_FAIR_USERS_SQL),
+    (scoring.fairness_history, scoring.FAIRNESS_HISTORY_SQL),
     (scoring.reviews_fraud_report, scoring.REVIEWS_FRAUD_REPORT_SQL),
     (scoring.all_sources_fraud_report, scoring.ALL_SOURCES_FRAUD_REPORT_SQL),
     (incremental.merge_reviews_into_graph, graph.RATING_GRAPH_SQL),

@@ -9,7 +9,7 @@ Ranks are assigned by a distributed sort (:func:`trustgraph.operators.ranking.ra
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trustgraph.functions.tokens import explode_tokens, filter_by_token, split_tokens
@@ -68,6 +68,22 @@ def movies_with_genre(movies: DataFrame, genre: str = FILM_NOIR) -> DataFrame:
     return filter_by_token(movies, "genres", genre).select("movie_id", "title", "genres")
 
 
+def top_tags_per_genre(movies: DataFrame, tags: DataFrame, k: int = 10) -> DataFrame:
+    """``genre, rank, tag, n``: the ``k`` tags applied most to the movies of each genre.
+
+    A tag counts once for each distinct genre of its movie.  Tags are counted per movie before
+    the join, so a popular movie brings one row per tag; of each genre, only the best ``k`` of
+    every task reach the final ranking.
+    """
+    genres = genre_tokens(movies).distinct()
+    per_movie = explode_tokens(tags, "tag", "tag", keep=("movie_id",)).groupBy("movie_id", "tag").agg(
+        F.count(F.lit(1)).alias("n"))
+    counts = per_movie.join(genres, "movie_id").groupBy("genre", "tag").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("genre").orderBy(F.desc("n"), "tag")
+    return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("genre", "rank", "tag", "n"))
+
+
 def title_counts(movies: DataFrame) -> DataFrame:
     """``title, n``: rows per distinct non-null title (case and white space matter)."""
     return (movies.where(F.col("title").isNotNull()).groupBy("title")

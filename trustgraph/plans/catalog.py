@@ -32,6 +32,11 @@ def most_frequent_tag(spark: SparkSession, base: str) -> DataFrame:
     return catalog.most_frequent_tag(table(spark, base, "tags"))
 
 
+def top_tags_per_genre(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ten tags that users apply most to the movies of each genre."""
+    return catalog.top_tags_per_genre(table(spark, base, "movies"), table(spark, base, "tags"), k)
+
+
 def count_genre(spark: SparkSession, base: str, genre: str = catalog.FILM_NOIR) -> DataFrame:
     """How often one genre (Film-Noir by default) occurs, counted exactly and case-sensitively."""
     return catalog.count_genre(table(spark, base, "movies"), genre)
@@ -140,3 +145,12 @@ DISTINCT_TITLES_SQL = "SELECT DISTINCT title FROM movies WHERE title IS NOT NULL
 COUNT_DISTINCT_TITLES_SQL = "SELECT count(DISTINCT title) AS n FROM movies"
 
 DISTINCT_TAG_COUNT_SQL = f"WITH t AS ({_TAG_TOKENS}) SELECT count(DISTINCT tag) AS n FROM t"
+
+TOP_TAGS_PER_GENRE_SQL = """
+WITH genres AS (SELECT DISTINCT movie_id, genre FROM (
+       SELECT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies) WHERE genre <> ''),
+     used AS (SELECT movie_id, tag FROM (
+       SELECT movie_id, unnest(string_split(tag, '|')) AS tag FROM tags) WHERE tag <> ''),
+     counts AS (SELECT genre, tag, count(*) AS n FROM used JOIN genres USING (movie_id) GROUP BY ALL),
+     ranked AS (SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY n DESC, tag) AS rank, tag, n FROM counts)
+SELECT * FROM ranked WHERE rank <= 10"""

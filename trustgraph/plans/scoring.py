@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import calendar
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trustgraph.functions.ratings import rating_is_valid, signed_score
 from trustgraph.operators import approx, graph, scoring
 from trustgraph.operators.lineage import materialize
 from trustgraph.operators.ranking import lowest_k
@@ -231,6 +233,35 @@ def review_graph_scores(spark: SparkSession, base: str, out: str | None = None)
     return run.scored
 
 
+def fairness_history(spark: SparkSession, base: str, years: range = range(2007, 2021)) -> DataFrame:
+    """Every reviewer's fairness on 1 January of each year, from the reviews loaded before it.
+
+    A pair is an edge from the first date that follows its first valid review until the first
+    that follows its second one, so one aggregate over the reviews serves all dates.  The dates
+    are then scored together, each as a graph of its own.
+    """
+    dates = [F.timestamp_seconds(F.lit(calendar.timegm((year, 1, 1, 0, 0, 0)))) for year in years]
+    known = F.size(F.filter(F.array(*dates), lambda date: date <= F.col("loaded_at")))  # dates too early
+    reviews = table(spark, base, "reviews").where(rating_is_valid("overall"))
+    steps = (reviews.select(F.col("reviewer_id").alias("user_id"), F.col("asin").alias("product_id"),
+                            signed_score("overall").alias("score"), known.alias("since"))
+             .groupBy("user_id", "product_id", "since")
+             .agg(F.count(F.lit(1)).alias("n"), F.max("score").alias("score"))
+             .groupBy("user_id", "product_id")  # at most one row for each date
+             .agg(F.array_sort(F.collect_list(F.struct("since", "n", "score"))).alias("steps")))
+    first, until = F.col("steps")[0], F.coalesce(F.get("steps", F.lit(1))["since"], F.lit(len(years)))
+    edges = (steps.where((first["n"] == 1) & (first["since"] < until))
+             .select("user_id", "product_id", first["score"].alias("score"),
+                     F.explode(F.sequence(first["since"], until - 1)).alias("date"))
+             .select(F.concat_ws(":", "date", "user_id").alias("user_id"),
+                     F.concat_ws(":", "date", "product_id").alias("product_id"), "score"))
+    edges = _written(spark, edges, "edge-history")
+    scored = scoring.first_cycle(edges, hot=scoring.find_graph_hot_keys(edges)).fairness
+    date = F.substring_index("user_id", ":", 1).cast("int")
+    return scored.select(F.make_date(date + years.start, F.lit(1), F.lit(1)).alias("as_of"),
+                         F.expr("substring(user_id, instr(user_id, ':') + 1)").alias("user_id"), "fairness", "n_edges")
+
+
 def _fraud_report_from_edges(spark: SparkSession, edges: DataFrame, folder: str,
                              k: int) -> DataFrame:
     """One cycle over written edges, the score tables and the three lists, all written."""
@@ -417,3 +448,12 @@ REVIEWS_LEAST_FAIR_USERS_SQL = _cycles_sql(_REVIEW_EDGES_SQL, 1) + """
 SELECT CAST(row_number() OVER (ORDER BY round(fairness, 12), user_id) AS INTEGER) AS rank, user_id, fairness
 FROM f1 ORDER BY round(fairness, 12), user_id LIMIT 10
 """
+
+FAIRNESS_HISTORY_SQL = """
+WITH dates AS (SELECT make_date(y::INT, 1, 1) AS as_of FROM range(2007, 2021) t(y)),
+     e AS (SELECT as_of, reviewer_id AS u, asin AS p, max((overall - 1) / 2 - 1) AS s
+           FROM dates JOIN reviews ON loaded_at < as_of::TIMESTAMP AND overall BETWEEN 1 AND 5
+           GROUP BY ALL HAVING count(*) = 1),
+     g AS (SELECT as_of, p, avg(s * 0.75) AS g FROM e GROUP BY ALL)
+SELECT as_of, u AS user_id, avg((0.75 + 1 - abs(s - g) / 2) / 2) AS fairness, count(*) AS n_edges
+FROM e JOIN g USING (as_of, p) GROUP BY ALL"""
