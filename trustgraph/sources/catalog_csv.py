@@ -60,12 +60,11 @@ def _parse(lines: DataFrame, files: str, n_fields: int) -> DataFrame:
             .otherwise("record"))
     staged = (lines.where(F.col("file_name").rlike(files))
               .withColumn("_clean", clean)
-              .withColumn("_kind", kind)
-              .withColumn("_match", F.col("_clean").rlike(pattern)))
-    for i in range(n_fields):
-        staged = staged.withColumn(f"_f{i}", F.when(
-            F.col("_match"), F.regexp_extract("_clean", pattern, i + 1)))
-    return staged
+              .withColumn("_kind", kind))
+    fields = [F.regexp_extract("_clean", pattern, i + 1).alias(f"_f{i}") for i in range(n_fields)]
+    record = F.struct(F.col("_clean").rlike(pattern).alias("_match"), *fields)
+    # The one-row generator keeps later filters above it, so each field is extracted once.
+    return staged.select("*", F.inline(F.array(record)))
 
 
 def _movie_rows(lines: DataFrame) -> DataFrame:
