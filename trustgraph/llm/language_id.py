@@ -19,7 +19,6 @@ language or text are ignored; repeated rows get equal answers.
 
 from __future__ import annotations
 
-import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
@@ -41,7 +40,6 @@ FAST, THOROUGH = 1, 9
 MIN_MARGIN = 0.02
 
 PREDICTION = "lang_pred string, score double, accepted boolean"
-_LETTER = re.compile(r"[^\W\d_]")
 _IGNORED = (string.punctuation + string.digits).encode()
 
 
@@ -95,7 +93,7 @@ class Classifier:
         return self.langs[first], 1 - sizes[first] / second if second else 1.0
 
     def __call__(self, text: str | None) -> tuple[str, float, bool]:
-        if not text or not self.langs or not _LETTER.search(text):
+        if not text or not self.langs or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         data = _plain(text)
         pieces = [data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
