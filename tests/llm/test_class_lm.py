@@ -48,3 +48,10 @@ def test_odd_rows_and_no_training_text(spark):
     scored = class_lm.score_documents(docs, F.lit(True))
     assert {r.doc_id: r.n_tokens for r in scored.collect()}[1] == 1
     assert class_lm.score_documents(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_common_words_are_all_above_one_count_and_bounded(spark):
+    counts = spark.range(1, 1001).selectExpr("id AS word", "1000 DIV id AS n")
+    top = class_lm._most_common(counts, 50)
+    assert 40 <= len(top) <= 50 and top["word"].tolist() == list(range(1, len(top) + 1))
+    assert len(class_lm._most_common(counts.where("n = 1"), 50)) == 0

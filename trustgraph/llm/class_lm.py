@@ -36,7 +36,7 @@ CLASSES = 48
 #: Frequent words that are clustered on their own, and groups of endings for the others.
 FREQUENT_WORDS = 512
 ENDINGS = 255
-#: Words whose counts every task holds.
+#: Most words whose counts every task holds.
 COMMON_WORDS = 1 << 18
 ROUNDS = 6
 _END = np.uint64(1)
@@ -179,10 +179,23 @@ class ClassModel:
     vocabulary: int
 
 
+def _most_common(counts: DataFrame, most: int) -> pd.DataFrame:
+    """At most ``most`` words, and all above some count, the most frequent first.
+
+    A histogram of the counts, in steps of 4 percent, shows where to cut, so only the words
+    that are wanted leave the tasks.
+    """
+    step = F.floor(F.log2("n") * 16)
+    histogram = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    chosen = [s for (s, _), total in zip(histogram, np.cumsum([n for _, n in histogram])) if total <= most]
+    top = counts.where(step >= min(chosen)) if chosen else counts.limit(0)
+    return top.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def train(docs: DataFrame, counts: DataFrame) -> ClassModel:
     """Cluster the words of ``docs``, whose word counts are ``counts``."""
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.where(F.col("word") != int(_END)).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    top = _most_common(counts.where(F.col("word") != int(_END)), COMMON_WORDS)
     keys, n = top["word"].to_numpy(np.int64).astype(np.uint64), top["n"].to_numpy(np.int64)
     ends = docs.count()
     common = Lookup(np.append(keys, _END), np.append(n, ends)) if ends else Lookup(keys, n)
