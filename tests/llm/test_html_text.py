@@ -22,6 +22,13 @@ def test_odd_markup():
     assert text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_only_whole_names_start_a_skipped_element():
+    assert text("<article><p>a <svg viewBox='0 0 1 1'/> b <svg-icon></svg-icon> c<title-bar></title-bar></p><p>d</article>") == "a b c\n\nd"
+    assert text("<article><p>a<svg><text>no</text></svg>b</article>") == "ab"
+    assert text("<article><p>so <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='TeX'>x=2"
+                "</annotation></semantics></math> holds</article>") == "so x=2 holds"
+
+
 def test_templates_of_a_site_are_removed_without_an_article(spark):
     page = ("<body><div class='top'>welcome {0}</div><div class='box{0}'><p>own text of page {0}, which is long enough "
             "to be most of it</p></div><div class='legal'>all rights {0}</div></body>")

@@ -36,14 +36,17 @@ MIN_SHARE = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|svg|math|textarea|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|template|noscript|iframe|svg|annotation|annotation-xml|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?][^>]*>", re.S | re.I)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s "
-              "samp small span strike strong sub sup time tt u var wbr br".split())
+              "samp small span strike strong sub sup time tt u var wbr br "
+              "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+              "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 #: An open element that the start of another one ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -69,7 +72,8 @@ class Page:
             tag = token[3] and token[3].lower()
             if not tag:
                 continue
-            if tag not in _INLINE:
+            inline = tag in _INLINE or "-" in tag  # custom elements have a hyphen
+            if not inline:
                 block += 1
             elif tag == "br":
                 self.pieces.append((stack[-1], block, " "))
@@ -79,8 +83,8 @@ class Page:
                 continue
             if tag in _VOID:
                 continue
-            ended = _ENDED_BY.get(tag, ()) if tag not in _INLINE else ()
-            if opened["p"] and tag not in _INLINE:
+            ended = _ENDED_BY.get(tag, ())
+            if opened["p"] and not inline:
                 self._close({"p"}, stack, opened)
             if self.tags[stack[-1]] in ended:
                 opened[self.tags[stack.pop()]] -= 1
