@@ -29,6 +29,13 @@ def test_only_whole_names_start_a_skipped_element():
                 "</annotation></semantics></math> holds</article>") == "so x=2 holds"
 
 
+def test_what_encloses_the_main_text_is_no_aside():
+    for start in ("<form id='aspnetForm'>", "<body class='has-sidebar'>", "<div class='content with-sidebar'>"):
+        assert text(f"{start}<nav>menu</nav><article class='post no-sidebar'><p>own text</p></article>") == "own text"
+        assert text(f"{start}<nav>menu</nav><p>own text of the page</p>") == "own text of the page"
+    assert text("<body class='has-sidebar'><article><p>own text</article><div class='comments'><article><p>first!</article></div>") == "own text"
+
+
 def test_templates_of_a_site_are_removed_without_an_article(spark):
     page = ("<body><div class='top'>welcome {0}</div><div class='box{0}'><p>own text of page {0}, which is long enough "
             "to be most of it</p></div><div class='legal'>all rights {0}</div></body>")

@@ -5,7 +5,8 @@ with repeated children counted once and text left out, since menus and adverts k
 while their words change.  Spark counts on how many pages of a host each hash occurs.  Subtrees
 that recur on many of them belong to the template and are deleted.  What is left is cut to the
 page's ``article`` or ``main`` element if it has one, and elements in it that are menus, forms,
-reader comments and the like by their tag, class or id are left out too.
+reader comments and the like by their tag, class or id are left out too.  What encloses the main
+text is kept, whatever its tag or class.
 
 The templates of a host are a short list: each recurs on a tenth of its pages.  They are joined
 to the pages by host, so pages move only if that list is too large for Spark to broadcast.
@@ -95,6 +96,14 @@ class Page:
             stack.append(len(self.tags) - 1)
         if last < len(source):
             self.pieces.append((stack[-1], block, source[last:]))
+        self.own: dict[int, list[str]] = {}  # text that is in no child
+        self.sizes = [0] * len(self.tags)
+        for element, _, piece in self.pieces:
+            if words := " ".join(piece.split()):
+                self.own.setdefault(element, []).append(words)
+                self.sizes[element] += len(words)
+        for i in range(len(self.tags) - 1, 0, -1):
+            self.sizes[self.parents[i]] += self.sizes[i]
 
     def _close(self, tags: set[str], stack: list[int], opened: Counter) -> None:
         while len(stack) > 1:
@@ -114,19 +123,36 @@ class Page:
                 return inside
         return set()
 
+    def _named_aside(self, i: int) -> bool:
+        return bool(self.names[i]) and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", self.names[i]))
+
+    def frame(self, main: set[int]) -> set[int]:
+        """What holds the main text, and so is no aside whatever its tag or name.
+
+        That is the largest main element and all around it; other articles may be comments.
+        Without one, it is each element with half of the page's text or more, but for menus.
+        """
+        if not main:
+            return {i for i, size in enumerate(self.sizes) if 2 * size >= self.sizes[0]
+                    and self.tags[i] not in _ASIDE - {"form"}}
+        at = max((i for i in main if self.parents[i] not in main),
+                 key=lambda i: (not self._named_aside(i), self.sizes[i], -i))
+        found = {0}
+        while at:
+            found.add(at)
+            at = self.parents[at]
+        return found
+
     def structures(self, main: set[int]) -> dict[int, int]:
         """A hash of every subtree that may be template: outside the main text, and not around it.
 
         Without a main element, one that holds half of the page's text or more is no template.
         """
-        sizes, around = [0] * len(self.tags), {0}
-        for element, _, text in self.pieces:
-            sizes[element] += len(text)
+        sizes, around = self.sizes, {0}
         children: list[set[int]] = [set() for _ in self.tags]
         hashes: dict[int, int] = {}
         for i in range(len(self.tags) - 1, 0, -1):
             parent = self.parents[i]
-            sizes[parent] += sizes[i]
             if i in main or i in around:
                 around.add(parent)
                 continue
@@ -141,12 +167,12 @@ class Page:
     def text(self, templates: set[int]) -> str:
         """The blocks of main text that are left without the host's templates."""
         main = self.main()
-        structures = self.structures(main)
+        structures, frame = self.structures(main), self.frame(main)
         gone = [False] * len(self.tags)
         for i in range(1, len(gone)):
-            gone[i] = (gone[self.parents[i]] or structures.get(i) in templates or self.tags[i] in _ASIDE
-                       or bool(self.names[i]) and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", self.names[i]))
-                       or self.tags[i] == "header" and i not in main)
+            gone[i] = (gone[self.parents[i]] or structures.get(i) in templates
+                       or i not in frame and (self.tags[i] in _ASIDE or self._named_aside(i)
+                                              or self.tags[i] == "header" and i not in main))
         blocks: dict[int, list[str]] = {}
         for element, block, piece in self.pieces:
             if not gone[element] and (not main or element in main):
