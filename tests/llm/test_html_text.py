@@ -51,6 +51,15 @@ def test_templates_of_a_site_are_removed_without_an_article(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_classed_paragraphs_are_no_template(spark):
+    words = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge".split()
+    own = [[f"The {a} stands by the {words[(i + k) % 12]}." for k in (1, 2, 3, 4)] for i, a in enumerate(words)]
+    rows = [(i, f"https://site.example/{i}", "<div class='top'>Welcome to the site</div>" + "".join(
+        f"<p class='text'>{t} In <span class='city'>Berlin</span> too.</p>" for t in texts)) for i, texts in enumerate(own)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: "\n\n".join(f"{t} In Berlin too." for t in texts) for i, texts in enumerate(own)}
+
+
 def test_articles_stay_whole_even_if_a_site_repeats_them(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     found = {r.page_id: r.text for r in html_text.page_texts(spark, f"{data_dir}/sf0.01").collect()}

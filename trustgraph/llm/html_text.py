@@ -1,8 +1,8 @@
 """Main text of web pages, by removing each site's template.
 
-Every element subtree outside the main text is hashed by its structure: tags, classes and ids,
-with repeated children counted once and text left out, since menus and adverts keep their form
-while their words change.  Spark counts on how many pages of a host each hash occurs.  Subtrees
+Every element subtree outside the main text is hashed by its tags and its text, with repeated
+children counted once and all numbers alike, since dates and counters change from page to page.
+Paragraphs of equal form but with words of their own thus differ.  Spark counts on how many pages of a host each hash occurs.  Subtrees
 that recur on many of them belong to the template and are deleted.  What is left is cut to the
 page's ``article`` or ``main`` element if it has one, and elements in it that are menus, forms,
 reader comments and the like by their tag, class or id are left out too.  What encloses the main
@@ -18,9 +18,9 @@ other columns are ignored.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -43,6 +43,8 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>", re.S | re.I)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+_DIGITS = re.compile(r"\d+")
+
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s "
               "samp small span strike strong sub sup time tt u var wbr br "
@@ -59,6 +61,10 @@ _ASIDE_NAMES = set("ad ads advert adverts advertisement advertising banner bread
                    "promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 class Page:
     """The elements of a page, in order, and its pieces of text."""
 
@@ -156,12 +162,13 @@ class Page:
             if i in main or i in around:
                 around.add(parent)
                 continue
-            form = f"{self.tags[i]} {self.names[i]} {sorted(children[i])}"
-            hashes[i] = zlib.crc32(form.encode()) << 16 | zlib.crc32(form[::-1].encode()) & 0xFFFF
-            children[parent].add(hashes[i])
-        if not main:
-            hashes = {i: h for i, h in hashes.items() if 2 * sizes[i] < sizes[0]
-                      and (self.names[i] or self.tags[i] in _ASIDE or self.tags[i] == "header")}
+            words = _DIGITS.sub("0", " ".join(self.own.get(i, ())))
+            key = _hash(f"{self.tags[i]} {words} {sorted(children[i])}")
+            children[parent].add(key)
+            in_sentence = self.tags[i] in _INLINE and parent in self.own
+            if (sizes[i] and not in_sentence and (main or 2 * sizes[i] < sizes[0])
+                    and (self.names[i] or self.tags[i] in _ASIDE or self.tags[i] == "header")):
+                hashes[i] = key
         return hashes
 
     def text(self, templates: set[int]) -> str:
