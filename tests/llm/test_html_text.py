@@ -67,3 +67,19 @@ def test_articles_stay_whole_even_if_a_site_repeats_them(spark, data_dir):
         article = re.search("<article>(.*?)</article>", r.html, re.S)[1]
         blocks = (" ".join(html.unescape(re.sub("<[^>]*>", " ", b)).split()) for b in re.split("</?(?:p|h1)>", article))
         assert found[r.page_id] == "\n\n".join(b for b in blocks if b)
+
+
+def test_what_recurs_in_the_articles_of_a_site_is_removed(spark):
+    words = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge".split()
+    box = "<div class='x1'><p>Tell your friends</p><a>Send</a></div>"
+    own = [[f"The {a} stands by the {words[(i + k) % 12]} and waits for rain." for k in (1, 2, 3)] for i, a in enumerate(words)]
+    article = "<article><h2>Summary</h2><p>{}</p>" + box + "<p>{}</p><ul><li>Yes<li>{}</ul><p>Read our terms.</p></article>"
+    pages = [article.format(*texts) for texts in own]
+    copied = "<article>" + "".join(f"<p>Part {w} of a text that the site repeats.</p>" for w in words) + "<p>{}</p></article>"
+    pages += [copied.format("same")] * 8 + [copied.format(w) for w in words]
+    rows = [(i, f"https://site.example/{i}", page) for i, page in enumerate(pages)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    found = {r.page_id: r.text.split("\n\n") for r in found}
+    for i, (a, b, c) in enumerate(own):
+        assert found[i] == ["Summary", a, b, "Yes", c]
+    assert all(len(found[i]) == 13 for i in range(12, len(rows)))

@@ -1,18 +1,18 @@
 """Main text of web pages, by removing each site's template.
 
-Every element subtree outside the main text is hashed by its tags and its text, with repeated
-children counted once and all numbers alike, since dates and counters change from page to page.
-Paragraphs of equal form but with words of their own thus differ.  Spark counts on how many pages of a host each hash occurs.  Subtrees
-that recur on many of them belong to the template and are deleted.  What is left is cut to the
-page's ``article`` or ``main`` element if it has one, and elements in it that are menus, forms,
-reader comments and the like by their tag, class or id are left out too.  What encloses the main
-text is kept, whatever its tag or class.
+Every element subtree is hashed by its tags and its text, with repeated children counted once.
+Outside the main text all numbers are alike, since dates and counters change from page to page.
+Spark counts on how many pages of a host each hash occurs.  Subtrees that recur on many of them,
+such as adverts, notices and share boxes, belong to the template and are deleted, also within the
+page's ``article`` or ``main`` element.  If a page has such an element, only text in it is
+returned.  Menus, forms, reader comments and the like are left out by their tag, class or id too,
+but what encloses the main text is kept, whatever its tag or class.
 
 The templates of a host are a short list: each recurs on a tenth of its pages.  They are joined
 to the pages by host, so pages move only if that list is too large for Spark to broadcast.
 
 Defined results: null or empty html gives an empty text; markup that is never closed ends with
-the page; a missing url is a host of its own; repeated rows count as pages and get equal texts;
+the page; a missing url is a host of its own; repeated rows count as one page and get equal texts;
 other columns are ignored.
 """
 
@@ -53,6 +53,8 @@ _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input i
 #: An open element that the start of another one ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
+#: Elements whose text may recur by itself in different main texts.
+_PARTS = set("h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption".split())
 _MAIN = ("article", "main")
 _ASIDE = set("nav aside footer form menu dialog button select".split())
 #: Words in a class or id that mark a part as no main text.
@@ -150,34 +152,71 @@ class Page:
         return found
 
     def structures(self, main: set[int]) -> dict[int, int]:
-        """A hash of every subtree that may be template: outside the main text, and not around it.
+        """A hash of every subtree that may be template, by its tags and text.
 
-        Without a main element, one that holds half of the page's text or more is no template.
+        In the main text these are whole blocks: headings, cells, list items and words of a
+        sentence may recur in it by themselves.  Elsewhere they are asides and elements with a
+        class, id or role.  What holds half of the text or more is no template.
         """
         sizes, around = self.sizes, {0}
+        whole, parts = self._size_of(main), self._parts()
         children: list[set[int]] = [set() for _ in self.tags]
         hashes: dict[int, int] = {}
         for i in range(len(self.tags) - 1, 0, -1):
-            parent = self.parents[i]
-            if i in main or i in around:
+            parent, tag, inside = self.parents[i], self.tags[i], i in main
+            if i in around or inside and parent not in main:
                 around.add(parent)
                 continue
-            words = _DIGITS.sub("0", " ".join(self.own.get(i, ())))
-            key = _hash(f"{self.tags[i]} {words} {sorted(children[i])}")
+            words = " ".join(self.own.get(i, ()))
+            key = _hash(f"{tag} {words if inside else _DIGITS.sub('0', words)} {sorted(children[i])}")
             children[parent].add(key)
-            in_sentence = self.tags[i] in _INLINE and parent in self.own
-            if (sizes[i] and not in_sentence and (main or 2 * sizes[i] < sizes[0])
-                    and (self.names[i] or self.tags[i] in _ASIDE or self.tags[i] == "header")):
+            if inside:
+                may = 2 * sizes[i] < whole and not parts[i]
+            else:
+                may = ((main or 2 * sizes[i] < whole) and not (tag in _INLINE and parent in self.own)
+                       and (self.names[i] or tag in _ASIDE or tag == "header"))
+            if sizes[i] and may:
                 hashes[i] = key
         return hashes
 
+    def _size_of(self, main: set[int]) -> int:
+        return sum(self.sizes[i] for i in main if self.parents[i] not in main) if main else self.sizes[0]
+
+    def _parts(self) -> list[bool]:
+        """Whether each element is, or fills, a part of a sentence, list or table, or a heading."""
+        found = [False] * len(self.tags)
+        for i, tag in enumerate(self.tags):
+            parent = self.parents[i]
+            found[i] = tag in _INLINE or tag in _PARTS or found[parent] and self.sizes[parent] == self.sizes[i]
+        return found
+
+    def copy_key(self, main: set[int]) -> int:
+        """Equal for pages with the same main text."""
+        return _hash(" ".join(" ".join(piece.split()) for i, _, piece in self.pieces if not main or i in main))
+
+    def _templates(self, main: set[int], templates: set[int]) -> set[int]:
+        """The elements that are template.
+
+        If that is half of the main text or more, the site repeats the article itself, with
+        small changes, and it stays whole.
+        """
+        found = {i for i, key in self.structures(main).items() if key in templates}
+        covered, size = set(), 0
+        for i in sorted(main) if found & main else ():
+            if self.parents[i] in covered:
+                covered.add(i)
+            elif i in found:
+                covered.add(i)
+                size += self.sizes[i]
+        return found - main if 2 * size >= self._size_of(main) else found
+
     def text(self, templates: set[int]) -> str:
         """The blocks of main text that are left without the host's templates."""
         main = self.main()
-        structures, frame = self.structures(main), self.frame(main)
+        found, frame = self._templates(main, templates) if templates else set(), self.frame(main)
         gone = [False] * len(self.tags)
         for i in range(1, len(gone)):
-            gone[i] = (gone[self.parents[i]] or structures.get(i) in templates
+            gone[i] = (gone[self.parents[i]] or i in found
                        or i not in frame and (self.tags[i] in _ASIDE or self._named_aside(i)
                                               or self.tags[i] == "header" and i not in main))
         blocks: dict[int, list[str]] = {}
@@ -193,20 +232,27 @@ def _host(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """``host`` and the hashes of the subtrees that recur on many of its pages."""
+    """``host`` and the hashes of the subtrees that recur on many of its pages.
+
+    Pages with the same main text count once, so an article does not become template by its copies.
+    """
 
     def structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrays.slices(batches, "html"):
-            found = []
+            copies, found = [], []
             for source in part.column(1).to_pylist():
                 page = Page(source or "")
-                found.append(sorted({0, *page.structures(page.main()).values()}))  # 0 counts the pages
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))],
-                                             ["host", "structures"])
+                main = page.main()
+                copies.append(page.copy_key(main))
+                found.append(sorted({0, *page.structures(main).values()}))  # 0 counts the pages
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(copies, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                ["host", "copy", "structures"])
 
     counts = (pages.select(_host(F.col("url")).alias("host"), "html")
-              .mapInArrow(structures, "host string, structures array<bigint>")
-              .select("host", F.explode("structures").alias("structure")).groupBy("host", "structure").count())
+              .mapInArrow(structures, "host string, copy bigint, structures array<bigint>")
+              .select("host", "copy", F.explode("structures").alias("structure")).distinct()
+              .groupBy("host", "structure").count().where((F.col("structure") == 0) | (F.col("count") >= min_pages)))
     counts = saved(counts, "page-structures")
     total = counts.where("structure = 0").select("host", F.col("count").alias("pages"))
     return (counts.where("structure <> 0").join(total, "host")
