@@ -40,14 +40,14 @@ BASE = [
 #: Parts that count only beside a complement.
 WEAK = [
     ("bare_secret", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])"
-                    r"[A-Za-z0-9+/]{32,88}(?![A-Za-z0-9+/])", 0, 32),
+                    r"[A-Za-z0-9+/]{32,}+(?![A-Za-z0-9+/])", 0, 32),
     ("user", r"""(?i)\b(user(?:name)?|login|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)""", 2, 3),
     ("endpoint", r"\b[a-z][a-z0-9+.-]{1,15}://[A-Za-z0-9][^\s\"'<>]*", 0, 10),
 ]
 
 #: For each weak kind, the kinds of which one must be near.
 COMPLEMENTS = {
-    "bare_secret": ["access", "user"],
+    "bare_secret": ["access", "user", "endpoint"],
     "user": ["assign", "bare_secret"],
     "endpoint": ["assign", "access", "bare_secret"],
 }
