@@ -52,7 +52,15 @@ def test_groups_and_links_equal_those_of_all_pairs(spark):
     assert sorted((str(r[0]), str(r[1]), r[2]) for r in found) == want
     kept = ngram_join.keep_one_of_each_group(docs)
     assert kept.schema == docs.schema
-    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(d for d, root, _ in want if d == root)
+    one_each = [d for d, _, links in want if not links] + list({root for _, root, links in want if links})
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(one_each)
+
+
+def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
+    text, near, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("a", "a", "b"))
+    rows = [(1, text), (1, text), (2, near + " end"), (2, other), (3, "c d e f g h"), (3, "c d e f g h")]
+    kept = ngram_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, text), (2, other), (3, "c d e f g h")]
 
 
 def test_empty_table(spark):

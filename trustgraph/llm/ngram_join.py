@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from trustgraph.llm import arrays
 from trustgraph.llm.components import connected_components
-from trustgraph.llm.frames import saved
+from trustgraph.llm.frames import saved, unused_name
 
 NGRAM = 5
 THRESHOLD = 0.8
@@ -226,9 +226,18 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller id in their group."""
-    others = saved(near_duplicates(docs).where("class_id <> doc_id").select("doc_id").distinct(), "ngram-others")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The documents, with only one row of each group: the first of those with the least id.
+
+    Rows are told apart by a number of their own, since several may have the same id.
+    """
+    row = unused_name(docs, "row_number")
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "ngram-rows")
+    keyed = numbered.select(F.when(F.col("doc_id").isNotNull(), F.col(row)).alias("doc_id"), "text")
+    grouped = saved(near_duplicates(keyed).where("n_links > 0").withColumnRenamed("doc_id", row)
+                    .join(numbered.select(row, "doc_id"), row), "ngram-grouped")
+    first = grouped.groupBy("class_id").agg(F.min(F.struct("doc_id", row))[row].alias(row))
+    others = saved(grouped.select(row).join(first, row, "left_anti"), "ngram-others")
+    return numbered.join(others, row, "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
