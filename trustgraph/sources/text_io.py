@@ -28,24 +28,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), "value")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, separator: str = "\n",
+                        file: str = "file_name") -> DataFrame:
     """``file_name, line_no, value`` for every line of the text files under ``path``.
 
     Large files are read in splits by many tasks: the lines of each split are counted first,
     and a line's number is its place in its split plus the lines of the splits before it.
     Lines keep a trailing carriage return; the newline that ends the last line does not make
     an extra empty line.  The result has the shape every line parser here takes (feed, edge
-    list, catalogue CSV).
+    list, catalogue CSV).  ``separator`` ends a line; ``file="file_path"`` tells files by their
+    whole path, in a column of that name.
     """
     split = ["_path", "_block"]
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+    lines = spark.read.text(path, lineSep=separator).select(
+        F.col(f"_metadata.{file}").alias(file), F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"), "value")
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = (lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
               .select(*split, "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before")))
     return lines.join(splits, split).select(
-        "file_name", (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "value")
+        file, (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "value")
 
 
 def write_counts(df: DataFrame, path: str, key: str = "key", n: str = "n",
