@@ -96,8 +96,12 @@ def slices(batches: Iterable[pa.RecordBatch], text: str,
 def find_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Maximal runs of bytes outside ``separators``, never across two texts."""
     data, at = utf8(texts)
-    inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(separators[data], out=inside[:-1])
+    return find_runs(data, at, ~separators[data])
+
+
+def find_runs(data: np.ndarray, at: np.ndarray, chosen: np.ndarray) -> Words:
+    """Maximal runs of ``chosen`` bytes, never across two texts; texts begin ``at`` these bytes."""
+    inside = np.append(chosen, False)
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = at[:-1][at[:-1] < at[1:]]
@@ -163,6 +167,15 @@ def cover(n: int, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     return np.cumsum(change)[:n] > 0
 
 
+def spell(words: Words, which: np.ndarray, fold: np.ndarray | None = None) -> pa.Array:
+    """The words at the indexes ``which`` as strings; ``fold`` maps bytes first."""
+    sizes = words.ends[which] - words.starts[which]
+    data = words.data[ranges(words.starts[which], sizes)]
+    at = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(
+        len(which), pa.py_buffer(at), pa.py_buffer(data if fold is None else fold[data])).cast(pa.string())
+
+
 def per_text(words: Words, flags: np.ndarray) -> np.ndarray:
     """How many words of each text are flagged."""
     total = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
