@@ -46,7 +46,8 @@ def read_numbered_lines(spark: SparkSession, path: str, separator: str = "\n",
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = (lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
               .select(*split, "_first", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before")))
-    return lines.join(splits, split).select(
+    # One row per split: no more than the scan's tasks, which Spark's driver keeps track of anyway.
+    return lines.join(F.broadcast(splits), split).select(
         file, (F.col("_id") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "value")
 
 
