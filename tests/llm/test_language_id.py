@@ -30,3 +30,9 @@ def test_odd_rows(spark):
     assert language_id.learn_dictionaries(labelled.limit(0)) == {}
     nothing = language_id.identify_languages(docs, {}).where(F.col("lang_pred") != "und")
     assert nothing.count() == 0
+
+
+def test_repeated_rows_do_not_remove_a_language(spark):
+    rows = [(lang, f"{lang} {lang * 3} {lang * 5}") for lang in ("ab", "cd", "ef", "gh") for _ in range(3000)]
+    learned = language_id.learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"), rows=2)
+    assert set(learned) == {"ab", "cd", "ef", "gh"}

@@ -11,7 +11,6 @@ from trustgraph.llm import packing
 
 RANKS = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
 REFERENCE = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-REFERENCE.encode_special_tokens = True
 
 
 def encode(text):
@@ -20,7 +19,7 @@ def encode(text):
 
 def test_chunks_give_the_same_tokens_as_whole_texts():
     rng = random.Random(1)
-    texts = [None, "", " ", "a  ", "x   y　 z", "it's 's", "\n\nabc\n", "é è  ü ", "<|endoftext|> x", "\u0085 q", "🙂 🙂"]
+    texts = [None, "", " ", "a  ", "x   y　 z", "it's 's", "\n\nabc\n", "é è  ü ", "<|endoftext|> x", "a <|endoftext|>", "b<|endoftext|>\n\n <|endoftext|>c d", "\u0085 q", "🙂 🙂"]
     texts += ["".join(rng.choice([" ", "  ", "\n", "a", "é", "\xa0", " ", "9", "$", "'s", "\x1f", "\t", "　"])
                       for _ in range(rng.randrange(1, 30))) for _ in range(1500)]
     with open(RANKS, "rb") as f:
@@ -61,3 +60,9 @@ def test_pieces_tile_documents_and_sequences(spark):
         assert all(t in want for t in texts) and max(map(len, texts)) == max(map(len, want))
     assert sum(r.length for r in packing.pack_documents(docs, RANKS).collect()) == sum(map(len, want))
     assert packing.pack_documents(docs.limit(0), RANKS).count() == 0
+
+
+def test_many_small_partitions_leave_little_padding(spark):
+    docs = spark.range(1000).selectExpr("id doc_id", "repeat('word ', 300) text").repartition(100)
+    rows = packing.pack_documents(docs, RANKS).collect()
+    assert len({r.sequence_id for r in rows}) <= 1.2 * sum(r.length for r in rows) / 2048

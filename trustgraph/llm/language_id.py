@@ -8,12 +8,12 @@ a longer search for matches; if the lead stays narrow, the answer is not accepte
 Upper and lower case count as the same; ASCII digits and punctuation are left out.
 
 Only the dictionaries are learned, from a bounded sample of labelled rows: about
-``SAMPLE_ROWS`` rows of each language, ``SAMPLE_CHARS`` characters of each, cut to
-``DICTIONARY_BYTES``.  They are all that is sent to the tasks.  Texts are compressed whole, in
+``SAMPLE_ROWS`` different texts of each language, ``SAMPLE_CHARS`` characters of each, in random
+order, cut to ``DICTIONARY_BYTES``.  They are all that is sent to the tasks.  Texts are compressed whole, in
 pieces that each start from the dictionary, so the end of a long text counts like its beginning.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0, as is every text
-if no labelled row exists; ties go to the language with more labelled rows; labelled rows without a
+if no labelled row exists; ties go to the language with more different texts; labelled rows without a
 language or text are ignored; repeated rows get equal answers.
 """
 
@@ -51,21 +51,23 @@ def learn_dictionaries(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int
                        most_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """Sample text of every language in ``labelled`` (columns lang and text), common ones first.
 
-    Rows are chosen by a hash of their text, with a chance that makes the expected number of
-    rows the same for every language, however common it is.
+    Texts are chosen by a hash, with a chance that makes the expected number of different ones the
+    same for every language, however common it is.  Each language gets at least one.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    counts = dict(usable.groupBy("lang").count().collect())
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        "lang", "text", F.pmod(F.xxhash64("text"), F.lit(1 << 62)).alias("draw"))
+    counts = {lang: (n, least) for lang, n, least in usable.select("lang", "draw").distinct().groupBy("lang").agg(
+        F.count(F.lit(1)), F.min("draw")).collect()}
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows / n))])
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    parts = defaultdict(set)
-    for lang, text in (usable.where(chance < F.element_at(share, F.col("lang")))
-                       .select("lang", F.substring("text", 1, chars)).distinct().collect()):
-        parts[lang].add(text)
-    return {lang: _plain("\n".join(sorted(parts[lang])))[:most_bytes]
-            for lang in sorted(parts, key=lambda x: (-counts[x], x))}
+    limit = F.create_map(*[F.lit(x) for lang, (n, least) in counts.items()
+                           for x in (lang, max(least, int(min(1.0, rows / n) * (1 << 62))))])
+    parts = defaultdict(dict)
+    for lang, draw, text in (usable.where(F.col("draw") <= F.element_at(limit, F.col("lang")))
+                             .select("lang", "draw", F.substring("text", 1, chars)).distinct().collect()):
+        parts[lang][draw] = text
+    return {lang: _plain("\n".join(text for _, text in sorted(parts[lang].items())))[:most_bytes]
+            for lang in sorted(parts, key=lambda x: (-counts[x][0], x))}
 
 
 def _compressors(dictionaries: dict[str, bytes], level: int) -> list[zstandard.ZstdCompressor]:

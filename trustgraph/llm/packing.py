@@ -35,6 +35,10 @@ SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 #: Tokens that a task holds before it packs them.
 GROUP_TOKENS = 8 << 20
+#: Text of a task at least, in bytes, as far as the documents go: small tasks leave more padding.
+TASK_BYTES = 8 << 20
+#: Text that stands for one token, and its id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces of text whose tokens a worker remembers.
 CACHED_CHUNKS = 400_000
 
@@ -60,7 +64,8 @@ class ChunkTokenizer:
     def __init__(self, ranks: bytes):
         """``ranks``: lines of a token in base64 and its id, lower ids merged first."""
         ids = {base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())}
-        self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
+        self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ids, special_tokens=SPECIAL_TOKENS)
+        ids |= {text.encode(): i for text, i in SPECIAL_TOKENS.items()}
         self.token_bytes = np.zeros(max(ids.values()) + 1, np.int64)
         self.token_bytes[list(ids.values())] = [len(x) for x in ids]
         self._forget()
@@ -69,17 +74,18 @@ class ChunkTokenizer:
         self.known: dict[int, int] = {}
         self.begins, self.sizes, self.ids = (np.zeros(0, np.int64) for _ in range(3))
 
+    def _encode(self, data: np.ndarray) -> list[int]:
+        return self.encoding.encode(data.tobytes().decode(), allowed_special="all")
+
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Tokenize new chunks: those between two words as one text, those at an end alone."""
         inner = arrays.WHITE_SPACE[data[starts]] & _CUT_AFTER[data[ends - 1]]
-        joined = data[arrays.ranges(starts[inner], (ends - starts)[inner])].tobytes().decode()
-        ids = np.array(self.encoding.encode_ordinary(joined), np.int64)
+        ids = np.array(self._encode(data[arrays.ranges(starts[inner], (ends - starts)[inner])]), np.int64)
         until = np.cumsum((ends - starts)[inner])
         last = np.searchsorted(np.cumsum(self.token_bytes[ids]), until) + 1
         sizes = np.empty(len(starts), np.int64)
         sizes[inner] = np.diff(last, prepend=0)
-        alone = [self.encoding.encode_ordinary(data[s:e].tobytes().decode())
-                 for s, e in zip(starts[~inner], ends[~inner])]
+        alone = [self._encode(data[s:e]) for s, e in zip(starts[~inner], ends[~inner])]
         sizes[~inner] = [len(x) for x in alone]
         begins = np.empty(len(starts), np.int64)
         begins[inner] = last - sizes[inner]
@@ -213,7 +219,8 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TO
         if ids:
             yield _packed(ids, np.concatenate(tokens), np.concatenate(counts), capacity, free)[0]
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.select("doc_id", "text").coalesce(1 + size // TASK_BYTES).mapInArrow(pack, PIECES)
 
 
 def token_sequences(spark: SparkSession, base: str) -> DataFrame:

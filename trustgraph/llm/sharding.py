@@ -28,13 +28,8 @@ BLOCK_ROWS = 50_000
 
 def rendezvous_shard(key: Column, weights: list[float]) -> Column:
     """The number of the shard that wins ``key``; ``weights`` has one entry for each shard."""
-    equal = len(set(weights)) == 1
-
     def draw(shard: int) -> Column:
-        value = F.xxhash64(key, F.lit(shard))
-        if equal:
-            return value
-        uniform = (F.shiftrightunsigned(value, 11) + 0.5) / float(1 << 53)
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + 0.5) / float(1 << 53)
         return -F.lit(float(weights[shard])) / F.ln(uniform)
 
     draws = F.array(*map(draw, range(len(weights))))
