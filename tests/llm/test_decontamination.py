@@ -2,8 +2,10 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
+
 from tests.llm.rows import odd_documents, random_text
-from trustgraph.llm import decontamination
+from trustgraph.llm import arrays, decontamination
 
 
 def words(text):
@@ -51,3 +53,26 @@ def test_neighbouring_windows_join_into_the_longest_match(spark):
     assert row.longest_match == 30
     assert [tuple(m) for m in row.matches] == [("7", 1, 30)]
     assert decontamination.contamination_report(docs, tests.limit(0)).first().n_hit == 0
+
+
+def test_longest_matches_equal_those_of_comparing_all_places():
+    rng = random.Random(5)
+    items = [random_text(rng, rng.choice([13, 30, 60]), 2) for _ in range(12)]
+    docs = [random_text(rng, 50, 2) + rng.choice(items) for _ in range(12)]
+    found = decontamination.search(arrays.find_words(pa.array(docs), arrays.NOT_ALPHANUMERIC),
+                                   decontamination.Benchmark.of(items))
+    got = {(doc, start): length for doc, _, start, length in zip(*(x.tolist() for x in found[:4]), strict=True)}
+    want = {}
+    for d, doc in enumerate(map(words, docs)):
+        longest = [max(next((n for n, (x, y) in enumerate(zip(doc[i:], item[j:])) if x != y), min(len(doc) - i, len(item) - j))
+                       for item in map(words, items) for j in range(len(item))) for i in range(len(doc))]
+        want |= {(d, i): n for i, n in enumerate(longest) if n >= 13 and (i == 0 or longest[i - 1] != n + 1)}
+    assert got == want
+
+
+def test_texts_that_repeat_one_word_take_little_memory(spark):
+    docs = spark.createDataFrame([(1, "no " * 100_000), (2, "yes " * 50)], "doc_id long, text string")
+    tests = spark.createDataFrame([(i, "no " * 2000) for i in range(20)], "item_id long, text string")
+    rows = {r.doc_id: r for r in decontamination.contamination_report(docs, tests).drop("matches").collect()}
+    assert (rows[1].n_hit, rows[1].n_items, rows[1].longest_match) == (100_000, 20, 2000)
+    assert rows[2].n_hit == 0

@@ -1,5 +1,7 @@
 import html
+import random
 import re
+from collections import Counter
 
 from trustgraph.llm import html_text
 
@@ -73,7 +75,7 @@ def test_what_recurs_in_the_articles_of_a_site_is_removed(spark):
     words = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge".split()
     box = "<div class='x1'><p>Tell your friends</p><a>Send</a></div>"
     own = [[f"The {a} stands by the {words[(i + k) % 12]} and waits for rain." for k in (1, 2, 3)] for i, a in enumerate(words)]
-    article = "<article><h2>Summary</h2><p>{}</p>" + box + "<p>{}</p><ul><li>Yes<li>{}</ul><p>Read our terms.</p></article>"
+    article = "<article><h2>Summary</h2><p>{}</p>" + box + "<p>{}</p><ul><li>Yes<li>{}</ul><p><a href='/terms'>Read our terms.</a></p><p>Serves 4.</p></article>"
     pages = [article.format(*texts) for texts in own]
     copied = "<article>" + "".join(f"<p>Part {w} of a text that the site repeats.</p>" for w in words) + "<p>{}</p></article>"
     pages += [copied.format("same")] * 8 + [copied.format(w) for w in words]
@@ -81,5 +83,34 @@ def test_what_recurs_in_the_articles_of_a_site_is_removed(spark):
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     found = {r.page_id: r.text.split("\n\n") for r in found}
     for i, (a, b, c) in enumerate(own):
-        assert found[i] == ["Summary", a, b, "Yes", c]
+        assert found[i] == ["Summary", a, b, "Yes", c, "Serves 4."]
     assert all(len(found[i]) == 13 for i in range(12, len(rows)))
+
+
+def test_names_made_from_headings_remove_nothing():
+    assert text("<article><section id='navigation'><p>By the stars.</p></section></article>") == "By the stars."
+    assert text("<article><h2 id='social-effects'>Social effects</h2><p>Few.</p></article>") == "Social effects\n\nFew."
+    assert text("<article><div class='article-header'><h1>Title</h1></div><p>Text</p></article>") == "Title\n\nText"
+
+
+def test_parts_of_names_count_only_if_a_site_uses_them_often(spark):
+    words = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge".split()
+    page = ("<article><h1>On {0}</h1><p>The {0} stands here, and many have seen it.</p><div class='{1}'>Is {0} for all?</div>"
+            "<div class='reader-comments'>I like {0}</div><div class='werbung'><p>Jetzt kaufen</p></div></article>")
+    rows = [(i, "https://site.example/", page.format(w, "social-effects" if i == 3 else "plain")) for i, w in enumerate(words)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        i: f"On {w}\n\nThe {w} stands here, and many have seen it.\n\nIs {w} for all?" for i, w in enumerate(words)}
+
+
+def test_template_counts_equal_those_of_a_plain_count(spark):
+    rng = random.Random(2)
+    boxes = [f"<div class='b'>box {chr(97 + i) * 3}</div>" for i in range(8)]
+    rows = [(f"h{rng.randrange(3)}", "".join(b for i, b in enumerate(boxes) if rng.random() < i / 8) + f"<p>page {chr(97 + n % 26)}{n // 26 * 'x'}")
+            for n in range(60)]
+    pages = spark.createDataFrame([(f"http://{h}/", page) for h, page in rows], "url string, html string")
+    found = {r.host: set(r.templates) - {0} for r in html_text.site_templates(pages, 5, 0.5).collect()}
+    for host in ("h0", "h1", "h2"):
+        own = [set(html_text.Page(p).structures(set()).values()) for h, p in rows if h == host]
+        counts = Counter(key for keys in own for key in keys)
+        assert found[host] == {key for key, n in counts.items() if n >= 5 and 2 * n >= len(own)}

@@ -1,16 +1,17 @@
-"""Benchmark passages in training documents, found by searching suffix arrays.
+"""Benchmark passages in training documents, found with suffix arrays.
 
-Every task sorts the word suffixes of the documents it reads by the hash of their first
-words and looks up each benchmark suffix there by binary search.  Matches next to each other
-on the same alignment join into the longest verbatim match.  A document is contaminated when
-at least one word in twenty lies in a matched window.
+Every task looks up the windows of the documents it reads among those of the benchmark.  Where some
+occur, it sorts the word suffixes of these documents and finds the place of each benchmark suffix
+among them by binary search.  Neighbours in that order have the longest common beginnings, so they
+give the longest verbatim match from each word on, and where it lies.  A document is contaminated
+when at least one word in twenty lies in a matched window.
 
 A window is 13 words, or the whole item if that is shorter.  Letters A-Z count as lower case;
 words are runs of ASCII letters, digits and non-ASCII characters.
 
 The benchmark goes to every task in blocks of at most ``BLOCK_BYTES`` of text, one pass over
 the documents for each block, so neither its size nor the corpus is limited by memory.
-Documents are never shuffled.
+Documents are never shuffled.  Memory grows with the words of a text, however often they repeat.
 
 Defined results: a null or empty document has no words and is clean; items that are null or
 hold no word match nothing; repeated documents are judged row by row; items with the same id
@@ -23,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 
 from trustgraph.llm import arrays
 from trustgraph.llm.frames import saved, unused_name
+from trustgraph.llm.quality_rules import suffix_array
 
 WINDOW = 13
 #: Benchmark text that one pass over the documents searches for.
@@ -41,114 +44,189 @@ _MATCH_TYPE = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int32()),
 
 
 @dataclass
-class TestWindows:
-    """The windows of one length in a block of benchmark items, sorted by hash."""
+class Texts:
+    """The word hashes of many texts in a row, with an end mark after each that equals no other."""
+
+    hashes: np.ndarray
+    begins: np.ndarray  # where each text begins; one more than there are texts
+    depth: int  # common beginnings are shorter than 2 ** depth words
+
+    @classmethod
+    def of(cls, words: arrays.Words, first_mark: int, depth: int) -> Texts:
+        n = len(words.counts)
+        marks = arrays.mix(np.arange(first_mark, first_mark + n, dtype=np.uint64))
+        return cls(np.insert(arrays.hash_words(words, arrays.LOWER), words.offsets[1:], marks),
+                   words.offsets + np.arange(n + 1), depth)
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where windows of ``length`` words begin, and their hashes."""
+        at = arrays.ranges(self.begins[:-1], np.maximum(np.diff(self.begins) - length, 0))
+        return at, arrays.hash_windows(self.hashes, length)[at]
+
+    def text_of(self, at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.begins, at, "right") - 1
+
+    @cached_property
+    def blocks(self) -> list[np.ndarray]:
+        """Hashes of all runs of 1, 2, 4 and so on words."""
+        return [arrays.hash_windows(self.hashes, 1 << i) for i in range(self.depth)]
+
+
+def common_words(a: Texts, i: np.ndarray, b: Texts, j: np.ndarray) -> np.ndarray:
+    """How many words from ``i`` on in ``a`` are those from ``j`` on in ``b``."""
+    common = np.zeros(len(i), np.int64)
+    for power in reversed(range(b.depth)):
+        left, right = a.blocks[power], b.blocks[power]
+        fits = np.flatnonzero((i + common < len(left)) & (j + common < len(right)))
+        common[fits[left[(i + common)[fits]] == right[(j + common)[fits]]]] += 1 << power
+    return common
+
+
+@dataclass
+class Windows:
+    """The different windows of one length in the benchmark, sorted by hash, and the items of each."""
 
     length: int
     hashes: np.ndarray
-    begins: np.ndarray  # first place of each hash in items and places, and their end
+    begins: np.ndarray
     items: np.ndarray
-    places: np.ndarray  # word at which the window begins, counted over all items
-
-
-def test_windows(texts: list[str | None], window: int = WINDOW) -> list[TestWindows]:
-    """Index the windows of all items, by length: full windows and those of short items."""
-    words = arrays.find_words(pa.array(texts, pa.string()), arrays.NOT_ALPHANUMERIC)
-    hashes, counts = arrays.hash_words(words, arrays.LOWER), words.counts
-    out = []
-    for length in np.unique(np.minimum(counts[counts > 0], window)):
-        chosen = np.minimum(counts, window) == length
-        places = arrays.window_starts(words, int(length))
-        items = np.searchsorted(words.offsets, places, "right") - 1
-        places, items = places[chosen[items]], items[chosen[items]]
-        keys = arrays.hash_windows(hashes, int(length))[places]
-        order, begins = arrays.group_equal(keys)
-        out.append(TestWindows(int(length), keys[order][begins], np.append(begins, len(keys)),
-                               items[order], places[order]))
-    return out
 
 
-def search(words: arrays.Words, tests: list[TestWindows]) -> tuple[np.ndarray, ...]:
-    """All longest matches: document, item, first word within the document, words."""
-    hashes = arrays.hash_words(words, arrays.LOWER)
-    found = []
-    for test in tests:
-        at = arrays.window_starts(words, test.length)
-        suffixes = arrays.hash_windows(hashes, test.length)[at]
-        low = np.uint64((1 << len(at).bit_length()) - 1)
-        order = np.sort((suffixes & ~low) | np.arange(len(at), dtype=np.uint64))
-        first = np.searchsorted(order, test.hashes & ~low)
-        sizes = np.searchsorted(order, test.hashes | low, "right") - first
-        which = np.repeat(np.arange(len(sizes)), sizes)
-        hits = (order[arrays.ranges(first, sizes)] & low).astype(np.int64)
-        same = suffixes[hits] == test.hashes[which]  # the sorted keys hold the upper bits only
-        hits, which = at[hits[same]], which[same]
-        copies = np.diff(test.begins)[which]
-        where = arrays.ranges(test.begins[which], copies)
-        hits = np.repeat(hits, copies)
-        found.append(_join_neighbours(hits, test.items[where], test.places[where], test.length))
-    hits, items, lengths = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
-    docs = np.searchsorted(words.offsets, hits, "right") - 1
-    return docs, items, hits - words.offsets[docs], lengths
-
-
-def _join_neighbours(hits: np.ndarray, items: np.ndarray, places: np.ndarray,
-                     length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows that follow each other in both texts are one longer match.
-
-    Places grow over all items and windows never cross texts, so equal distances between
-    neighbouring hits mean the same item and the same document.
+@dataclass
+class Benchmark:
+    """A block of benchmark items."""
+
+    window: int
+    texts: Texts
+    windows: list[Windows]  # full windows, and those of short items
+    suffixes: np.ndarray  # where full windows begin, sorted by the words from there on
+    keys: np.ndarray  # hashes of these windows
+
+    @classmethod
+    def of(cls, items: list[str | None], window: int = WINDOW) -> Benchmark:
+        words = arrays.find_words(pa.array(items, pa.string()), arrays.NOT_ALPHANUMERIC)
+        texts = Texts.of(words, 1 << 62, int(words.counts.max(initial=0)).bit_length())
+        sizes = np.minimum(words.counts, window)
+        found = []
+        for length in np.unique(sizes[sizes > 0]).tolist():
+            at, keys = texts.windows(length)
+            items_at = texts.text_of(at)
+            chosen = np.lexsort((items_at, keys))
+            chosen = chosen[sizes[items_at[chosen]] == length]
+            keys, items_at = keys[chosen], items_at[chosen]
+            new = np.ones(len(keys), bool)  # an item counts once for equal windows
+            new[1:] = (keys[1:] != keys[:-1]) | (items_at[1:] != items_at[:-1])
+            hashes, begins = np.unique(keys[new], return_index=True)
+            found.append(Windows(length, hashes, np.append(begins, new.sum()), items_at[new]))
+        at, keys = texts.windows(window)
+        full = np.full(len(texts.hashes), -1)
+        full[at] = np.arange(len(at))
+        suffixes = suffix_array(texts.hashes)[0]
+        suffixes = suffixes[full[suffixes] >= 0]
+        return cls(window, texts, found, suffixes, keys[full[suffixes]])
+
+
+def _longest(docs: Texts, hits: np.ndarray, keys: np.ndarray, tests: Benchmark) -> tuple[np.ndarray, np.ndarray]:
+    """The longest match from each word of ``hits`` on, and an item that holds it.
+
+    A benchmark window begins at each of them; ``keys`` are the hashes of these windows.
     """
-    order = np.lexsort((hits, hits - places))
-    hits, items, places = hits[order], items[order], places[order]
-    new = np.ones(len(hits), bool)
-    new[1:] = (np.diff(hits) != 1) | (np.diff(places) != 1) | (np.diff(items) != 0)
-    begins = np.flatnonzero(new)
-    return hits[begins], items[begins], np.diff(np.append(begins, len(hits))) + length - 1
-
-
-def _searcher(ids: list[str | None], tests: list[TestWindows], text: str, matches: str,
+    some = np.unique(docs.text_of(hits))
+    part = arrays.ranges(docs.begins[some], (docs.begins[some + 1] - docs.begins[some]))
+    shard = Texts(docs.hashes[part], np.zeros(0, np.int64), tests.texts.depth)
+    hits = np.searchsorted(part, hits)
+    suffixes = suffix_array(shard.hashes)[0]
+    wanted = tests.suffixes[np.isin(tests.keys, keys)]
+    low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), len(suffixes))
+    while len(still := np.flatnonzero(low < high)):
+        middle = (low[still] + high[still]) // 2
+        i, j = suffixes[middle], wanted[still]
+        common = common_words(shard, i, tests.texts, j)
+        less = shard.hashes[i + common] < tests.texts.hashes[j + common]
+        low[still[less]] = middle[less] + 1
+        high[still[~less]] = middle[~less]
+    rank = np.empty(len(suffixes), np.int64)
+    rank[suffixes] = np.arange(len(suffixes))
+    after = np.searchsorted(low, rank[hits], "right")
+    near = [wanted[np.clip(after - i, 0, len(wanted) - 1)] for i in (0, 1)]
+    sizes = [common_words(shard, hits, tests.texts, j) for j in near]
+    return np.maximum(*sizes), tests.texts.text_of(np.where(sizes[0] >= sizes[1], *near))
+
+
+def search(words: arrays.Words, tests: Benchmark) -> tuple[np.ndarray, ...]:
+    """Longest matches (document, item, first word, words), and each document's items (both)."""
+    docs = Texts.of(words, 1 << 61, tests.texts.depth)
+    matches, pairs = [np.zeros((4, 0), np.int64)], [np.zeros((2, 0), np.int64)]
+    for windows in tests.windows:
+        at, keys = docs.windows(windows.length)
+        which = np.minimum(np.searchsorted(windows.hashes, keys), len(windows.hashes) - 1)
+        same = windows.hashes[which] == keys
+        hits, which, keys = at[same], which[same], keys[same]
+        if not len(hits):
+            continue
+        owner = docs.text_of(hits)
+        doc, window = np.divmod(np.unique(owner * len(windows.hashes) + which), len(windows.hashes))
+        sizes = windows.begins[window + 1] - windows.begins[window]
+        pairs.append(np.unique([np.repeat(doc, sizes), windows.items[arrays.ranges(windows.begins[window], sizes)]], axis=1))
+        if windows.length == tests.window:
+            lengths, items = _longest(docs, hits, keys, tests)
+        else:
+            lengths, items = np.full(len(hits), windows.length), windows.items[windows.begins[which]]
+        new = np.ones(len(hits), bool)  # else it is the rest of the match one word before
+        new[1:] = (np.diff(hits) != 1) | (np.diff(lengths) != -1)
+        matches.append(np.array([owner, items, hits - docs.begins[owner], lengths])[:, new])
+    return *np.concatenate(matches, axis=1), *np.unique(np.concatenate(pairs, axis=1), axis=1)
+
+
+def _lists(docs: np.ndarray, values: pa.Array, n: int) -> pa.Array:
+    """One list of ``values`` for each of ``n`` documents, from rows in any order."""
+    order = np.argsort(docs, kind="stable")
+    ends = np.searchsorted(docs[order], np.arange(n + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values.take(pa.array(order)))
+
+
+def _searcher(ids: list[str | None], tests: Benchmark, text: str, found: tuple[str, str],
               n_words: str, keep: list[str]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array(ids, object)
+        names = pa.array(ids, pa.string())
         for part in arrays.slices(batches, text):
             words = arrays.find_words(part.column(part.schema.get_field_index(text)),
                                       arrays.NOT_ALPHANUMERIC)
-            docs, items, starts, lengths = search(words, tests)
-            order = np.argsort(docs, kind="stable")
-            rows = pa.StructArray.from_arrays(
-                [pa.array(names[items[order]], pa.string()), pa.array(starts[order], pa.int32()),
-                 pa.array(lengths[order], pa.int32())], ["item", "start", "length"])
-            ends = np.searchsorted(docs[order], np.arange(len(part) + 1))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rows)
-            if matches in part.schema.names:  # found by earlier passes
-                before = part.column(part.schema.get_field_index(matches)).to_pylist()
-                lists = pa.array([a + b for a, b in zip(before, lists.to_pylist())], _MATCH_TYPE)
+            docs, items, starts, lengths, owners, held = search(words, tests)
+            rows = pa.StructArray.from_arrays([names.take(pa.array(items)), pa.array(starts, pa.int32()),
+                                               pa.array(lengths, pa.int32())], ["item", "start", "length"])
+            lists = [_lists(docs, rows, len(part)).cast(_MATCH_TYPE),
+                     _lists(owners, names.take(pa.array(held)), len(part))]
+            for i, name in enumerate(found):
+                if name in part.schema.names:  # found by earlier passes
+                    before = part.column(part.schema.get_field_index(name)).to_pylist()
+                    lists[i] = pa.array([a + b for a, b in zip(before, lists[i].to_pylist())], lists[i].type)
             columns = [part.column(part.schema.get_field_index(c)) for c in keep]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(words.counts), lists.cast(_MATCH_TYPE)],
-                                             [*keep, n_words, matches])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(words.counts), *lists], [*keep, n_words, *found])
     return run
 
 
-def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str], matches: str, n_words: str,
+def find_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str], found: tuple[str, str], n_words: str,
                  text: str = "text", window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The columns ``keep`` of every document, its number of words and its matches."""
+    """The columns ``keep`` of every document, and its number of words.
+
+    ``found`` names two more columns: its longest matches, and the items that it holds windows of.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
-    found = docs.select(*dict.fromkeys([*keep, text]))
+    out = docs.select(*dict.fromkeys([*keep, text]))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         last = block == blocks - 1
         kept = keep if last else list(dict.fromkeys([*keep, text]))
         fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-        found = found.mapInArrow(
-            _searcher([r[0] for r in rows], test_windows([r[1] for r in rows], window),
-                      text, matches, n_words, kept),
-            f"{fields}, `{n_words}` bigint, `{matches}` {MATCHES}")
+        out = out.mapInArrow(
+            _searcher([r[0] for r in rows], Benchmark.of([r[1] for r in rows], window), text, found, n_words, kept),
+            f"{fields}, `{n_words}` bigint, `{found[0]}` {MATCHES}, `{found[1]}` array<string>")
         if not last:
-            found = saved(found, "benchmark-matches")
-    return found
+            out = saved(out, "benchmark-matches")
+    return out
 
 
 def words_hit(matches: Column) -> Column:
@@ -168,8 +246,8 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                          block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: words hit, items found, the longest match, and the verdict."""
-    items = F.array_sort(F.array_distinct(F.filter(F.col("matches")["item"], lambda x: x.isNotNull())))
-    return (find_matches(docs, benchmark, ["doc_id"], "matches", "n_words", window=window,
+    items = F.array_sort(F.array_distinct(F.filter("items", lambda x: x.isNotNull())))
+    return (find_matches(docs, benchmark, ["doc_id"], ("matches", "items"), "n_words", window=window,
                          block_bytes=block_bytes)
             .withColumns({"n_hit": words_hit(F.col("matches")), "items": items,
                           "longest_match": F.coalesce(F.array_max(F.col("matches")["length"]), F.lit(0))})
@@ -181,8 +259,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns."""
-    matches, n_words = unused_name(docs, "matches"), unused_name(docs, "n_words")
-    found = find_matches(docs, benchmark, docs.columns, matches, n_words)
+    matches, items, n_words = (unused_name(docs, name) for name in ("matches", "items", "n_words"))
+    found = find_matches(docs, benchmark, docs.columns, (matches, items), n_words)
     return found.where(~is_contaminated(words_hit(F.col(matches)), F.col(n_words))).select(docs.columns)
 
 

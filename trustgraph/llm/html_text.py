@@ -3,10 +3,15 @@
 Every element subtree is hashed by its tags and its text, with repeated children counted once.
 Outside the main text all numbers are alike, since dates and counters change from page to page.
 Spark counts on how many pages of a host each hash occurs.  Subtrees that recur on many of them,
-such as adverts, notices and share boxes, belong to the template and are deleted, also within the
-page's ``article`` or ``main`` element.  If a page has such an element, only text in it is
-returned.  Menus, forms, reader comments and the like are left out by their tag, class or id too,
-but what encloses the main text is kept, whatever its tag or class.
+such as adverts, notices and share boxes, belong to the template and are deleted.  Within the page's
+``article`` or ``main`` element one sign is not enough, since sentences may recur in articles too: there,
+a recurring part is deleted only if it is also a box of its own, or mostly links.  If a page has such an
+element, only text in it is returned.
+
+Menus, forms, reader comments and the like are left out by their tag, class or id too.  A class that only
+contains such a word, like ``reader-comments``, counts only if elements with that tag and class recur on
+the host, as far as the host has enough pages to tell.  Headings, what holds the page's title, and what
+encloses the main text are kept, whatever their names.
 
 The templates of a host are a short list: each recurs on a tenth of its pages.  They are joined
 to the pages by host, so pages move only if that list is too large for Spark to broadcast.
@@ -41,7 +46,7 @@ _TOKEN = re.compile(
     r"|<(script|style|template|noscript|iframe|svg|annotation|annotation-xml|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?][^>]*>", re.S | re.I)
-_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAME = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 _DIGITS = re.compile(r"\d+")
 
@@ -55,6 +60,9 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
              "th": {"td", "th"}, "option": {"option"}}
 #: Elements whose text may recur by itself in different main texts.
 _PARTS = set("h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption figcaption".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements of running text: that one recurs and has a class does not make it a box.
+_PROSE = _HEADINGS | set("p blockquote pre figure dl".split())
 _MAIN = ("article", "main")
 _ASIDE = set("nav aside footer form menu dialog button select".split())
 #: Words in a class or id that mark a part as no main text.
@@ -72,6 +80,7 @@ class Page:
 
     def __init__(self, source: str):
         self.tags, self.names, self.parents = ["html"], [""], [0]
+        self.labels: list[list[str]] = [[]]  # names that may tell what an element is for
         self.pieces: list[tuple[int, int, str]] = []  # element, block, text
         stack, opened, block, last = [0], Counter(), 0, 0
         for token in _TOKEN.finditer(source):
@@ -99,7 +108,11 @@ class Page:
                 opened[self.tags[stack.pop()]] -= 1
             self.parents.append(stack[-1])
             self.tags.append(tag)
-            self.names.append(" ".join("".join(m) for m in _NAME.findall(token[4])).lower() if "=" in token[4] else "")
+            names = [(m[0].lower(), "".join(m[1:]).lower()) for m in _NAME.findall(token[4])] if "=" in token[4] else ()
+            self.names.append(" ".join(value for _, value in names))
+            # Site generators make the ids of headings and sections from their text.
+            self.labels.append([] if tag in _HEADINGS else [
+                label for kind, value in names if kind != "id" or tag != "section" for label in value.split()])
             opened[tag] += 1
             stack.append(len(self.tags) - 1)
         if last < len(source):
@@ -110,8 +123,12 @@ class Page:
             if words := " ".join(piece.split()):
                 self.own.setdefault(element, []).append(words)
                 self.sizes[element] += len(words)
+        self.linked = [0] * len(self.tags)  # size of the text in links
+        self.titled = [tag == "h1" for tag in self.tags]
         for i in range(len(self.tags) - 1, 0, -1):
             self.sizes[self.parents[i]] += self.sizes[i]
+            self.linked[self.parents[i]] += self.sizes[i] if self.tags[i] == "a" else self.linked[i]
+            self.titled[self.parents[i]] |= self.titled[i]
 
     def _close(self, tags: set[str], stack: list[int], opened: Counter) -> None:
         while len(stack) > 1:
@@ -131,8 +148,29 @@ class Page:
                 return inside
         return set()
 
-    def _named_aside(self, i: int) -> bool:
-        return bool(self.names[i]) and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", self.names[i]))
+    def _aside_name(self, i: int) -> str:
+        """Whether a name of the element is a word for asides (``whole``), or contains one (``part``)."""
+        if not self.labels[i] or self.titled[i]:
+            return ""
+        if not _ASIDE_NAMES.isdisjoint(self.labels[i]):
+            return "whole"
+        return "" if all(_ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", label)) for label in self.labels[i]) else "part"
+
+    def _shape(self, i: int) -> int:
+        return _hash(f"{self.tags[i]} with {sorted(self.labels[i])}")
+
+    def shapes(self) -> set[int]:
+        """Hashes of the tag and names of elements that may be asides by a part of their name."""
+        return {self._shape(i) for i in range(len(self.tags)) if self._aside_name(i) == "part"}
+
+    def _named_aside(self, i: int, templates: set[int] | None = None) -> bool:
+        name = self._aside_name(i)
+        return name == "whole" or name == "part" and (not templates or self._shape(i) in templates)
+
+    def _box(self, i: int) -> bool:
+        """Whether an element of the main text is set apart from it, or mostly links."""
+        return (self.tags[i] in _ASIDE or bool(self.names[i]) and self.tags[i] not in _PROSE
+                or 2 * self.linked[i] >= self.sizes[i])
 
     def frame(self, main: set[int]) -> set[int]:
         """What holds the main text, and so is no aside whatever its tag or name.
@@ -200,7 +238,7 @@ class Page:
         If that is half of the main text or more, the site repeats the article itself, with
         small changes, and it stays whole.
         """
-        found = {i for i, key in self.structures(main).items() if key in templates}
+        found = {i for i, key in self.structures(main).items() if key in templates and (i not in main or self._box(i))}
         covered, size = set(), 0
         for i in sorted(main) if found & main else ():
             if self.parents[i] in covered:
@@ -211,13 +249,16 @@ class Page:
         return found - main if 2 * size >= self._size_of(main) else found
 
     def text(self, templates: set[int]) -> str:
-        """The blocks of main text that are left without the host's templates."""
+        """The blocks of main text that are left without the host's templates.
+
+        ``templates`` is empty if the host has too few pages to tell.
+        """
         main = self.main()
         found, frame = self._templates(main, templates) if templates else set(), self.frame(main)
         gone = [False] * len(self.tags)
         for i in range(1, len(gone)):
             gone[i] = (gone[self.parents[i]] or i in found
-                       or i not in frame and (self.tags[i] in _ASIDE or self._named_aside(i)
+                       or i not in frame and (self.tags[i] in _ASIDE or self._named_aside(i, templates)
                                               or self.tags[i] == "header" and i not in main))
         blocks: dict[int, list[str]] = {}
         for element, block, piece in self.pieces:
@@ -232,7 +273,7 @@ def _host(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """``host`` and the hashes of the subtrees that recur on many of its pages.
+    """``host`` and the hashes of the subtrees that recur on many of its pages, and 0 if it has so many.
 
     Pages with the same main text count once, so an article does not become template by its copies.
     """
@@ -244,7 +285,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
                 page = Page(source or "")
                 main = page.main()
                 copies.append(page.copy_key(main))
-                found.append(sorted({0, *page.structures(main).values()}))  # 0 counts the pages
+                found.append(sorted({0, *page.structures(main).values(), *page.shapes()}))  # 0 counts the pages
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(copies, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
                 ["host", "copy", "structures"])
@@ -255,7 +296,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
               .groupBy("host", "structure").count().where((F.col("structure") == 0) | (F.col("count") >= min_pages)))
     counts = saved(counts, "page-structures")
     total = counts.where("structure = 0").select("host", F.col("count").alias("pages"))
-    return (counts.where("structure <> 0").join(total, "host")
+    return (counts.join(total, "host")
             .where((F.col("count") >= min_pages) & (F.col("count") >= min_share * F.col("pages")))
             .groupBy("host").agg(F.collect_list("structure").alias("templates")))
 
