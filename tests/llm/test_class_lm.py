@@ -1,9 +1,11 @@
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.rows import odd_documents, words
@@ -55,3 +57,38 @@ def test_common_words_are_all_above_one_count_and_bounded(spark):
     top = class_lm._most_common(counts, 50)
     assert 40 <= len(top) <= 50 and top["word"].tolist() == list(range(1, len(top) + 1))
     assert len(class_lm._most_common(counts.where("n = 1"), 50)) == 0
+
+
+def test_scores_equal_those_of_the_model_written_out(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "COMMON_WORDS", 30)
+    rng = random.Random(1)
+    nouns, verbs = [f"noun{i}a" for i in range(60)], [f"verb{i}b" for i in range(60)]
+    texts = [" ".join(rng.choice(kind) for _ in range(rng.randrange(9)) for kind in (nouns, verbs)) for _ in range(300)]
+    texts += ["unseen noun1a other", "verb2b verb3b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(class_lm, "train", lambda rows, plain=class_lm.train: model.append(plain(rows)) or model[0])
+    model = []
+    scores = {r.doc_id: r.score for r in class_lm.score_documents(docs, F.col("doc_id") < 300).collect()}
+    classes, C = model[0].classes, class_lm.CLASSES
+    known = {r.word: (r["class"], r.n) for r in model[0].words.collect()}
+    assert sum(n for _, n in known.values()) == model[0].train_tokens and len(known) == model[0].vocabulary
+    assert {known[int(np.int64(class_lm.tokenize(pa.array([w])).hashes[0].astype(np.int64)))][0] for w in nouns}.isdisjoint(
+        known[int(np.int64(class_lm.tokenize(pa.array([w])).hashes[0].astype(np.int64)))][0] for w in verbs)
+
+    def rows(text):
+        """Word, its class as a neighbour, and its class by ending."""
+        found = class_lm.tokenize(pa.array([text]))
+        near = classes.as_neighbours(found, classes.find(found.hashes)).tolist()
+        return list(zip(found.hashes.astype(np.int64).tolist(), near, classes.endings[found.endings].tolist(), strict=True))
+
+    pairs = Counter()
+    for text in texts[:300]:
+        row = rows(text)
+        pairs.update((before[1], known[word][0]) for before, (word, _, _) in zip([row[-1], *row], row))
+    for i, text in enumerate(texts):
+        want, row = 0.0, rows(text)
+        for before, (word, _, by_ending) in zip([row[-1], *row], row):
+            own, n = known.get(word, (by_ending, 0))
+            want += math.log10((pairs[before[1], own] + 1) / (sum(pairs[before[1], c] for c in range(C)) + C))
+            want += math.log10((n + 1) / (sum(m + 1 for c, m in known.values() if c == own) + 1))
+        assert math.isclose(scores[i], want, rel_tol=1e-9)

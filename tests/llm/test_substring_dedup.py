@@ -1,7 +1,9 @@
 import random
 
+import pyarrow as pa
+
 from tests.llm.rows import odd_documents, words
-from trustgraph.llm import substring_dedup
+from trustgraph.llm import arrays, substring_dedup
 
 
 def kept_words(rows):
@@ -64,3 +66,23 @@ def test_odd_rows(spark):
     assert rows.count(("10", 25, 0)) == 2  # equal rows: neither is earlier
     assert ("11", 26, 25) in rows and ("None", 25, 0) in rows and ("7", 3000, 2999) in rows and ("2", 0, 0) in rows
     assert substring_dedup.remove_duplicates(docs.limit(0)).count() == 0
+
+
+def test_a_phrase_that_very_many_texts_share_removes_nothing(spark):
+    def draw(phrase):
+        return arrays.hash_windows(arrays.hash_words(arrays.find_words(pa.array([phrase]))), 6)[0]
+
+    phrase = min((f"number{i} is what all texts share" for i in range(300)), key=draw)  # sure to be an anchor
+    part = "transform(sequence({}, {}), i -> hex(xxhash64(id, i)))"
+    docs = spark.range(200_000).selectExpr("id doc_id", f"array_join(concat({part.format(1, 9)}, array('{phrase}'), {part.format(10, 18)}), ' ') text")
+    assert draw(phrase) in substring_dedup.busy_anchors(docs)
+    assert substring_dedup.duplicate_spans(docs).count() == 0
+
+
+def test_passages_with_busy_anchors_are_still_found(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUSY_FACTORS", 2)
+    monkeypatch.setattr(substring_dedup, "_BUSY_IN_SLICE", 1)
+    rows = list(documents(random.Random(5)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert len(substring_dedup.busy_anchors(docs)) > 50
+    assert {r[0]: tuple(r[1:]) for r in substring_dedup.remove_duplicates(docs).collect()} == kept_words(rows)

@@ -1,14 +1,18 @@
 """Scoring documents with a Brown class-based bigram model.
 
 A word's probability is that of its class after the class before it, times that of the word
-within its class.  Exchange clustering assigns the classes: words move to the class that most
-raises the likelihood of the training text until none gains by moving.  The most frequent words
-move on their own; all others move together with the words that have the same ending.
+within its class.  Exchange clustering assigns a class to every word of the training text: words
+move to the class that most raises the likelihood of the text until hardly any gain by moving.
 
-All counts cover the whole training text.  What the driver and the tasks hold is bounded by
-parameters: the pair counts of the units that are clustered, and the counts of the
-``COMMON_WORDS`` most frequent words.  Every other word is rare, so its count is joined by a
-shuffle that no single word dominates.
+1. A start: frequent words, and groups of the others by their ending, are clustered on one machine
+   from the counts of pairs of them.
+2. Spark counts how often each word stands beside each class, and moves every word by these counts,
+   over and over, since each move changes what the classes stand for.
+3. Neighbours are counted again by the new classes, until the text hardly becomes more likely.
+
+The classes and counts of the ``COMMON_WORDS`` most frequent words are held by every task.  Those of
+all other words are joined by a shuffle that no single word dominates.  As the class *before* a token,
+such a word counts by its ending, which each task can tell alone; so does a word unseen in training.
 
 Tokens are words between ASCII white space, letters A-Z in lower case, and one end token after
 each text.  Counts are smoothed by adding one, with room for one unknown word in each class.
@@ -21,7 +25,7 @@ training text, every document gets the probabilities of an empty model.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -33,12 +37,14 @@ from trustgraph.llm import arrays
 from trustgraph.llm.frames import saved
 
 CLASSES = 48
-#: Frequent words that are clustered on their own, and groups of endings for the others.
+#: What the clustering starts from: words on their own, and groups of endings for the others.
 FREQUENT_WORDS = 512
 ENDINGS = 255
 #: Most words whose counts every task holds.
 COMMON_WORDS = 1 << 18
 ROUNDS = 6
+#: Words stop moving when that makes a token less than this more likely, in natural logarithms.
+LEAST_GAIN = 0.01
 _END = np.uint64(1)
 
 
@@ -169,14 +175,115 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, rounds: int = R
 
 
 @dataclass
-class ClassModel:
-    """Everything that a task needs to score texts, but for the counts of rare words."""
+class Classes:
+    """What every task knows about words: the classes and counts of common ones, and of endings."""
 
-    frequent: Lookup
-    common: Lookup
-    steps: np.ndarray  # log10 of a unit's class after another's, less that of the class's size
-    train_tokens: int
-    vocabulary: int
+    keys: np.ndarray  # hashes of the common words, sorted
+    n: np.ndarray
+    own: np.ndarray
+    before: np.ndarray  # their classes as neighbours: those of the last count
+    endings: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each common word in ``keys``; -1 for others."""
+        return Lookup(self.keys, np.arange(len(self.keys))).find(hashes, -1)
+
+    def as_neighbours(self, tokens: Tokens, at: np.ndarray) -> np.ndarray:
+        by_ending = self.endings[tokens.endings]
+        return np.where(at >= 0, self.before[at], by_ending) if len(self.keys) else by_ending
+
+    def preceding(self, tokens: Tokens, neighbours: np.ndarray) -> np.ndarray:
+        """The class before each token; a text begins after an end token."""
+        before = np.roll(neighbours, 1)
+        before[tokens.offsets[:-1]] = neighbours[tokens.offsets[1:] - 1]
+        return before
+
+
+def neighbour_counts(docs: DataFrame, classes: Classes) -> DataFrame:
+    """``word`` and its ``beside``: how often it follows each class, and is followed by each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrays.slices(batches, "text", 4 * arrays.SLICE_BYTES):
+            tokens = tokenize(part.column(0))
+            codes, words = pd.factorize(tokens.hashes)
+            neighbours = classes.as_neighbours(tokens, classes.find(tokens.hashes))
+            inner = np.ones(len(codes), bool)
+            inner[tokens.offsets[1:] - 1] = False  # nothing follows the end of a text
+            sides = [codes * (2 * CLASSES) + classes.preceding(tokens, neighbours),
+                     codes[inner] * (2 * CLASSES) + CLASSES + np.roll(neighbours, -1)[inner]]
+            found, n = np.unique(np.concatenate(sides), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words[found // (2 * CLASSES)].astype(np.int64)), pa.array(found % (2 * CLASSES), pa.int16()),
+                 pa.array(n)], ["word", "side", "n"])
+
+    return (docs.select("text").mapInArrow(count, "word bigint, side smallint, n bigint")
+            .groupBy("word", "side").agg(F.sum("n").alias("n"))
+            .groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("beside")))
+
+
+def _beside(batch: pa.RecordBatch) -> np.ndarray:
+    """The column ``beside`` as a matrix: classes before, then classes after."""
+    lists = batch.column(batch.schema.get_field_index("beside"))
+    items = lists.flatten()
+    out = np.zeros((len(lists), 2 * CLASSES))
+    out[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), items.field(0).to_numpy()] = items.field(1).to_numpy()
+    return out
+
+
+def _log_shares(beside: np.ndarray) -> np.ndarray:
+    """What one neighbour of each class, before or after, says for a word being of each class.
+
+    ``beside`` has a row for each class, with the counts of its words.  A class is worth less the
+    more words share it, once for each side.
+    """
+    shares = [np.log((side + 1) / (side.sum(1, keepdims=True) + CLASSES)) for side in np.hsplit(beside, 2)]
+    return np.hstack(shares).T
+
+
+def _likelihood(beside: np.ndarray) -> float:
+    """Log-likelihood of the classes of a text, up to what no class can change."""
+    before = beside[:, :CLASSES]
+    return float((before * (np.log((before + 1) / (before.sum(1, keepdims=True) + CLASSES)))).sum())
+
+
+def move_words(words: DataFrame, beside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Move every word to its best class until hardly any gains by it.
+
+    Takes and returns the neighbours of each class; also returns what to choose classes by.
+    """
+    best = _likelihood(beside)
+    while True:
+        shares = _log_shares(beside)
+
+        def add_up(batches: Iterator[pa.RecordBatch], shares: np.ndarray = shares) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((CLASSES, 2 * CLASSES))
+            for batch in batches:
+                rows = _beside(batch)
+                total += np.eye(CLASSES)[(rows @ shares).argmax(1)].T @ rows
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size), pa.int32()), pa.array(total.ravel())], ["at", "n"])
+
+        sums = words.select("beside").mapInArrow(add_up, "at int, n double").groupBy("at").agg(F.sum("n")).collect()
+        moved = np.zeros(beside.size)
+        for at, n in sums:  # one for each pair of a class and a neighbour
+            moved[at] = n
+        beside = moved.reshape(beside.shape)
+        found = _likelihood(beside)
+        if found - best <= LEAST_GAIN * beside[:, :CLASSES].sum():
+            return beside, shares
+        best = found
+
+
+def _with_classes(words: DataFrame, shares: np.ndarray) -> DataFrame:
+    """``word, class, n`` for every word of the training text."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _beside(batch)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array((rows @ shares).argmax(1), pa.int32()),
+                 pa.array(rows[:, :CLASSES].sum(1).astype(np.int64))], ["word", "class", "n"])
+
+    return words.mapInArrow(choose, "word bigint, class int, n bigint")
 
 
 def _most_common(counts: DataFrame, most: int) -> pd.DataFrame:
@@ -192,28 +299,59 @@ def _most_common(counts: DataFrame, most: int) -> pd.DataFrame:
     return top.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
 
 
-def train(docs: DataFrame, counts: DataFrame) -> ClassModel:
-    """Cluster the words of ``docs``, whose word counts are ``counts``."""
-    total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+def _start(docs: DataFrame, counts: DataFrame) -> tuple[Classes, np.ndarray]:
+    """Classes of frequent words and of endings, and the neighbours of each class."""
     top = _most_common(counts.where(F.col("word") != int(_END)), COMMON_WORDS)
-    keys, n = top["word"].to_numpy(np.int64).astype(np.uint64), top["n"].to_numpy(np.int64)
-    ends = docs.count()
-    common = Lookup(np.append(keys, _END), np.append(n, ends)) if ends else Lookup(keys, n)
+    keys = top["word"].to_numpy(np.int64).astype(np.uint64)
     chosen = min(FREQUENT_WORDS, len(keys))
-    frequent = Lookup(keys[:chosen], ENDINGS + 1 + np.arange(chosen))
-    units = ENDINGS + 1 + chosen
-    pairs = pair_counts(docs, frequent, units)
+    pairs = pair_counts(docs, Lookup(keys[:chosen], ENDINGS + 1 + np.arange(chosen)), ENDINGS + 1 + chosen)
     assigned = exchange_clusters(pairs)
-    words = np.ones(units)  # distinct words of each unit
-    words[:ENDINGS + 1] = 0
-    for ending, found in counts.groupBy("ending").count().collect():
-        words[ending] = found
-    np.subtract.at(words, top["ending"].to_numpy(np.int64)[:chosen], 1)
+    own = assigned[top["ending"].to_numpy(np.int64)]
+    own[:chosen] = assigned[ENDINGS + 1:]
+    order = np.argsort(keys)
     member = np.eye(CLASSES)[assigned]
-    between, sizes = member.T @ pairs @ member, pairs.sum(0) @ member
-    follows = np.log10((between + 1) / (between.sum(1, keepdims=True) + CLASSES))
-    steps = follows - np.log10(sizes + words @ member + 1)
-    return ClassModel(frequent, common, steps[np.ix_(assigned, assigned)], total, vocabulary)
+    between = member.T @ pairs @ member
+    classes = Classes(keys[order], top["n"].to_numpy(np.int64)[order], own[order], own[order], assigned[:ENDINGS + 1])
+    return classes, np.hstack([between.T, between])
+
+
+@dataclass
+class ClassModel:
+    """The model, but for the classes and counts of rare words, which are in ``words``."""
+
+    classes: Classes
+    words: DataFrame  # word, class, n
+    steps: np.ndarray  # log10 of a class after another, less that of the class's size
+    train_tokens: int
+    vocabulary: int
+
+
+def train(docs: DataFrame) -> ClassModel:
+    """Cluster all words of ``docs``."""
+    counts = saved(word_counts(docs), "word-counts")
+    total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    classes, beside = _start(docs, counts)
+    likelihood = _likelihood(beside)
+    while True:
+        table = saved(neighbour_counts(docs, classes), "word-neighbours")
+        beside, shares = move_words(table, beside)
+        words = saved(_with_classes(table, shares), "word-classes")
+        top = _most_common(words.where(F.col("word") != int(_END)), COMMON_WORDS).sort_values("word", key=lambda x: x.astype(np.uint64))
+        keys = top["word"].to_numpy(np.int64).astype(np.uint64)
+        at = classes.find(keys)  # the same words, unless there are none
+        classes = replace(classes, keys=keys, n=top["n"].to_numpy(np.int64), own=top["class"].to_numpy(np.int64),
+                          before=classes.before[at])
+        found = _likelihood(beside)
+        if found - likelihood <= LEAST_GAIN * total:
+            break
+        likelihood = found
+        classes = replace(classes, before=classes.own)
+    sizes, different = np.zeros(CLASSES), np.zeros(CLASSES)
+    for number, n, n_words in words.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
+        sizes[number], different[number] = n, n_words
+    after = beside[:, :CLASSES].T  # class before, class
+    follows = np.log10((after + 1) / (after.sum(1, keepdims=True) + CLASSES))
+    return ClassModel(classes, words, follows - np.log10(sizes + different + 1), total, vocabulary)
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -222,34 +360,41 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     ``log_counts`` sums log10(count + 1) over the tokens: with the number of training tokens and
     of different ones, that gives the score of a plain unigram model too.
     """
-    learned = docs.where(training)
-    counts = saved(word_counts(learned), "word-counts")
-    model = train(learned, counts)
+    model = train(docs.where(training))
+    classes, steps = model.classes, model.steps
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrays.slices(batches, "text"):
             tokens = tokenize(part.column(part.schema.get_field_index("text")))
-            units = _units(tokens, model.frequent)
-            steps = np.add.reduceat(model.steps[_before(units, tokens), units], tokens.offsets[:-1])
-            n = model.common.find(tokens.hashes, -1)
-            logs = np.add.reduceat(np.log10(np.maximum(n, 0) + 1.0), tokens.offsets[:-1])
-            rare = np.concatenate([[0], np.cumsum(n < 0)])[tokens.offsets]
+            at = classes.find(tokens.hashes)
+            known, begins = at >= 0, tokens.offsets[:-1]
+            before = classes.preceding(tokens, classes.as_neighbours(tokens, at))
+            own = np.zeros((2, len(at)))  # step and count of the common words
+            own[:, known] = steps[before[known], classes.own[at[known]]], np.log10(classes.n[at[known]] + 1.0)
+            rare = np.concatenate([[0], np.cumsum(~known)])[tokens.offsets]
+            rows = pa.StructArray.from_arrays(
+                [pa.array(tokens.hashes[~known].astype(np.int64)), pa.array(before[~known], pa.int32()),
+                 pa.array(classes.endings[tokens.endings[~known]], pa.int32())], ["word", "before", "by_ending"])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(np.diff(tokens.offsets)), pa.array(steps), pa.array(logs),
-                 pa.ListArray.from_arrays(pa.array(rare - rare[0], pa.int32()),
-                                          pa.array(tokens.hashes[n < 0].astype(np.int64)))],
+                [part.column(0), part.column(1), pa.array(np.diff(tokens.offsets)), *map(pa.array, np.add.reduceat(own, begins, axis=1)),
+                 pa.ListArray.from_arrays(pa.array(rare - rare[0], pa.int32()), rows)],
                 ["row", "doc_id", "n_tokens", "steps", "logs", "rare"])
 
     scored = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        score, "row bigint, doc_id bigint, n_tokens bigint, steps double, logs double, rare array<bigint>"), "lm-scores")
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
-            .groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count(F.lit(1)).alias("rare_known")))
+        score, "row bigint, doc_id bigint, n_tokens bigint, steps double, logs double, "
+               "rare array<struct<word:bigint,before:int,by_ending:int>>"), "lm-scores")
+    table = docs.sparkSession.createDataFrame(
+        [(i, j, float(steps[i, j])) for i in range(CLASSES) for j in range(CLASSES)], "before int, class int, step double")
+    rare = (scored.select("row", F.inline("rare")).join(model.words, "word", "left")
+            .withColumn("class", F.coalesce("class", "by_ending")).join(F.broadcast(table), ["before", "class"])
+            .groupBy("row").agg(F.sum("step").alias("rare_steps"), F.count("n").alias("rare_known"),
+                                F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs")))
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
     return (scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens",
         (F.col("n_tokens") - F.size("rare") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"), F.lit(model.vocabulary).cast("long").alias("vocabulary"),
-        logs.alias("log_counts"), (F.col("steps") + logs).alias("score"))
+        logs.alias("log_counts"), (F.col("steps") + F.coalesce("rare_steps", F.lit(0.0)) + logs).alias("score"))
         .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens"))))
 
 

@@ -9,6 +9,9 @@ Lempel-Ziv: each is cut into factors, and factors that occur earlier become dupl
   looked up only in the block of its anchor.
 * At its boundaries a factor may agree with an earlier one only in part.  Each carries a tag for
   every window in it, so those windows are checked one by one.
+* A phrase that very many different passages share would make one block large, and its short tags
+  unreliable.  Such anchors are counted first, and their windows are looked up one by one by their
+  full hash, so they spread over all blocks.
 
 A window is duplicate if its words also start earlier: in a document with a smaller id, or earlier
 in the same one.  All its words are removed.  Windows are judged on the input, whatever is removed.
@@ -32,9 +35,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trustgraph.llm import arrays
+from trustgraph.llm.frames import saved
 
 WINDOW = 20
 ANCHOR = 6
+#: An anchor is busy with this many factors, as far as they lie in slices that hold several of them;
+#: or with one in ``BUSY_SHARE`` of all factors, if that is more, so that the list stays short.
+BUSY_FACTORS, BUSY_SHARE, _BUSY_IN_SLICE = 4096, 1_000_000, 8
 _SLICE = 4 << 20
 _FACTORS = "anchor bigint, doc_id bigint, version bigint, start int, lead int, words int, tags binary"
 _SPANS = "doc_id bigint, version bigint, start int, words int"
@@ -67,8 +74,11 @@ def _later(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray
     return out
 
 
-def _factors(part: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
-    """Factors of a slice of documents that are new in it, and spans that repeat within it."""
+def _factors(part: pa.RecordBatch, window: int, anchor: int, busy: np.ndarray) -> pa.RecordBatch:
+    """Factors of a slice of documents that are new in it, and spans that repeat within it.
+
+    Windows whose anchor is ``busy`` are factors of their own.
+    """
     part = part.filter(part.column(0).is_valid())
     part = part.take(pa.array(np.argsort(part.column(0).to_numpy(), kind="stable")))
     words = arrays.find_words(part.column(1))
@@ -83,9 +93,10 @@ def _factors(part: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
     text = np.searchsorted(words.offsets, at, "right") - 1
     ids, starts = part.column(0).to_numpy()[text], at - words.offsets[text]
     later = _later(windows, ids, starts)
+    alone = ~later & np.isin(runs[anchors], busy)
     anchors = np.where(later, -1, anchors)
     new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) != 1) | (np.diff(anchors) != 0) | (np.diff(text) != 0)
+    new[1:] = (np.diff(at) != 1) | (np.diff(anchors) != 0) | (np.diff(text) != 0) | alone[1:]
     first = np.flatnonzero(new)
     sizes = np.diff(np.append(first, len(at)))
     done = later[first]
@@ -94,9 +105,9 @@ def _factors(part: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
     tags = (windows >> np.uint64(32)).astype("<u4")[~later]
     ends = np.cumsum(np.where(done, 0, 4 * sizes))
     return pa.RecordBatch.from_arrays([
-        pa.array(np.where(done, windows[first], runs[anchors[first]]).astype(np.int64)), pa.array(ids[first]),
+        pa.array(np.where(done | alone[first], windows[first], runs[anchors[first]]).astype(np.int64)), pa.array(ids[first]),
         pa.array(versions[text[first]]), pa.array(starts[first], pa.int32()),
-        pa.array(np.where(done, 0, anchors[first] - at[first]), pa.int32()),
+        pa.array(np.where(done | alone[first], 0, anchors[first] - at[first]), pa.int32()),
         pa.array(np.where(done, sizes + window - 1, 0), pa.int32()),
         pa.Array.from_buffers(pa.binary(), len(first), [
             None, pa.py_buffer(np.insert(ends, 0, 0).astype(np.int32)), pa.py_buffer(tags)])],
@@ -134,11 +145,32 @@ def _resolve(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             pa.array(np.append(done[whole], words), pa.int32())], ["doc_id", "version", "start", "words"])
 
 
+def busy_anchors(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> np.ndarray:
+    """Anchors that very many different factors have."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in arrays.slices(batches, "text", _SLICE):
+            rows = _factors(part, window, anchor, np.zeros(0, np.uint64))
+            anchors, n = np.unique(rows.column(0).to_numpy()[rows.column(5).to_numpy() == 0], return_counts=True)
+            often = n >= _BUSY_IN_SLICE
+            yield pa.RecordBatch.from_arrays([pa.array([None, *anchors[often].tolist()], pa.int64()),
+                                              pa.array([n.sum(), *n[often]], pa.int64())], ["anchor", "n"])
+
+    counts = saved(docs.select("doc_id", "text").mapInArrow(count, "anchor bigint, n bigint")
+                   .groupBy("anchor").agg(F.sum("n").alias("n")), "passage-anchors")
+    total = counts.where("anchor IS NULL").agg(F.sum("n")).first()[0] or 0
+    least = max(BUSY_FACTORS, total / BUSY_SHARE)
+    rows = counts.where(F.col("anchor").isNotNull() & (F.col("n") >= least)).collect()
+    return np.array([r.anchor for r in rows], np.int64).astype(np.uint64)
+
+
 def duplicate_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) -> DataFrame:
     """``doc_id``, ``version`` (CRC-32 of its text), and the first word and length of each span."""
 
+    busy = busy_anchors(docs, window, anchor)
+
     def factorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_factors(part, window, anchor) for part in arrays.slices(batches, "text", _SLICE))
+        return (_factors(part, window, anchor, busy) for part in arrays.slices(batches, "text", _SLICE))
 
     return (docs.select("doc_id", "text").mapInArrow(factorize, _FACTORS)
             .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
