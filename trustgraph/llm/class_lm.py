@@ -30,6 +30,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +44,12 @@ ENDINGS = 255
 #: Most words whose counts every task holds.
 COMMON_WORDS = 1 << 18
 ROUNDS = 6
-#: Words stop moving when that makes a token less than this more likely, in natural logarithms.
-LEAST_GAIN = 0.01
+#: Words stop moving when that makes a token less than this more likely, in natural logarithms;
+#: and neighbours are counted again only if the last count has gained as much as the second.
+LEAST_GAIN, LEAST_GAIN_OF_COUNT = 0.01, 0.05
 _END = np.uint64(1)
+#: Bits for how often a word stands beside one class in a slice of texts.
+_COUNT_BITS = 25
 
 
 @dataclass
@@ -212,13 +216,42 @@ def neighbour_counts(docs: DataFrame, classes: Classes) -> DataFrame:
             sides = [codes * (2 * CLASSES) + classes.preceding(tokens, neighbours),
                      codes[inner] * (2 * CLASSES) + CLASSES + np.roll(neighbours, -1)[inner]]
             found, n = np.unique(np.concatenate(sides), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words[found // (2 * CLASSES)].astype(np.int64)), pa.array(found % (2 * CLASSES), pa.int16()),
-                 pa.array(n)], ["word", "side", "n"])
-
-    return (docs.select("text").mapInArrow(count, "word bigint, side smallint, n bigint")
-            .groupBy("word", "side").agg(F.sum("n").alias("n"))
-            .groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("beside")))
+            ends = np.searchsorted(found, np.arange(len(words) + 1) * (2 * CLASSES))
+            packed = (found % (2 * CLASSES) << _COUNT_BITS | n).astype("<u4")
+            yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.Array.from_buffers(
+                pa.binary(), len(words), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(packed)])],
+                ["word", "beside"])
+
+    return (docs.select("text").mapInArrow(count, "word bigint, beside binary")
+            .repartition("word").sortWithinPartitions("word")
+            .mapInArrow(_add_neighbours, "word bigint, beside array<struct<side:smallint,n:bigint>>"))
+
+
+def _add_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal words, which come one after another, maybe over several batches."""
+
+    def rows(words: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
+        at, side = np.nonzero(table)
+        items = pa.StructArray.from_arrays([pa.array(side, pa.int16()), pa.array(table[at, side].astype(np.int64))], ["side", "n"])
+        ends = np.searchsorted(at, np.arange(len(words) + 1))
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)],
+                                          ["word", "beside"])
+
+    last, held = np.zeros(0, np.int64), np.zeros((0, 2 * CLASSES))
+    for batch in batches:
+        words = np.append(last, batch.column(0).to_numpy())
+        packed = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<u4").astype(np.int64)
+        new = np.ones(len(words), bool)
+        new[1:] = words[1:] != words[:-1]
+        group = np.cumsum(new) - 1
+        owner = np.repeat(group[len(last):], pc.binary_length(batch.column(1)).to_numpy() // 4)
+        table = np.bincount(owner * (2 * CLASSES) + (packed >> _COUNT_BITS), packed & (1 << _COUNT_BITS) - 1,
+                            (group[-1] + 1) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+        table[:len(held)] += held
+        words = words[new]
+        yield rows(words[:-1], table[:-1])
+        last, held = words[-1:], table[-1:]
+    yield rows(last, held)
 
 
 def _beside(batch: pa.RecordBatch) -> np.ndarray:
@@ -342,7 +375,7 @@ def train(docs: DataFrame) -> ClassModel:
         classes = replace(classes, keys=keys, n=top["n"].to_numpy(np.int64), own=top["class"].to_numpy(np.int64),
                           before=classes.before[at])
         found = _likelihood(beside)
-        if found - likelihood <= LEAST_GAIN * total:
+        if found - likelihood <= LEAST_GAIN_OF_COUNT * total:
             break
         likelihood = found
         classes = replace(classes, before=classes.own)
