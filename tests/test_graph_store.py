@@ -48,31 +48,9 @@ def test_refreshed_scores_equal_scoring_from_scratch(spark, workdir):
             assert approx_equal(got[k][c], r[c]), (k, c)
 
 
-def test_compaction_keeps_the_graph_and_idempotence(spark, workdir):
-    store = RatingGraphStore(spark, workdir, buckets=4)
-    store.merge(reviews_frame(spark, OLD), "old")
-    store.merge(reviews_frame(spark, NEW[:3]), "new-a")
-    before = edges_of(store.edges())
-    base = store.compact()
-    assert base is not None
-    assert store._ledger().select("batch_id").distinct().count() == 1
-    store.merge(reviews_frame(spark, NEW[:3]), "new-a")  # folded already: no change
-    assert edges_of(store.edges()) == before
-    store.merge(reviews_frame(spark, NEW[3:]), "new-b")
-    full = graph.build_rating_graph(reviews_frame(spark, OLD + NEW))
-    assert edges_of(store.edges()) == edges_of(full)
-
-
-def test_unfinished_compaction_is_ignored(spark, workdir):
+def test_a_merge_that_never_finished_is_ignored(spark, workdir):
     store = RatingGraphStore(spark, workdir, buckets=4)
     store.merge(reviews_frame(spark, OLD), "old")
+    store._ledger().drop("batch_id").write.partitionBy("bucket").parquet(f"{workdir}/ledger/batch_id=crashed")
     store.merge(reviews_frame(spark, NEW), "new")
-    # a base written without its compaction note, and a batch whose merge never finished,
-    # as after a crash
-    store._ledger().drop("batch_id").write.partitionBy("bucket").parquet(
-        f"{workdir}/ledger/batch_id=base-unfinished")
-    store._ledger().drop("batch_id").write.partitionBy("bucket").parquet(
-        f"{workdir}/ledger/batch_id=crashed")
-    totals = store._ledger().groupBy().sum("n").first()[0]
-    assert totals == len([r for r in OLD + NEW if r[2] is not None])
     assert edges_of(store.edges()) == edges_of(graph.build_rating_graph(reviews_frame(spark, OLD + NEW)))

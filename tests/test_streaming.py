@@ -57,21 +57,6 @@ def test_stream_tag_counts_equal_batch(spark):
     assert got == want
 
 
-def test_change_log_compaction_keeps_the_counts(spark):
-    landing, ckpt, out = folders()
-    df = spark.createDataFrame(TAGS + TAGS[:3], "user_id bigint, movie_id bigint, tag string, timestamp bigint")
-    jobs.stage_files(df.where("timestamp < 1004"), landing, ["timestamp"], 2)
-    jobs.run_tag_count_stream(spark, landing, ckpt, out)
-    upto = jobs.compact_change_log(spark, out, ["tag"])
-    assert upto is not None
-    jobs.stage_files(df.where("timestamp >= 1004"), landing, ["timestamp"], 2)
-    jobs.run_tag_count_stream(spark, landing, ckpt, out)
-    want = sorted(tuple(r) for r in catalog.tag_counts(df).collect())
-    assert sorted(tuple(r) for r in jobs.streamed_counts(spark, out, "tag").collect()) == want
-    assert jobs.compact_change_log(spark, out, ["tag"]) > upto
-    assert sorted(tuple(r) for r in jobs.streamed_counts(spark, out, "tag").collect()) == want
-
-
 def test_stream_scores_equal_scoring_from_scratch(spark):
     from trustgraph.operators import scoring
     from tests.helpers import approx_equal
@@ -126,3 +111,13 @@ def test_ranges_are_replayed_in_order(spark):
     files = sorted((os.stat(f).st_mtime_ns, f) for f in glob.glob(f"{landing}/*.parquet"))
     ends = [spark.read.parquet(f).selectExpr("min(t)", "max(t)").first() for _, f in files]
     assert len(ends) == 4 and all(a[1] < b[0] for a, b in zip(ends, ends[1:]))
+
+
+def test_a_stopped_stream_continues_with_new_files(spark):
+    landing, ckpt, out = folders()
+    df = spark.createDataFrame(TAGS + TAGS[:3], "user_id bigint, movie_id bigint, tag string, timestamp bigint")
+    for part in ("timestamp < 1004", "timestamp >= 1004"):
+        jobs.stage_files(df.where(part), landing, ["timestamp"], 2)
+        jobs.run_tag_count_stream(spark, landing, ckpt, out)
+    want = sorted(tuple(r) for r in catalog.tag_counts(df).collect())
+    assert sorted(tuple(r) for r in jobs.streamed_counts(spark, out, "tag").collect()) == want

@@ -4,12 +4,12 @@ Layout under the store folder:
 
 ``ledger/batch_id=B/bucket=K``  per-pair rating counts and score sums contributed by each
                                 merged batch -- the per-pair state, dropped pairs included
-``compactions/C.json``          a finished compaction: the base batch it wrote and the
-                                batches folded into it, which readers then skip
 ``edges/bucket=K``              the edge table: pairs with exactly one valid rating in all
                                 merged batches together
 ``rejects/batch_id=B``          invalid reviews of each batch, with their reason
 ``scores/{goodness,reliability,fairness}/bucket=K``  one-cycle scores of the current graph
+``removals/R/{users,edges,products}``  users taken out of the graph, their edges, and the products
+                                that lost some, with their goodness before
 
 Rows are placed in ``buckets`` hash buckets of their key, and a merge rewrites, in place,
 only the buckets the batch touches (dynamic partition overwrite).  Merging a batch writes
@@ -17,16 +17,12 @@ its ledger folder with overwrite, so merging the same batch id again changes not
 merge interrupted half-way is completed by simply running it again (only then is the
 unfinished batch folder written over); a finished merge is marked under ``merged/``.
 
-:meth:`RatingGraphStore.compact` folds the visible ledger into one base batch so that
-refreshes stop scanning a growing number of small batches.  The compaction note is written
-last; until it exists the new base is ignored, and once it exists the folded batches are
-skipped by partition pruning (their folders may then be deleted by the operator).
-Merging a folded batch id again is still a no-op.
+:meth:`RatingGraphStore.remove_users` takes users out for good: later batches do not bring their
+edges back.  It can be repeated like a merge.
 """
 
 from __future__ import annotations
 
-import json
 import math
 import uuid
 
@@ -40,7 +36,6 @@ from trustgraph.operators.scoring import SEED
 from trustgraph.operators.skew import find_hot_keys, salted_join
 
 BUCKET = "bucket"
-BASE_PREFIX = "base-"
 #: Size of a new store: buckets for this many reviews each, with room to grow.
 ROWS_PER_BUCKET = 1_000_000
 MIN_BUCKETS = 8
@@ -82,45 +77,17 @@ class RatingGraphStore:
         return (self.spark.read.parquet(f"{self.path}/edges")
                 .where(F.col("user_id").isNotNull()).select("user_id", "product_id", "score"))
 
-    def _compactions(self) -> list[dict]:
-        folder = f"{self.path}/compactions"
-        return [json.loads(read_note(self.spark, f"{folder}/{name}"))
-                for name in list_names(self.spark, folder) if name.endswith(".json")]
-
-    def _visibility(self) -> tuple[set[str], set[str]]:
-        """(batch ids folded into a finished base, bases of finished compactions)."""
-        done = self._compactions()
-        return ({b for c in done for b in c["folded"]}, {c["base"] for c in done})
-
     def _finished_batches(self) -> set[str]:
         folder = f"{self.path}/merged"
         return {n for n in list_names(self.spark, folder) if committed(self.spark, f"{folder}/{n}")}
 
     def _ledger(self, including: str | None = None) -> DataFrame:
-        """The live ledger: batches whose merge finished (plus ``including``, the batch being
-        merged) and finished compaction bases; everything else is pruned by partition."""
-        folded, bases = self._visibility()
-        visible = (self._finished_batches() | bases | ({including} if including else set())) - folded
+        """The live ledger: batches whose merge finished, plus ``including``, the batch being
+        merged; everything else is pruned by partition."""
+        visible = self._finished_batches() | ({including} if including else set())
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.path}/ledger")
         return ledger.where(F.col("batch_id").isin(sorted(visible) or [""]))
 
-    def compact(self) -> str | None:
-        """Fold every live ledger batch into one new base batch; returns its id."""
-        if not exists(self.spark, f"{self.path}/ledger"):
-            return None
-        live = self._ledger()
-        batch_ids = sorted(r["batch_id"] for r in live.select("batch_id").distinct().collect())
-        if len(batch_ids) <= 1:
-            return None
-        base = f"{BASE_PREFIX}{uuid.uuid4().hex[:12]}"
-        totals = (live.groupBy(BUCKET, "user_id", "product_id")
-                  .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum")))
-        (totals.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
-         .parquet(f"{self.path}/ledger/batch_id={base}"))
-        write_note(self.spark, f"{self.path}/compactions/{base}.json",
-                   json.dumps({"base": base, "folded": batch_ids}))
-        return base
-
     # -- writing ---------------------------------------------------------------------------
     def _replace_buckets(self, table: str, rows: DataFrame, touched: DataFrame,
                          reads_table: bool = True) -> None:
@@ -144,9 +111,7 @@ class RatingGraphStore:
     def merge(self, reviews: DataFrame, batch_id: str) -> DataFrame:
         """Merge a batch of typed reviews; returns the batch's pair deltas
         ``bucket, user_id, product_id, n, score_sum``."""
-        if batch_id.startswith(BASE_PREFIX):
-            raise ValueError(f"batch ids starting with {BASE_PREFIX!r} are reserved")
-        if batch_id in self._visibility()[0] or committed(self.spark, self._batch_marker(batch_id)):
+        if committed(self.spark, self._batch_marker(batch_id)):
             return self.spark.createDataFrame(
                 [], f"{BUCKET} int, user_id string, product_id string, n bigint, score_sum double")
         self._choose_buckets(reviews)
@@ -171,11 +136,44 @@ class RatingGraphStore:
             totals = (self._ledger(including=batch_id).where(F.col(BUCKET).isin(touched))
                       .groupBy(BUCKET, "user_id", "product_id")
                       .agg(F.sum("n").alias("n"), F.sum("score_sum").alias("score_sum")))
+            if list_names(self.spark, f"{self.path}/removals"):
+                removed = self.spark.read.schema("user_id string").parquet(f"{self.path}/removals/*/users")
+                totals = totals.join(removed, "user_id", "left_anti")
             self._replace_buckets("edges", totals.where(F.col("n") == 1).select(
                 "user_id", "product_id", F.col("score_sum").alias("score"), BUCKET),
                 self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int"),
                 reads_table=False)
 
+    def remove_users(self, users: DataFrame, removal_id: str) -> DataFrame:
+        """Take every edge of ``users`` (column ``user_id``) out of the graph, and refresh the scores.
+
+        Returns ``product_id, removed, kept, goodness_before, goodness_after`` for each product that
+        lost edges.  Repeating a removal changes nothing; one that stopped half-way is completed.
+        """
+        folder = f"{self.path}/removals/{removal_id}"
+        if not committed(self.spark, f"{folder}/noted"):
+            users.where(F.col("user_id").isNotNull()).select("user_id").distinct().write.mode("overwrite").parquet(f"{folder}/users")
+            gone = self.spark.read.parquet(f"{folder}/users")
+            self.edges().join(gone, "user_id", "left_semi").write.mode("overwrite").parquet(f"{folder}/edges")
+            lost = self.spark.read.parquet(f"{folder}/edges").groupBy("product_id").agg(F.count(F.lit(1)).alias("removed"))
+            (lost.join(self._scores("goodness"), "product_id")
+             .select("product_id", "removed", F.col("goodness").alias("goodness_before"))
+             .write.mode("overwrite").parquet(f"{folder}/products"))
+            mark_committed(self.spark, f"{folder}/noted")
+        edges = self.spark.read.parquet(f"{folder}/edges")
+        if not committed(self.spark, f"{folder}/removed"):
+            if not edges.isEmpty():
+                touched = edges.select(bucket_of(self.buckets, "user_id", "product_id").alias(BUCKET)).distinct()
+                kept = (self.spark.read.parquet(f"{self.path}/edges").where(F.col("user_id").isNotNull())
+                        .join(touched, BUCKET, "left_semi")
+                        .join(self.spark.read.parquet(f"{folder}/users"), "user_id", "left_anti"))
+                self._replace_buckets("edges", kept.select("user_id", "product_id", "score", BUCKET), touched)
+                self.refresh_scores(edges)
+            mark_committed(self.spark, f"{folder}/removed")
+        now = self._scores("goodness").select("product_id", F.col("goodness").alias("goodness_after"), F.col("n_edges").alias("kept"))
+        return (self.spark.read.parquet(f"{folder}/products").join(now, "product_id", "left")
+                .select("product_id", "removed", F.coalesce("kept", F.lit(0)).alias("kept"), "goodness_before", "goodness_after"))
+
     # -- one-cycle scores ------------------------------------------------------------------
     def _scores(self, name: str) -> DataFrame:
         key = "product_id" if name == "goodness" else "user_id"

@@ -56,6 +56,11 @@ def parse_edge_lines(lines: DataFrame, value: str = "value", strict: bool = True
                     F.col("_score").alias("score")))
 
 
+def invalid_edge_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are no edge, blank ones included: ``file_name, line_no, value``."""
+    return _split_edge(lines, "value").where("_bad").select("file_name", "line_no", "value")
+
+
 def read_edges(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Read edge-list text files (either layout) from ``path``; splittable, so a malformed
     line is reported by file name without its line number."""

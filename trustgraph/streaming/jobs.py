@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from trustgraph.functions.ratings import rating_is_valid, signed_score
 from trustgraph.operators.graph_store import RatingGraphStore
-from trustgraph.operators.lineage import committed, list_names, mark_committed
 from trustgraph.functions.tokens import split_tokens
 from trustgraph.schemas import LINE_SCHEMA, MOVIE_SCHEMA, REVIEW_SCHEMA, TAG_SCHEMA
 from trustgraph.sources.feed import classify_feed_lines
@@ -74,59 +73,11 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _resolve(log: DataFrame, keys: list[str]) -> DataFrame:
-    latest = F.max_by(F.struct(*[c for c in log.columns if c not in keys + ["batch_id"]]),
-                      F.col("n"))
-    return log.groupBy(*keys).agg(latest.alias("_s")).select(*keys, "_s.*")
-
-
-def _snapshot(spark: SparkSession, out: str) -> tuple[int, str] | None:
-    """(last batch folded, folder) of the newest finished change-log snapshot, if any."""
-    done = [(int(n.split("=")[1].split("-")[0]), f"{out}/snapshots/{n}")
-            for n in list_names(spark, f"{out}/snapshots")
-            if n.startswith("upto=") and committed(spark, f"{out}/snapshots/{n}")]
-    return max(done) if done else None
-
-
 def latest_counts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Current state from a change log: per key, the row with the largest count ``n``.
-
-    Reads the newest finished snapshot plus the batches after it; older batches are
-    pruned by partition and never scanned.
-    """
+    """Current state from a change log: per key, the row with the largest count ``n``."""
     log = spark.read.parquet(f"{out}/changes")
-    snapshot = _snapshot(spark, out)
-    if snapshot is None:
-        return _resolve(log, keys)
-    upto, folder = snapshot
-    snap = spark.read.parquet(f"{folder}/state")
-    later = log.where(F.col("batch_id") > upto).drop("batch_id")
-    return _resolve(snap.unionByName(later), keys)
-
-
-def compact_change_log(spark: SparkSession, out: str, keys: list[str]) -> int | None:
-    """Fold every batch of the change log into a snapshot; returns the last batch folded.
-
-    The snapshot is written first and marked finished last, so a reader never sees half
-    of it.  The folded batch folders stay in place (readers skip them); they may be
-    deleted once the snapshot is marked.
-    """
-    log = spark.read.parquet(f"{out}/changes")
-    last = log.agg(F.max("batch_id")).first()[0]
-    snapshot = _snapshot(spark, out)
-    if last is None or (snapshot is not None and snapshot[0] == last):
-        return snapshot[0] if snapshot else None
-    folder = f"{out}/snapshots/upto={last}-{uuid.uuid4().hex[:12]}"
-    if snapshot is None:
-        state = _resolve(log.where(F.col("batch_id") <= last), keys)
-    else:
-        upto, previous = snapshot
-        snap = spark.read.parquet(f"{previous}/state")
-        newer = log.where((F.col("batch_id") > upto) & (F.col("batch_id") <= last))
-        state = _resolve(snap.unionByName(newer.drop("batch_id")), keys)
-    state.write.mode("errorifexists").parquet(f"{folder}/state")
-    mark_committed(spark, folder)
-    return last
+    latest = F.max_by(F.struct(*[c for c in log.columns if c not in keys + ["batch_id"]]), F.col("n"))
+    return log.groupBy(*keys).agg(latest.alias("_s")).select(*keys, "_s.*")
 
 
 # --- the rating graph ---------------------------------------------------------------------
