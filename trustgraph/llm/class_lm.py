@@ -46,7 +46,7 @@ COMMON_WORDS = 1 << 18
 ROUNDS = 6
 #: Words stop moving when that makes a token less than this more likely, in natural logarithms;
 #: and neighbours are counted again only if the last count has gained as much as the second.
-LEAST_GAIN, LEAST_GAIN_OF_COUNT = 0.01, 0.05
+LEAST_GAIN, LEAST_GAIN_OF_COUNT = 0.01, 0.1
 _END = np.uint64(1)
 #: Bits for how often a word stands beside one class in a slice of texts.
 _COUNT_BITS = 25
