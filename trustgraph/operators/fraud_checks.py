@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,8 +56,9 @@ def fraud_probabilities(habits: DataFrame, known: DataFrame) -> DataFrame:
         return rest.select("user_id", F.lit(frauds / (frauds + honest)).alias("fraud_probability"))
     assembler = VectorAssembler(inputCols=HABITS, outputCol="features")
     model = LogisticRegression(regParam=REGULARIZATION, maxIter=50).fit(assembler.transform(learn))
-    return model.transform(assembler.transform(rest)).select(
-        "user_id", vector_to_array("probability")[1].alias("fraud_probability"))
+    weighted = (F.col(habit) * F.lit(float(weight)) for habit, weight in zip(HABITS, model.coefficients, strict=True))
+    odds = F.exp(sum(weighted, F.lit(float(model.intercept))))
+    return rest.select("user_id", (1 - 1 / (1 + odds)).alias("fraud_probability"))
 
 
 def ranking_accuracy(judged: DataFrame, group: str, score: str) -> DataFrame:
