@@ -7,12 +7,13 @@ import os
 import duckdb
 import pytest
 
-from trustgraph.plans import catalog, catalog_csv, graph, incremental, scoring
+from trustgraph.plans import catalog, catalog_csv, graph, incremental, reviews, scoring
 
 CASES = [
     (catalog.genre_ranking, catalog.GENRE_RANKING_SQL),
     (catalog.tag_ranking, catalog.TAG_RANKING_SQL),
     (catalog.top_tags_per_genre, catalog.TOP_TAGS_PER_GENRE_SQL),
+    (catalog.clean_tags, catalog.CLEAN_TAGS_SQL),
     (catalog.most_frequent_tag, catalog.MOST_FREQUENT_TAG_SQL),
     (catalog.count_genre, catalog.FILM_NOIR_COUNT_SQL),
     (catalog.movies_with_genre, catalog.FILM_NOIR_MOVIES_SQL),
@@ -61,6 +62,8 @@ CASES = [
     (scoring.fairness_history, scoring.FAIRNESS_HISTORY_SQL),
     (scoring.reviews_fraud_report, scoring.REVIEWS_FRAUD_REPORT_SQL),
     (scoring.all_sources_fraud_report, scoring.ALL_SOURCES_FRAUD_REPORT_SQL),
+    (reviews.review_bursts, reviews.REVIEW_BURSTS_SQL),
+    (reviews.coordinated_reviewers, reviews.COORDINATED_REVIEWERS_SQL),
     (incremental.merge_reviews_into_graph, graph.RATING_GRAPH_SQL),
     (incremental.rescore_after_merge, scoring.REVIEW_GRAPH_SCORES_SQL),
     (incremental.stream_rating_graph, graph.RATING_GRAPH_SQL),

@@ -14,13 +14,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from trustgraph.plans import catalog, catalog_csv, fraud_checks, graph, incremental, scoring
+from trustgraph.plans import catalog, catalog_csv, fraud_checks, graph, incremental, reviews, scoring
 from trustgraph.session import build_session
 
 
 def jobs() -> dict:
     found = {}
-    for module in (catalog, catalog_csv, graph, scoring, incremental, fraud_checks):
+    for module in (catalog, catalog_csv, graph, scoring, incremental, fraud_checks, reviews):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters.values())
             required = [p.name for p in params if p.default is inspect.Parameter.empty]

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from trustgraph.functions.tokens import split_tokens
 from trustgraph.operators import approx, catalog
+from trustgraph.operators import tags as tagging
+from trustgraph.operators.lineage import materialize
 from trustgraph.plans._io import out_dir, table
 from trustgraph.sources.text_io import read_counts, write_counts
 
@@ -37,6 +39,17 @@ def top_tags_per_genre(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     return catalog.top_tags_per_genre(table(spark, base, "movies"), table(spark, base, "tags"), k)
 
 
+def clean_tags(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Each user's tags of each movie once, in their most used spelling; written as a table for later tag jobs."""
+    return materialize(tagging.clean_tags(table(spark, base, "tags")), f"{out_dir(spark, out, 'clean-tags')}/tags")
+
+
+def similar_movies(spark: SparkSession, base: str, k: int = 10, out: str | None = None) -> DataFrame:
+    """The ten movies whose tags are most like those of each tagged movie of the catalogue."""
+    movies = table(spark, base, "movies").select("movie_id")
+    return tagging.similar_movies(clean_tags(spark, base, out).join(movies, "movie_id", "left_semi"), k)
+
+
 def count_genre(spark: SparkSession, base: str, genre: str = catalog.FILM_NOIR) -> DataFrame:
     """How often one genre (Film-Noir by default) occurs, counted exactly and case-sensitively."""
     return catalog.count_genre(table(spark, base, "movies"), genre)
@@ -154,3 +167,14 @@ WITH genres AS (SELECT DISTINCT movie_id, genre FROM (
      counts AS (SELECT genre, tag, count(*) AS n FROM used JOIN genres USING (movie_id) GROUP BY ALL),
      ranked AS (SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY n DESC, tag) AS rank, tag, n FROM counts)
 SELECT * FROM ranked WHERE rank <= 10"""
+
+CLEAN_TAGS_SQL = r"""
+WITH tokens AS (
+  SELECT user_id, movie_id, "timestamp" AS made, trim(regexp_replace(x, '[\s\x0B\x{85}\p{Z}]+', ' ', 'g')) AS spelling
+  FROM (SELECT user_id, movie_id, "timestamp", unnest(string_split(tag, '|')) AS x FROM tags)),
+used AS (SELECT lower(spelling) AS any_case, spelling, count(*) AS n FROM tokens WHERE spelling <> '' GROUP BY ALL),
+best AS (SELECT any_case, spelling AS tag FROM used
+         QUALIFY row_number() OVER (PARTITION BY any_case ORDER BY n DESC, spelling) = 1)
+SELECT user_id, movie_id, tag, min(made) AS first_tagged
+FROM tokens JOIN best ON lower(spelling) = any_case GROUP BY user_id, movie_id, tag
+"""
