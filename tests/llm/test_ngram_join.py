@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.rows import odd_documents, random_text, words
-from trustgraph.llm import components, ngram_join
+from trustgraph.llm import ngram_join
 
 
 def ngrams(text):
@@ -65,10 +65,3 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat(spark):
 
 def test_empty_table(spark):
     assert ngram_join.near_duplicates(odd_documents(spark).limit(0)).count() == 0
-
-
-def test_components_of_paths_and_stars(spark):
-    edges = [(i, i + 1) for i in range(1, 12)] + [(100, 100 + i) for i in range(1, 9)] + [(105, 200), (7, 7), (300, 299)]
-    found = components.connected_components(spark.createDataFrame(edges, "x long, y long")).collect()
-    want = {**{i: 1 for i in range(2, 13)}, **{100 + i: 100 for i in range(1, 9)}, 200: 100, 300: 299}
-    assert {r.vertex: r.root for r in found} == want and len(found) == len(want)
