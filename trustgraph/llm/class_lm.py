@@ -48,8 +48,9 @@ ROUNDS = 6
 #: and neighbours are counted again only if the last count has gained as much as the second.
 LEAST_GAIN, LEAST_GAIN_OF_COUNT = 0.01, 0.1
 _END = np.uint64(1)
-#: Bits for how often a word stands beside one class in a slice of texts.
-_COUNT_BITS = 25
+#: Neighbours of a word are packed: a class and a side, then how often the word stands there, in so
+#: many bits.  The first form holds the counts of a slice of texts, the second those of all texts.
+_IN_SLICE, _IN_ALL = ("<u4", 25), ("<u8", 56)
 
 
 @dataclass
@@ -75,7 +76,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (a hash), its group of endings, and how often it occurs in ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in arrays.slices(batches, "text"):
+        for part in arrays.slices(batches, "text", 4 * arrays.SLICE_BYTES):
             tokens = tokenize(part.column(0))
             codes, words = pd.factorize(tokens.hashes)
             endings = np.empty(len(words), np.int64)
@@ -203,6 +204,22 @@ class Classes:
         return before
 
 
+def _pack(sides: np.ndarray, n: np.ndarray, ends: np.ndarray, form: tuple[str, int]) -> pa.Array:
+    """Neighbours of words as bytes; ``ends`` tells where those of each word begin and end."""
+    kind, bits = form
+    packed = (sides.astype(np.uint64) << np.uint64(bits) | n.astype(np.uint64)).astype(kind)
+    ends = (ends * packed.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(packed)])
+
+
+def _unpack(beside: pa.Array, form: tuple[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word, by its place, that each neighbour belongs to; its class and side; and how often."""
+    kind, bits = form
+    packed = np.frombuffer(b"".join(beside.to_pylist()), kind).astype(np.int64)
+    sizes = pc.binary_length(beside).to_numpy() // np.dtype(kind).itemsize
+    return np.repeat(np.arange(len(beside)), sizes), packed >> bits, packed & (1 << bits) - 1
+
+
 def neighbour_counts(docs: DataFrame, classes: Classes) -> DataFrame:
     """``word`` and its ``beside``: how often it follows each class, and is followed by each."""
 
@@ -217,14 +234,12 @@ def neighbour_counts(docs: DataFrame, classes: Classes) -> DataFrame:
                      codes[inner] * (2 * CLASSES) + CLASSES + np.roll(neighbours, -1)[inner]]
             found, n = np.unique(np.concatenate(sides), return_counts=True)
             ends = np.searchsorted(found, np.arange(len(words) + 1) * (2 * CLASSES))
-            packed = (found % (2 * CLASSES) << _COUNT_BITS | n).astype("<u4")
-            yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.Array.from_buffers(
-                pa.binary(), len(words), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(packed)])],
-                ["word", "beside"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words.astype(np.int64)), _pack(found % (2 * CLASSES), n, ends, _IN_SLICE)], ["word", "beside"])
 
     return (docs.select("text").mapInArrow(count, "word bigint, beside binary")
             .repartition("word").sortWithinPartitions("word")
-            .mapInArrow(_add_neighbours, "word bigint, beside array<struct<side:smallint,n:bigint>>"))
+            .mapInArrow(_add_neighbours, "word bigint, beside binary"))
 
 
 def _add_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,20 +247,17 @@ def _add_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     def rows(words: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
         at, side = np.nonzero(table)
-        items = pa.StructArray.from_arrays([pa.array(side, pa.int16()), pa.array(table[at, side].astype(np.int64))], ["side", "n"])
         ends = np.searchsorted(at, np.arange(len(words) + 1))
-        return pa.RecordBatch.from_arrays([pa.array(words), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items)],
-                                          ["word", "beside"])
+        return pa.RecordBatch.from_arrays([pa.array(words), _pack(side, table[at, side], ends, _IN_ALL)], ["word", "beside"])
 
     last, held = np.zeros(0, np.int64), np.zeros((0, 2 * CLASSES))
     for batch in batches:
         words = np.append(last, batch.column(0).to_numpy())
-        packed = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<u4").astype(np.int64)
+        owner, side, n = _unpack(batch.column(1), _IN_SLICE)
         new = np.ones(len(words), bool)
         new[1:] = words[1:] != words[:-1]
         group = np.cumsum(new) - 1
-        owner = np.repeat(group[len(last):], pc.binary_length(batch.column(1)).to_numpy() // 4)
-        table = np.bincount(owner * (2 * CLASSES) + (packed >> _COUNT_BITS), packed & (1 << _COUNT_BITS) - 1,
+        table = np.bincount(group[len(last):][owner] * (2 * CLASSES) + side, n,
                             (group[-1] + 1) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
         table[:len(held)] += held
         words = words[new]
@@ -256,10 +268,9 @@ def _add_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _beside(batch: pa.RecordBatch) -> np.ndarray:
     """The column ``beside`` as a matrix: classes before, then classes after."""
-    lists = batch.column(batch.schema.get_field_index("beside"))
-    items = lists.flatten()
-    out = np.zeros((len(lists), 2 * CLASSES))
-    out[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), items.field(0).to_numpy()] = items.field(1).to_numpy()
+    word, side, n = _unpack(batch.column(batch.schema.get_field_index("beside")), _IN_ALL)
+    out = np.zeros((len(batch), 2 * CLASSES))
+    out[word, side] = n
     return out
 
 
