@@ -191,7 +191,10 @@ class Classes:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each common word in ``keys``; -1 for others."""
-        return Lookup(self.keys, np.arange(len(self.keys))).find(hashes, -1)
+        if not len(self.keys):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, at, -1)
 
     def as_neighbours(self, tokens: Tokens, at: np.ndarray) -> np.ndarray:
         by_ending = self.endings[tokens.endings]
@@ -227,7 +230,7 @@ def neighbour_counts(docs: DataFrame, classes: Classes) -> DataFrame:
         for part in arrays.slices(batches, "text", 4 * arrays.SLICE_BYTES):
             tokens = tokenize(part.column(0))
             codes, words = pd.factorize(tokens.hashes)
-            neighbours = classes.as_neighbours(tokens, classes.find(tokens.hashes))
+            neighbours = classes.as_neighbours(tokens, classes.find(words)[codes])
             inner = np.ones(len(codes), bool)
             inner[tokens.offsets[1:] - 1] = False  # nothing follows the end of a text
             sides = [codes * (2 * CLASSES) + classes.preceding(tokens, neighbours),
@@ -410,7 +413,8 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrays.slices(batches, "text"):
             tokens = tokenize(part.column(part.schema.get_field_index("text")))
-            at = classes.find(tokens.hashes)
+            codes, words = pd.factorize(tokens.hashes)
+            at = classes.find(words)[codes]
             known, begins = at >= 0, tokens.offsets[:-1]
             before = classes.preceding(tokens, classes.as_neighbours(tokens, at))
             own = np.zeros((2, len(at)))  # step and count of the common words
