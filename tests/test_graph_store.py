@@ -1,3 +1,5 @@
+import pytest
+
 from trustgraph.operators import graph, scoring
 from trustgraph.operators.graph_store import RatingGraphStore
 from tests.helpers import approx_equal, reviews_frame
@@ -48,6 +50,23 @@ def test_refreshed_scores_equal_scoring_from_scratch(spark, workdir):
             assert approx_equal(got[k][c], r[c]), (k, c)
 
 
+@pytest.mark.parametrize("changed_products, staged", [(range(2), True), (range(1, 9), False)])
+def test_scores_are_staged_only_when_most_of_them_stay(spark, tmp_path, changed_products, staged):
+    store = RatingGraphStore(spark, str(tmp_path), buckets=3)
+    old = [(f"u{u}", f"p{p}", float(1 + u * p % 5)) for u in range(6) for p in range(9) if (u + p) % 3]
+    new = [("u0", f"p{p}", 2.0) for p in changed_products] + [("u9", "p20", 4.0)]
+    store.merge(reviews_frame(spark, old), "old")
+    store.refresh_after("old")
+    store.merge(reviews_frame(spark, new), "new")
+    store.refresh_after("new")
+    want = scoring.first_cycle(graph.build_rating_graph(reviews_frame(spark, old + new))).scored_edges()
+    columns = ["user_id", "product_id", "score", "fairness", "goodness", "reliability"]
+    got, want = (sorted(tuple(r) for r in df.select(columns).collect()) for df in (store.scored_edges(), want))
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    assert all(g[2:] == pytest.approx(w[2:]) for g, w in zip(got, want))
+    assert any(p.name.startswith("scores-") for p in (tmp_path / "_staging").iterdir()) == staged
+
+
 def test_a_merge_that_never_finished_is_ignored(spark, workdir):
     store = RatingGraphStore(spark, workdir, buckets=4)
     store.merge(reviews_frame(spark, OLD), "old")

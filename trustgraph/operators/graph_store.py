@@ -201,6 +201,12 @@ class RatingGraphStore:
         self.refresh_scores(None if first else changed)
         mark_committed(self.spark, marker)
 
+    def _hold_most_edges(self, products: DataFrame) -> bool:
+        """Whether ``products`` had at least half of the edges when the scores were last refreshed."""
+        scored = self._scores("goodness").select("product_id", "n_edges")
+        held = scored.join(products, "product_id", "left_semi").agg(F.sum("n_edges")).first()[0] or 0
+        return 2 * held >= (scored.agg(F.sum("n_edges")).first()[0] or 0)
+
     def refresh_scores(self, changed_pairs: DataFrame | None = None, init: float = SEED) -> None:
         """Bring the one-cycle scores in line with the current edge table.
 
@@ -208,21 +214,21 @@ class RatingGraphStore:
         recomputed: goodness and reliability of the products they name, and fairness of
         every user with an edge on such a product or in a changed pair.  Rows of deleted
         edges, and of users or products left without edges, leave the score tables.
-        Without ``changed_pairs`` everything is computed afresh.
+        Without ``changed_pairs`` everything is computed afresh, and so it is when the changed products
+        hold most edges: finding and keeping the few other scores would take longer.
         """
         full = changed_pairs is None or not exists(self.spark, f"{self.path}/scores/fairness")
         if not full and changed_pairs.isEmpty():
             return
         edges = self.edges()
         b = self.buckets
-        if full:
-            products = edges.select("product_id").distinct()
-            users = edges.select("user_id").distinct()
-        else:
+        if not full:
             # Written once: every step below reads them, and joins with plain files on this side
             # let adaptive execution split the partitions of popular products and active users.
             work = f"{self.path}/_staging/changed-{uuid.uuid4().hex[:12]}"
             products = materialize(changed_pairs.select("product_id").distinct(), f"{work}/products")
+            full = self._hold_most_edges(products)
+        if not full:
             users = materialize(edges.join(products, "product_id", "left_semi").select("user_id")
                                 .unionByName(changed_pairs.select("user_id")).distinct(), f"{work}/users")
         p_edges = edges if full else edges.join(products, "product_id", "left_semi")
@@ -253,7 +259,9 @@ class RatingGraphStore:
             r_rows = keep_r.unionByName(rel_new.withColumn(BUCKET, bucket_of(b, "product_id")))
         self._replace_buckets("scores/goodness", g_rows, touched_pb, reads_table=not full)
         self._replace_buckets("scores/reliability", r_rows, touched_pb, reads_table=not full)
-        rel_users = self._scores("reliability").join(users, "user_id", "left_semi")
+        rel_users = self._scores("reliability")
+        if not full:
+            rel_users = rel_users.join(users, "user_id", "left_semi")
         fairness = (rel_users.groupBy("user_id")
                     .agg(F.avg("reliability").alias("fairness"),
                          F.count(F.lit(1)).alias("n_edges"))

@@ -17,8 +17,8 @@ from trustgraph.schemas import LINE_SCHEMA, MOVIE_SCHEMA, REVIEW_SCHEMA, TAG_SCH
 from trustgraph.sources.feed import classify_feed_lines
 
 
-#: Rows of a replayed table in one landing file.
-ROWS_PER_FILE = 1_000_000
+#: Rows of a replayed table in one landing file; as each file is written by one task, few enough to keep a cluster busy.
+ROWS_PER_FILE = 200_000
 
 
 def stage_files(df: DataFrame, landing: str, order: list[str], batches: int) -> int:
