@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from trustgraph.operators import graph, scoring
 from trustgraph.operators.ranking import lowest_k
+from trustgraph.plans import scoring as plans
 from tests.helpers import approx_equal, frac, reviews_frame
 from tests.test_graph import SMALL
 
@@ -182,3 +183,28 @@ def test_goodness_is_joined_once_in_a_cycle(spark, workdir, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum(p.count("SortMergeJoin") for p in plans) == 2
+
+
+def test_scores_of_several_dates_are_those_of_each_date_alone(spark):
+    rows = [("u1", "p1", 1.0, 0, 3), ("u2", "p1", -1.0, 1, 2), ("u1", "p2", 0.5, 2, 3), ("u3", "p1", 0.0, 1, 3)]
+    edges = spark.createDataFrame(rows, "user_id string, product_id string, score double, since int, until int")
+    cycle = scoring.first_cycle(edges, dates=4)
+    for date in range(4):
+        alone = scoring.first_cycle(edges.where((F.col("since") <= date) & (F.col("until") > date)))
+        goodness = cycle.goodness.where(F.col("date") == date).select("product_id", "goodness", "n_edges")
+        assert sorted(goodness.collect()) == sorted(alone.goodness.drop("goodness_prev").collect())
+        fairness = cycle.fairness.select("user_id", F.col("fairness")[date], F.col("n_edges")[date].alias("n")).where("n > 0")
+        assert sorted(fairness.collect()) == sorted(alone.fairness.drop("fairness_prev").collect())
+
+
+def test_fairness_history_of_odd_reviews(spark, workdir):
+    year = 366 * 24 * 3600
+    rows = [("u1", "p1", 5.0, 0), ("u2", "p1", 1.0, 0), ("u2", "p1", 1.0, year), ("u3", "p2", 4.0, 0), ("u3", "p2", 4.0, 0),
+            ("u4", "p1", None, 0), ("u5", "p1", 9.0, 0), ("", "", 3.0, year), (None, "p1", 3.0, 0), ("u6", None, 1.0, 0), ("u7", None, 5.0, 0)]
+    reviews_frame(spark, [r[:3] for r in rows], [r[3] for r in rows]).write.parquet(f"{workdir}/reviews.parquet")
+    found = {(r.as_of.year, r.user_id): (r.fairness, r.n_edges)
+             for r in plans.fairness_history(spark, workdir, range(2010, 2013)).collect()}
+    # Nothing is known in 2010.  A missing reviewer goes by the number of the date.
+    assert found == {
+        (2011, "u1"): (0.625, 1), (2011, "u2"): (0.625, 1), (2011, "1"): (0.875, 1), (2011, "u6"): (0.625, 1), (2011, "u7"): (0.625, 1),
+        (2012, "u1"): (0.71875, 1), (2012, "2"): (0.78125, 1), (2012, ""): (0.875, 1), (2012, "u6"): (0.625, 1), (2012, "u7"): (0.625, 1)}

@@ -12,6 +12,7 @@ from trustgraph.functions.ratings import rating_is_valid, signed_score
 from trustgraph.operators import approx, graph, scoring
 from trustgraph.operators.lineage import materialize
 from trustgraph.operators.ranking import lowest_k
+from trustgraph.operators.skew import MIN_ROWS_PER_SPLIT
 from trustgraph.session import new_work_dir
 from trustgraph.plans import graph as graph_plans
 from trustgraph.plans._io import out_dir, table
@@ -238,7 +239,7 @@ def fairness_history(spark: SparkSession, base: str, years: range = range(2007,
 
     A pair is an edge from the first date that follows its first valid review until the first
     that follows its second one, so one aggregate over the reviews serves all dates.  The dates
-    are then scored together, each as a graph of its own.
+    are then scored together, from one row for each edge with the period in which it holds.
     """
     dates = [F.timestamp_seconds(F.lit(calendar.timegm((year, 1, 1, 0, 0, 0)))) for year in years]
     known = F.size(F.filter(F.array(*dates), lambda date: date <= F.col("loaded_at")))  # dates too early
@@ -251,15 +252,18 @@ def fairness_history(spark: SparkSession, base: str, years: range = range(2007,
              .agg(F.array_sort(F.collect_list(F.struct("since", "n", "score"))).alias("steps")))
     first, until = F.col("steps")[0], F.coalesce(F.get("steps", F.lit(1))["since"], F.lit(len(years)))
     edges = (steps.where((first["n"] == 1) & (first["since"] < until))
-             .select("user_id", "product_id", first["score"].alias("score"),
-                     F.explode(F.sequence(first["since"], until - 1)).alias("date"))
-             .select(F.concat_ws(":", "date", "user_id").alias("user_id"),
-                     F.concat_ws(":", "date", "product_id").alias("product_id"), "score"))
+             # Reviews without a product count as those of one product; joins would drop a null.
+             .select("user_id", F.coalesce("product_id", F.lit("\0")).alias("product_id"),
+                     first["score"].alias("score"), first["since"].alias("since"), until.alias("until")))
     edges = _written(spark, edges, "edge-history")
-    scored = scoring.first_cycle(edges, hot=scoring.find_graph_hot_keys(edges)).fairness
-    date = F.substring_index("user_id", ":", 1).cast("int")
-    return scored.select(F.make_date(date + years.start, F.lit(1), F.lit(1)).alias("as_of"),
-                         F.expr("substring(user_id, instr(user_id, ':') + 1)").alias("user_id"), "fairness", "n_edges")
+    # An edge is scored once for each date, so fewer edges than usual fill a task.
+    hot = scoring.find_graph_hot_keys(edges, min_rows=MIN_ROWS_PER_SPLIT // len(years))
+    scored = scoring.first_cycle(edges, hot=hot, dates=len(years)).fairness
+    return (scored.select("user_id", F.posexplode(F.arrays_zip("fairness", "n_edges")).alias("date", "then"))
+            .where(F.col("then.n_edges") > 0)
+            # Without a reviewer's id, the number of the date stands for it.
+            .select(F.make_date(F.col("date") + years.start, F.lit(1), F.lit(1)).alias("as_of"),
+                    F.coalesce("user_id", F.col("date").cast("string")).alias("user_id"), "then.fairness", "then.n_edges"))
 
 
 def _fraud_report_from_edges(spark: SparkSession, edges: DataFrame, folder: str,
