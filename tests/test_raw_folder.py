@@ -24,3 +24,14 @@ def test_every_file_is_reported_with_its_first_bad_line(spark, workdir):
     assert spark.read.parquet(f"{workdir}/out/edges").count() == 501
     rejects = spark.read.parquet(f"{workdir}/out/rejects").where("kind = 'edges'").select("line_no", "value").collect()
     assert sorted(map(tuple, rejects)) == [(501, ""), (502, "b,p,x")]
+
+
+def test_report_is_made_without_the_raw_files(spark, workdir):
+    files = {"edges-1.csv": "a,p,1.0\n\n", "edges-2.csv": "", "edge.csv": "not read\n", "my-tags-1.csv": "not read\n"}
+    for name, text in files.items():
+        with open(f"{workdir}/{name}", "w") as f:
+            f.write(text)
+    report = load_raw_folder(spark, workdir, f"{workdir}/out")
+    assert [tuple(r) for r in report.collect()] == [("edges-1.csv", "edges", 2, 1, 1, 2)]
+    assert all("/out/" in file for file in report.inputFiles())
+    assert spark.read.parquet(f"{workdir}/out/tags").count() == 0

load_raw_folder: read the raw files for their line numbers only

Symptom: load_raw_folder went over the whole folder again for every table, every list of rejected lines and the report, files of other kinds included.
Evidence: for 392094 raw lines it read 8.2 million rows, in a plan with 32 exchanges; each of its steps numbered all lines anew.
Fix: the files of each kind are looked up by name, and their numbered lines are stored once in the new table "lines" of the output folder. The typed tables, the rejected lines and the report are made from that table.
Effect: at 1 GB of input CPU 589 -> 496 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 1.52 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 202 -> 101 MB; at 6 GB of input CPU 1516 -> 1194 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 52.45 -> 9.00 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 203 -> 201 MB; with hot keys, at 1 GB of input CPU 532 -> 509 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 8.86 -> 1.52 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 202 -> 101 MB.

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trustgraph.operators.lineage import materialize
 from trustgraph.sources.catalog_csv import catalog_csv_rejects, parse_movie_csv, parse_tag_csv
 from trustgraph.sources.edges import invalid_edge_lines, parse_edge_lines
 from trustgraph.sources.feed import invalid_review_lines, parse_review_feed
@@ -26,23 +27,25 @@ def load_raw_folder(spark: SparkSession, path: str, out: str) -> DataFrame:
 
     Writes ``out/reviews``, ``edges``, ``movies`` and ``tags``, and ``out/rejects`` with the file,
     number and text of each line that its reader cannot accept.  Files of other names are not read.
+    ``out/lines`` has all lines with their numbers: the files are read for it alone, and the tables
+    and the report are made from it.
     Returns one row for each file that has lines: ``file_name, kind, lines, loaded, rejected,
     first_rejected``.  Headers and lines that a reader skips count in ``lines`` only.
     """
-    lines = read_numbered_lines(spark, path)
-    counts = []
+    # The files are looked up before anything is written, as ``out`` may be in their folder.
+    lines = {kind: read_numbered_lines(spark, path, names=f"{kind}*") for kind in KINDS}
     for kind, (parse, reject) in KINDS.items():
-        own = lines.where(F.startswith("file_name", F.lit(kind)))
+        own = materialize(lines[kind], f"{out}/lines/kind={kind}")
         parse(own).write.mode("errorifexists").parquet(f"{out}/{kind}")
         (reject(own).select("file_name", "line_no", "value").write.mode("errorifexists").parquet(f"{out}/rejects/kind={kind}"))
-        counts.append(own.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")).withColumn("kind", F.lit(kind)))
+    counts = spark.read.parquet(f"{out}/lines").groupBy("file_name", "kind").agg(F.count(F.lit(1)).alias("lines"))
     rejected = (spark.read.parquet(f"{out}/rejects").groupBy("file_name")
                 .agg(F.count(F.lit(1)).alias("rejected"), F.min("line_no").alias("first_rejected")))
     typed = [spark.read.parquet(f"{out}/{kind}") for kind in KINDS]
     loaded = reduce(DataFrame.union, (t.groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded"))
                                       for t in typed if "file_name" in t.columns))
     none = F.lit(0).cast("bigint")
-    found = (reduce(DataFrame.union, counts).join(rejected, "file_name", "left").join(loaded, "file_name", "left")
+    found = (counts.join(rejected, "file_name", "left").join(loaded, "file_name", "left")
              .withColumn("rejected", F.coalesce("rejected", none)))
     # Every line of an edge file is an edge or rejected.
     of_file = F.when(F.col("kind") == "edges", F.col("lines") - F.col("rejected")).otherwise(F.coalesce("loaded", none))

@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, path: str, separator: str = "\n",
-                        file: str = "file_name") -> DataFrame:
+                        file: str = "file_name", names: str = "*") -> DataFrame:
     """``file_name, line_no, value`` for every line of the text files under ``path``.
 
     Large files are read in splits by many tasks: the lines of each split are counted first,
@@ -37,10 +37,10 @@ def read_numbered_lines(spark: SparkSession, path: str, separator: str = "\n",
     Lines keep a trailing carriage return; the newline that ends the last line does not make
     an extra empty line.  The result has the shape every line parser here takes (feed, edge
     list, catalogue CSV).  ``separator`` ends a line; ``file="file_path"`` tells files by their
-    whole path, in a column of that name.
+    whole path, in a column of that name.  Only files whose name fits the pattern ``names`` are read.
     """
     split = ["_path", "_block"]
-    lines = spark.read.text(path, lineSep=separator).select(
+    lines = spark.read.text(path, lineSep=separator, pathGlobFilter=names).select(
         F.col(f"_metadata.{file}").alias(file), F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"), "value")
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
