@@ -185,10 +185,12 @@ def test_goodness_is_joined_once_in_a_cycle(spark, workdir, monkeypatch):
     assert sum(p.count("SortMergeJoin") for p in plans) == 2
 
 
-def test_scores_of_several_dates_are_those_of_each_date_alone(spark):
+@pytest.mark.parametrize("split", [False, True])
+def test_scores_of_several_dates_are_those_of_each_date_alone(spark, split):
     rows = [("u1", "p1", 1.0, 0, 3), ("u2", "p1", -1.0, 1, 2), ("u1", "p2", 0.5, 2, 3), ("u3", "p1", 0.0, 1, 3)]
     edges = spark.createDataFrame(rows, "user_id string, product_id string, score double, since int, until int")
-    cycle = scoring.first_cycle(edges, dates=4)
+    hot = scoring.find_graph_hot_keys(edges, min_rows=2) if split else None
+    cycle = scoring.first_cycle(edges, hot=hot, dates=4)
     for date in range(4):
         alone = scoring.first_cycle(edges.where((F.col("since") <= date) & (F.col("until") > date)))
         goodness = cycle.goodness.where(F.col("date") == date).select("product_id", "goodness", "n_edges")
